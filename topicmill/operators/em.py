@@ -14,14 +14,16 @@ update is one pass over the counts joined to both tables.
 
 Physical plan per update:
 
-* ``counts`` are hash-partitioned on ``doc_id`` once and checkpointed.
-* The document table (D rows, k columns) is checkpointed with the same
-  partitioning, so joining it to the counts and summing per document needs no
-  shuffle. A hot document has at most V count rows.
+* ``counts`` are bucketed on ``doc_id`` once.
+* The document table (D rows, k columns) is bucketed the same way, so joining
+  it to the counts and summing per document needs no shuffle. A hot document
+  has at most V count rows.
 * The term table (V rows) is broadcast; its size is the vocabulary cap. Above
   ``BROADCAST_TERMS_MAX`` terms it is shuffle-joined instead.
 * The per-term sums are a partial aggregation followed by a small shuffle.
-* Lineage is cut every update with ``checkpoint()``. With ``checkpoint_dir``
+* Lineage is cut every update: the counts and the document table are tables
+  bucketed on ``doc_id`` in the session's checkpoint folder (two slots used
+  in turn); the small term table is checkpointed. With ``checkpoint_dir``
   set, the state is also saved there as Parquet every ``checkpoint_interval``
   updates and a rerun with the same arguments resumes from the latest save.
 
@@ -32,13 +34,14 @@ first 8 hex digits of md5("<seed>:<doc_id>:<term_id>:<topic>").
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from topicmill.session import checkpoint, shuffle_partitions
+from topicmill.session import ensure_checkpoint_dir, shuffle_partitions
 
 BROADCAST_TERMS_MAX = 2_000_000
 
@@ -63,6 +66,7 @@ class EMResult:
     counts: DataFrame
     trace: list[float] = field(default_factory=list)
     finished: bool = True
+    store: object | None = None
 
 
 def _d(i: int) -> str:
@@ -92,15 +96,26 @@ def _initial_state(counts_p: DataFrame, k: int, seed: int) -> tuple[DataFrame, D
     return doc, term
 
 
+def _phi_table(term_state: DataFrame, totals: list[float], k: int, eta: float, vocab_size: int) -> DataFrame:
+    """``(term_id, p0..p{k-1})`` with p = (N_wk + eta - 1) / (N_k + V (eta - 1)).
+
+    The changing totals enter only this small projection, so the wide per-pair
+    expression compiles to the same code at every update."""
+    return term_state.select(
+        "term_id",
+        *[((F.col(_w(i)) + F.lit(eta - 1.0)) / F.lit(totals[i] + vocab_size * (eta - 1.0))).alias(f"p{i}")
+          for i in range(k)])
+
+
 def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, totals: list[float], k: int,
            alpha: float, eta: float, vocab_size: int) -> DataFrame:
     """Counts joined to both tables, with the update's contributions
     ``c0..c{k-1}`` (n r_dwk) and ``ll`` (n ln sum_k phi_wk theta_dk of the
     current state)."""
     docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("shuffle_hash")
-    joined = counts_p.join(docs, "doc_id").join(_term_lookup(term_state, vocab_size), "term_id")
-    r = [((F.col(_w(i)) + F.lit(eta - 1.0)) * (F.col(_d(i)) + F.lit(alpha - 1.0))
-          / F.lit(totals[i] + vocab_size * (eta - 1.0))).alias(f"r{i}") for i in range(k)]
+    phi = _phi_table(term_state, totals, k, eta, vocab_size)
+    joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size), "term_id")
+    r = [(F.col(f"p{i}") * (F.col(_d(i)) + F.lit(alpha - 1.0))).alias(f"r{i}") for i in range(k)]
     length = sum((F.col(_d(i)) for i in range(1, k)), F.col(_d(0)))
     step = joined.select("doc_id", "term_id", "n", length.alias("len"), *r)
     s = sum((F.col(f"r{i}") for i in range(1, k)), F.col("r0"))
@@ -110,9 +125,22 @@ def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, tot
     return step.select("doc_id", "term_id", *contrib, ll.alias("ll"))
 
 
-def _totals(term_state: DataFrame, k: int) -> list[float]:
-    row = term_state.agg(*[F.sum(_w(i)).alias(_w(i)) for i in range(k)]).collect()[0]
-    return [float(row[_w(i)] or 0.0) for i in range(k)]
+def _totals(term_state: DataFrame, k: int) -> tuple[list[float], float]:
+    """N_k and, when the table carries it, the summed log-likelihood column."""
+    aggs = [F.sum(_w(i)).alias(_w(i)) for i in range(k)]
+    has_ll = "ll" in term_state.columns
+    if has_ll:
+        aggs.append(F.sum("ll").alias("ll"))
+    row = term_state.agg(*aggs).collect()[0]
+    return [float(row[_w(i)] or 0.0) for i in range(k)], (float(row["ll"] or 0.0) if has_ll else 0.0)
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """Materialise a small table (the V-row term table) and cut its lineage."""
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def _check_params(k: int, alpha: float, eta: float, max_iter: int) -> None:
@@ -135,6 +163,39 @@ def resolve_priors(k: int, alpha: float | None, eta: float | None, algorithm: st
     return float(alpha), float(eta)
 
 
+class _StateStore:
+    """Tables bucketed on ``doc_id`` in the session's checkpoint folder.
+
+    Counts and the document table are written with the same bucket count, so
+    Spark joins and aggregates them per bucket without a shuffle. Each update
+    reads one slot and writes the other, so at most two copies of the state
+    exist and a failed task only rewrites the slot being written.
+    """
+
+    def __init__(self, spark, parts: int):
+        self.spark = spark
+        self.parts = parts
+        run = uuid.uuid4().hex[:12]
+        self.base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/topicmill-em-{run}"
+        self.prefix = f"topicmill_em_{run}"
+        self.names: list[str] = []
+
+    def bucketed(self, df: DataFrame, slot: str) -> DataFrame:
+        name = f"{self.prefix}_{slot}"
+        (df.write.mode("overwrite").bucketBy(self.parts, "doc_id")
+         .option("path", f"{self.base}/{slot}").saveAsTable(name))
+        if name not in self.names:
+            self.names.append(name)
+        return self.spark.table(name)
+
+    def release(self) -> None:
+        """Forget the state tables in the catalog (their files stay in the
+        checkpoint folder, which the cluster manages)."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.names = []
+
+
 class _Saves:
     """Durable EM state saves under a user folder, with a manifest that names
     each complete save and the run it belongs to."""
@@ -191,10 +252,10 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
         raise ValueError("checkpoint_interval must be >= 1")
     spark = counts.sparkSession
     parts = shuffle_partitions(spark)
-    counts_p = checkpoint(
+    store = _StateStore(spark, parts)
+    counts_p = store.bucketed(
         counts.select(F.col("doc_id").cast("bigint"), F.col("term_id").cast("int"), F.col("n").cast("double"))
-        .repartition(parts, "doc_id")
-    )
+        .repartition(parts, "doc_id"), "counts")
 
     saves = None
     start = None
@@ -208,35 +269,40 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
     trace: list[float] = []
     if start is not None:
         doc_raw, term_raw = saves.load(start)
-        doc_state = checkpoint(doc_raw.repartition(parts, "doc_id"))
-        term_state = checkpoint(term_raw)
+        doc_state = store.bucketed(doc_raw.repartition(parts, "doc_id"), "doc_a")
+        term_state = _small(term_raw)
         update = int(start["update"])
         trace = list(start["trace"] or [])
     else:
         doc0, term0 = _initial_state(counts_p, k, seed)
-        doc_state = checkpoint(doc0)
-        term_state = checkpoint(term0)
+        doc_state = store.bucketed(doc0, "doc_a")
+        term_state = _small(term0)
         update = 0
-    totals = _totals(term_state, k)
+    totals, _ = _totals(term_state, k)
 
     done_this_run = 0
     while update < max_iter:
         if stop_after is not None and done_this_run >= stop_after:
             return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, totals, counts_p, trace,
-                            finished=False)
+                            finished=False, store=store)
+        slot = "b" if (update % 2 == 0) else "a"
         pairs = _pairs(counts_p, doc_state, term_state, totals, k, alpha, eta, vocab_size)
-        new_doc = checkpoint(pairs.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)],
+        new_doc = store.bucketed(pairs.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)]),
+                                 f"doc_{slot}")
+        new_term = _small(pairs.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)],
                                                        F.sum("ll").alias("ll")))
-        new_term = checkpoint(pairs.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)]))
-        trace.append(float(new_doc.agg(F.sum("ll")).collect()[0][0] or 0.0))
-        doc_state, term_state = new_doc.drop("ll"), new_term
-        totals = _totals(term_state, k)
+        totals, ll_total = _totals(new_term, k)
+        # The log-likelihood summed here belongs to the state before this update.
+        trace.append(ll_total)
+        term_state.unpersist()
+        doc_state, term_state = new_doc, new_term.drop("ll")
         update += 1
         done_this_run += 1
         if saves is not None and update % checkpoint_interval == 0:
             saves.save(update, doc_state, term_state, trace)
 
-    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, totals, counts_p, trace)
+    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, totals, counts_p, trace,
+                      store=store)
     if with_trace:
         result.trace = trace + [log_likelihood(result)]
     return result

@@ -22,17 +22,25 @@ is never split between two calls.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicmill.functions import special
 from topicmill.functions.special import digamma, digamma_col
 from topicmill.session import shuffle_partitions
 
+# The per-batch functions below run in Python workers, which need not have this
+# package installed: ship them (and the digamma helper) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(special)
+
 # The topic table is broadcast to every task: V rows of k doubles.
 BROADCAST_MODEL_MAX_CELLS = 50_000_000
 
