@@ -9,23 +9,29 @@ and far smaller for large x, which is where topic weights live.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _SHIFT = 6
 
 
-def digamma_col(x: Column) -> Column:
-    """Digamma of a positive double column."""
-    y = x + F.lit(float(_SHIFT))
-    y2 = y * y
-    y4 = y2 * y2
-    series = (F.log(y) - F.lit(0.5) / y - F.lit(1.0 / 12.0) / y2 + F.lit(1.0 / 120.0) / y4
-              - F.lit(1.0 / 252.0) / (y4 * y2) + F.lit(1.0 / 240.0) / (y4 * y4))
-    shift = F.lit(0.0)
-    for j in range(_SHIFT):
-        shift = shift + F.lit(1.0) / (x + F.lit(float(j)))
-    return series - shift
+def digamma_sql(x: str) -> str:
+    """SQL text of digamma(x) for a column name or parenthesised expression
+    ``x``: the shift sum and the series in Horner form of 1/y^2."""
+    y = f"({x} + {float(_SHIFT)})"
+    z = f"(1.0D / ({y} * {y}))"
+    shift = " + ".join(f"1.0D / ({x} + {float(j)})" for j in range(_SHIFT))
+    horner = f"{z} * (1.0D / 12 - {z} * (1.0D / 120 - {z} * (1.0D / 252 - {z} / 240)))"
+    return f"(ln({y}) - 0.5D / {y} - {horner} - ({shift}))"
+
+
+def with_digamma(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add ``out = digamma(in)`` for each ``out: in`` of ``columns``.
+
+    Built as SQL text in one projection: one call into the JVM however many
+    columns there are.
+    """
+    exprs = [f"{digamma_sql(f'`{i}`')} AS `{o}`" for o, i in columns.items()]
+    return df.selectExpr("*", *exprs)
 
 
 def digamma(x: np.ndarray) -> np.ndarray:

@@ -80,7 +80,7 @@ def source_of_path(path: str | Column = "path") -> Column:
 def day_of_path(path: str | Column = "path") -> Column:
     """The date of the ``dt=YYYY-MM-DD`` folder in a path."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.try_to_date(F.regexp_extract(c, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(c, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1), "yyyy-MM-dd")
 
 
 def whitespace_tokens(text: str | Column = "text") -> Column:

@@ -52,7 +52,7 @@ class EMResult:
 
     ``doc_state``: ``(doc_id, d0..d{k-1})`` = N_dk.
     ``term_state``: ``(term_id, w0..w{k-1})`` = N_wk.
-    ``totals``: N_k. ``trace[i]``: summed log-likelihood after i updates.
+    ``trace[i]``: summed log-likelihood after i updates.
     """
 
     k: int
@@ -62,7 +62,6 @@ class EMResult:
     updates: int
     doc_state: DataFrame
     term_state: DataFrame
-    totals: list[float]
     counts: DataFrame
     trace: list[float] = field(default_factory=list)
     finished: bool = True
@@ -77,52 +76,53 @@ def _w(i: int) -> str:
     return f"w{i}"
 
 
-def _start_hash(seed: int, topic: int):
-    key = F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string"), F.col("term_id").cast("string"),
-                      F.lit(str(topic)))
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") + F.lit(1.0)
-
-
-def _term_lookup(term_state: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(term_state) if vocab_size <= BROADCAST_TERMS_MAX else term_state
+def _sum_sql(names: list[str]) -> str:
+    return "(" + " + ".join(names) + ")"
 
 
 def _initial_state(counts_p: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    h = counts_p.select("doc_id", "term_id", "n", *[_start_hash(seed, i).alias(f"h{i}") for i in range(k)])
-    total = sum((F.col(f"h{i}") for i in range(1, k)), F.col("h0"))
-    c = h.select("doc_id", "term_id", *[(F.col("n") * F.col(f"h{i}") / total).alias(f"c{i}") for i in range(k)])
+    """N_dk and N_wk of the hash start. Built as SQL text: one JVM call per
+    projection, whatever k is."""
+    hashes = [f"CAST(conv(substring(md5(concat_ws(':', '{int(seed)}', CAST(doc_id AS STRING), "
+              f"CAST(term_id AS STRING), '{i}')), 1, 8), 16, 10) AS DOUBLE) + 1.0D AS h{i}" for i in range(k)]
+    h = counts_p.selectExpr("doc_id", "term_id", "n", *hashes)
+    total = _sum_sql([f"h{i}" for i in range(k)])
+    c = h.selectExpr("doc_id", "term_id", *[f"n * h{i} / {total} AS c{i}" for i in range(k)])
     doc = c.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)])
     term = c.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)])
     return doc, term
 
 
-def _phi_table(term_state: DataFrame, totals: list[float], k: int, eta: float, vocab_size: int) -> DataFrame:
+def _term_lookup(term_state: DataFrame, vocab_size: int) -> DataFrame:
+    return F.broadcast(term_state) if vocab_size <= BROADCAST_TERMS_MAX else term_state
+
+
+def _phi_table(term_state: DataFrame, k: int, eta: float, vocab_size: int) -> DataFrame:
     """``(term_id, p0..p{k-1})`` with p = (N_wk + eta - 1) / (N_k + V (eta - 1)).
 
-    The changing totals enter only this small projection, so the wide per-pair
-    expression compiles to the same code at every update."""
-    return term_state.select(
-        "term_id",
-        *[((F.col(_w(i)) + F.lit(eta - 1.0)) / F.lit(totals[i] + vocab_size * (eta - 1.0))).alias(f"p{i}")
-          for i in range(k)])
+    N_k is a window sum over the V-row term table, so no per-update number is
+    inlined into generated code and every update reuses the compiled plan."""
+    e1 = repr(float(eta - 1.0)) + "D"
+    ve = repr(float(vocab_size * (eta - 1.0))) + "D"
+    return term_state.selectExpr(
+        "term_id", *[f"({_w(i)} + {e1}) / (sum({_w(i)}) OVER () + {ve}) AS p{i}" for i in range(k)])
 
 
-def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, totals: list[float], k: int,
-           alpha: float, eta: float, vocab_size: int) -> DataFrame:
+def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, k: int, alpha: float, eta: float,
+           vocab_size: int) -> DataFrame:
     """Counts joined to both tables, with the update's contributions
     ``c0..c{k-1}`` (n r_dwk) and ``ll`` (n ln sum_k phi_wk theta_dk of the
     current state)."""
     docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("shuffle_hash")
-    phi = _phi_table(term_state, totals, k, eta, vocab_size)
+    phi = _phi_table(term_state, k, eta, vocab_size)
     joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size), "term_id")
-    r = [(F.col(f"p{i}") * (F.col(_d(i)) + F.lit(alpha - 1.0))).alias(f"r{i}") for i in range(k)]
-    length = sum((F.col(_d(i)) for i in range(1, k)), F.col(_d(0)))
-    step = joined.select("doc_id", "term_id", "n", length.alias("len"), *r)
-    s = sum((F.col(f"r{i}") for i in range(1, k)), F.col("r0"))
-    step = step.select("doc_id", "term_id", "n", "len", *[f"r{i}" for i in range(k)], s.alias("s"))
-    contrib = [(F.col("n") * F.col(f"r{i}") / F.col("s")).alias(f"c{i}") for i in range(k)]
-    ll = F.col("n") * (F.log(F.col("s")) - F.log(F.col("len") + F.lit(k * (alpha - 1.0))))
-    return step.select("doc_id", "term_id", *contrib, ll.alias("ll"))
+    a1 = repr(float(alpha - 1.0)) + "D"
+    ka = repr(float(k * (alpha - 1.0))) + "D"
+    step = joined.selectExpr("doc_id", "term_id", "n", f"{_sum_sql([_d(i) for i in range(k)])} AS len",
+                             *[f"p{i} * ({_d(i)} + {a1}) AS r{i}" for i in range(k)])
+    step = step.selectExpr("*", f"{_sum_sql([f'r{i}' for i in range(k)])} AS s")
+    return step.selectExpr("doc_id", "term_id", *[f"n * r{i} / s AS c{i}" for i in range(k)],
+                           f"n * (ln(s) - ln(len + {ka})) AS ll")
 
 
 def _totals(term_state: DataFrame, k: int) -> tuple[list[float], float]:
@@ -278,22 +278,20 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
         doc_state = store.bucketed(doc0, "doc_a")
         term_state = _small(term0)
         update = 0
-    totals, _ = _totals(term_state, k)
-
     done_this_run = 0
     while update < max_iter:
         if stop_after is not None and done_this_run >= stop_after:
-            return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, totals, counts_p, trace,
+            return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace,
                             finished=False, store=store)
         slot = "b" if (update % 2 == 0) else "a"
-        pairs = _pairs(counts_p, doc_state, term_state, totals, k, alpha, eta, vocab_size)
+        pairs = _pairs(counts_p, doc_state, term_state, k, alpha, eta, vocab_size)
         new_doc = store.bucketed(pairs.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)]),
                                  f"doc_{slot}")
         new_term = _small(pairs.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)],
                                                        F.sum("ll").alias("ll")))
-        totals, ll_total = _totals(new_term, k)
-        # The log-likelihood summed here belongs to the state before this update.
-        trace.append(ll_total)
+        if with_trace or saves is not None:
+            # The log-likelihood summed here belongs to the state before this update.
+            trace.append(_totals(new_term, k)[1])
         term_state.unpersist()
         doc_state, term_state = new_doc, new_term.drop("ll")
         update += 1
@@ -301,7 +299,7 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
         if saves is not None and update % checkpoint_interval == 0:
             saves.save(update, doc_state, term_state, trace)
 
-    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, totals, counts_p, trace,
+    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace,
                       store=store)
     if with_trace:
         result.trace = trace + [log_likelihood(result)]
@@ -311,8 +309,8 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
 def log_likelihood(result: EMResult) -> float:
     """Summed training log-likelihood of the state, priors excluded:
     sum n ln sum_k phi_wk theta_dk with the smoothed phi and theta."""
-    pairs = _pairs(result.counts, result.doc_state, result.term_state, result.totals, result.k, result.alpha,
-                   result.eta, result.vocab_size)
+    pairs = _pairs(result.counts, result.doc_state, result.term_state, result.k, result.alpha, result.eta,
+                   result.vocab_size)
     value = pairs.agg(F.sum("ll")).collect()[0][0]
     return float(value or 0.0)
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicmill.functions import special
-from topicmill.functions.special import digamma, digamma_col
+from topicmill.functions.special import digamma, digamma_sql
 from topicmill.session import shuffle_partitions
 
 # The per-batch functions below run in Python workers, which need not have this
@@ -46,16 +46,18 @@ BROADCAST_MODEL_MAX_CELLS = 50_000_000
 
 
 def expected_topic_terms(topic_terms: DataFrame, k: int) -> DataFrame:
-    """``(term_id, b0..b{k-1})`` with B_wk = exp(psi(lambda_wk) - psi(sum_w lambda_wk))."""
-    lam = topic_terms.select(
-        F.col("term_id").cast("bigint").alias("term_id"),
-        *[F.greatest(F.col("weights").getItem(i), F.lit(1e-100)).alias(f"l{i}") for i in range(k)],
-    )
-    sums = lam.agg(*[F.sum(f"l{i}").alias(f"s{i}") for i in range(k)]).collect()[0]
-    psi_sum = [float(digamma(np.array([sums[f"s{i}"]]))[0]) for i in range(k)]
-    return lam.select(
-        "term_id", *[F.exp(digamma_col(F.col(f"l{i}")) - F.lit(psi_sum[i])).alias(f"b{i}") for i in range(k)]
-    )
+    """``(term_id, b0..b{k-1})`` with B_wk = exp(psi(lambda_wk) - psi(sum_w lambda_wk)).
+
+    The per-topic sums are a window over the whole (V-row) table rather than
+    numbers sent back from the driver, so the plan is the same for every model
+    and every training iteration."""
+    lam = topic_terms.selectExpr(
+        "CAST(term_id AS BIGINT) AS term_id",
+        *[f"greatest(weights[{i}], 1.0E-100D) AS l{i}" for i in range(k)])
+    lam = lam.selectExpr("term_id", *[f"l{i}" for i in range(k)],
+                         *[f"sum(l{i}) OVER () AS s{i}" for i in range(k)])
+    return lam.selectExpr(
+        "term_id", *[f"exp({digamma_sql(f'l{i}')} - {digamma_sql(f's{i}')}) AS b{i}" for i in range(k)])
 
 
 def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: int, alpha: float,
@@ -93,8 +95,9 @@ def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: in
     return gamma
 
 
-def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str):
+def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str, stats: bool = False):
     bcols = [f"b{i}" for i in range(k)]
+    score = _term_stats if stats else _score
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry: pd.DataFrame | None = None
@@ -110,9 +113,9 @@ def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str):
             carry = pdf[tail]
             done = pdf[~tail]
             if len(done):
-                yield _score(done, k, alpha, max_iter, tol, key, bcols)
+                yield score(done, k, alpha, max_iter, tol, key, bcols)
         if carry is not None and len(carry):
-            yield _score(carry, k, alpha, max_iter, tol, key, bcols)
+            yield score(carry, k, alpha, max_iter, tol, key, bcols)
 
     return run
 
@@ -138,6 +141,55 @@ def _score(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, k
     return pd.DataFrame({key: uniq, "weights": list(weights)})
 
 
+def _term_stats(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, key: str,
+                bcols: list[str]) -> pd.DataFrame:
+    """Sufficient statistics of online training for a slice of rows sorted by
+    key: per term, sum over documents of t_dk n_dw B_wk / phinorm_dw with t and
+    phinorm from the converged gamma. Summed per term within the slice."""
+    known = pdf["term_id"].notna().to_numpy() & (pdf["n"].to_numpy() > 0)
+    cols = {"term_id": np.empty(0, dtype=np.int64), **{f"s{i}": np.empty(0) for i in range(k)}}
+    if not known.any():
+        return pd.DataFrame(cols)
+    kp = pdf[known]
+    keys = kp[key].to_numpy()
+    change = np.r_[True, keys[1:] != keys[:-1]]
+    doc_index = np.cumsum(change) - 1
+    n = kp["n"].to_numpy(dtype=np.float64)
+    b = kp[bcols].to_numpy(dtype=np.float64)
+    gamma = _gamma_batch(doc_index, n, b, int(change.sum()), alpha, max_iter, tol)
+    t = np.exp(digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True)))
+    tp = t[doc_index]
+    phinorm = np.einsum("pk,pk->p", b, tp) + 1e-100
+    contrib = tp * b * (n / phinorm)[:, None]
+    terms = kp["term_id"].to_numpy(dtype=np.int64)
+    uniq, inv = np.unique(terms, return_inverse=True)
+    sums = np.zeros((uniq.size, k))
+    np.add.at(sums, inv, contrib)
+    out = {"term_id": uniq}
+    for i in range(k):
+        out[f"s{i}"] = sums[:, i]
+    return pd.DataFrame(out)
+
+
+def _doc_rows(counts: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    parts = shuffle_partitions(counts.sparkSession)
+    return (counts.select(key, F.col("term_id").cast("bigint").alias("term_id"), F.col("n").cast("double").alias("n"))
+            .repartition(parts, key)
+            .join(F.broadcast(b), "term_id", "left")
+            .sortWithinPartitions(key))
+
+
+def sufficient_statistics(counts: DataFrame, b: DataFrame, k: int, alpha: float, key: str = "doc_id",
+                          max_iter: int = 100, tol: float = 1e-3) -> DataFrame:
+    """``(term_id, s0..s{k-1})``: the online-training statistics of the
+    documents in ``counts`` under the expected topic table ``b``."""
+    schema = T.StructType([T.StructField("term_id", T.LongType())]
+                          + [T.StructField(f"s{i}", T.DoubleType()) for i in range(k)])
+    rows = _doc_rows(counts, b, key)
+    partial = rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key, stats=True), schema)
+    return partial.groupBy("term_id").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)])
+
+
 def infer_topics(counts: DataFrame, topic_terms: DataFrame, k: int, alpha: float, key: str = "doc_id",
                  max_iter: int = 100, tol: float = 1e-3, model_terms: int | None = None) -> DataFrame:
     """Mixtures ``(key, weights)`` for the documents in ``counts``.
@@ -150,12 +202,7 @@ def infer_topics(counts: DataFrame, topic_terms: DataFrame, k: int, alpha: float
     if model_terms is not None and model_terms * k > BROADCAST_MODEL_MAX_CELLS:
         raise ValueError("topic table too large to broadcast for inference")
     key_type = counts.schema[key].dataType
-    b = expected_topic_terms(topic_terms, k)
-    parts = shuffle_partitions(counts.sparkSession)
-    rows = (counts.select(key, F.col("term_id").cast("bigint").alias("term_id"), F.col("n").cast("double").alias("n"))
-            .repartition(parts, key)
-            .join(F.broadcast(b), "term_id", "left")
-            .sortWithinPartitions(key))
+    rows = _doc_rows(counts, expected_topic_terms(topic_terms, k), key)
     schema = T.StructType([T.StructField(key, key_type), T.StructField("weights", T.ArrayType(T.DoubleType()))])
     return rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key), schema)
 

@@ -147,3 +147,55 @@ def benchmark_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = train_prepared(prepare(docs, size=TRAIN_VOCAB_SIZE))
     items = documents_from_table(read_table(spark, tables_dir, "benchmark"), id_col="item_id")
     return _score_table(t.model, items).withColumnRenamed("doc_id", "item_id")
+
+
+def _launch(spark: SparkSession, tables_dir: str, folder: str, algorithm: str = "em"):
+    from topicmill.plans import jobs
+    from topicmill.plans.corpus import corpus_lines, extra_stop_words
+
+    outputs = jobs.TrainOutputs(
+        model=f"{folder}/model", vocabulary=f"{folder}/vocabulary", doc_topics=f"{folder}/doc_topics",
+        topic_words=f"{folder}/topic_words", top_topics=f"{folder}/top_topics",
+        quarantine=f"{folder}/quarantine", parsed=f"{folder}/parsed")
+    lines = corpus_lines(spark, tables_dir).select("path", "line_no", "value")
+    return jobs.train(lines, outputs, extra_stop_words(spark, tables_dir), algorithm=algorithm, k=EM_K,
+                      alpha=EM_ALPHA, eta=EM_ETA, max_iter=EM_UPDATES, vocab_size=LAUNCH_VOCAB_SIZE,
+                      words_per_topic=200, top_topics_per_document=1, seed=EM_SEED)
+
+
+def train_em_from_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The training job with the launcher's settings and all outputs written;
+    returns each topic's 200 heaviest words."""
+    from topicmill.plans.scoring import scratch_folder
+
+    result = _launch(spark, tables_dir, folder or scratch_folder(spark, "train-em"), "em")
+    return result.topic_words
+
+
+def train_online_from_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The training job with the online optimiser; each topic's 200 heaviest words."""
+    from topicmill.plans.scoring import scratch_folder
+
+    result = _launch(spark, tables_dir, folder or scratch_folder(spark, "train-online"), "online")
+    return result.topic_words
+
+
+def online_doc_topics(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every training document's mixture under the online-trained model,
+    written as ``id [w0,...]`` lines and returned."""
+    from topicmill.plans.scoring import scratch_folder
+
+    result = _launch(spark, tables_dir, folder or scratch_folder(spark, "online-mixtures"), "online")
+    return result.doc_topics
+
+
+def write_top_topics_file(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every training document's top topic into one tab-separated file
+    and read it back."""
+    from topicmill.plans.scoring import scratch_folder
+    from topicmill.sinks import text_sinks
+
+    folder = folder or scratch_folder(spark, "top-topics")
+    mixtures = em.training_doc_topics(train_corpus(spark, tables_dir).result)
+    text_sinks.write_top_topics(reports.top_topics_per_document(mixtures, 1), folder, single_file=True)
+    return text_sinks.parse_top_topics_lines(spark.read.text(folder))

@@ -68,8 +68,8 @@ def read_whole_files(spark: SparkSession, paths: str | Iterable[str], root: str
     mark kept). ``doc_id`` is ``xxhash64`` of the relative path, so it depends
     on the path alone and is stable across runs.
     """
-    df = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-          .text(split_paths(paths))
+    df = (spark.read.option("recursiveFileLookup", "true")
+          .text(split_paths(paths), wholetext=True)
           .select(file_path_column(root).alias("path"), F.col("value").alias("text")))
     return df.select(F.xxhash64("path").alias("doc_id"), "path", "text")
 
