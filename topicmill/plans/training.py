@@ -95,10 +95,14 @@ def top_documents_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_documents_per_topic(mixtures, 10)
 
 
-def resume_em_after_stop(spark: SparkSession, tables_dir: str, checkpoint_dir: str) -> DataFrame:
-    """EM with state saved every 2 updates to ``checkpoint_dir``: a first run
+def resume_em_after_stop(spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """EM with state saved every 2 updates to ``checkpoint_dir`` (a fresh
+    folder below the session's checkpoint folder by default): a first run
     stops after 5 updates, a second run with the same arguments resumes from
     the save after update 4 and finishes."""
+    from topicmill.plans.scoring import scratch_folder
+
+    checkpoint_dir = checkpoint_dir or scratch_folder(spark, "em-saves")
     prep = prepared_corpus(spark, tables_dir)
     args = dict(k=EM_K, alpha=EM_ALPHA, eta=EM_ETA, max_iter=EM_UPDATES, seed=EM_SEED,
                 checkpoint_dir=checkpoint_dir, checkpoint_interval=2)

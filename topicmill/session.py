@@ -1,9 +1,10 @@
 """Session-level helpers: reading tables, checkpointing and parallelism.
 
-Lineage is cut with ``DataFrame.checkpoint()``, which writes to the reliable
-folder that the cluster names in ``spark.checkpoint.dir``. The library never
-invents a local folder: if no checkpoint folder is configured it raises and
-asks for one.
+Lineage is cut with ``DataFrame.checkpoint()`` or written tables, both in
+the reliable folder that the cluster names in ``spark.checkpoint.dir``. When
+that setting is missing, a folder below the session's warehouse directory
+(the cluster's shared table storage) is used instead; a machine-local
+temporary folder is never chosen.
 """
 
 from __future__ import annotations
@@ -11,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-class CheckpointDirMissing(RuntimeError):
-    """Raised when an iterative job needs a checkpoint folder and none is set."""
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
 
     ``spark.checkpoint.dir`` is read from the session; the SparkContext is told
-    about it if it was configured after start-up. Nothing else is assumed.
+    about it if it was configured after start-up. Without it, a folder below
+    ``spark.sql.warehouse.dir`` is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,9 +25,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise CheckpointDirMissing(
-            "set spark.checkpoint.dir to a shared folder; iterative training cuts its lineage there"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/topicmill-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
