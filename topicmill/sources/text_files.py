@@ -65,15 +65,45 @@ def read_whole_files(spark: SparkSession, paths: str | Iterable[str], root: str
     """One row per file: ``(doc_id, path, text)``.
 
     ``text`` is the whole file exactly (line breaks, CR LF and a byte-order
-    mark kept). ``doc_id`` is ``xxhash64`` of the relative path, so it depends
+    mark kept; an empty file gives an empty string). The binary file source is
+    used because the text source returns no row for an empty file. ``doc_id`` is ``xxhash64`` of the relative path, so it depends
     on the path alone and is stable across runs.
     """
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .text(split_paths(paths), wholetext=True)
-          .select(file_path_column(root).alias("path"), F.col("value").alias("text")))
+    folders = split_paths(paths)
+    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+          .select(file_path_column(root).alias("path"), F.decode("content", "UTF-8").alias("text")))
+    empty = _empty_files(folders, root)
+    if empty:
+        df = df.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, text string"))
     return df.select(F.xxhash64("path").alias("doc_id"), "path", "text")
 
 
+def _empty_files(folders: list[str], root: str | None) -> list[str]:
+    """Paths of zero-length files below ``folders``.
+
+    Spark's file sources skip zero-length files when they split the input, so
+    those are found from the file listing (which the driver makes for any file
+    source anyway). Only their paths are collected."""
+    try:
+        from pyarrow import fs as pafs
+    except ImportError:
+        return []
+    found = []
+    prefix = _bare_path(root) + "/" if root else None
+    for folder in folders:
+        try:
+            filesystem, base = pafs.FileSystem.from_uri(folder if ":" in folder.split("/", 1)[0] else
+                                                        "file://" + _bare_path(folder))
+            infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+        except (OSError, ValueError):
+            continue
+        for info in infos:
+            if info.type == pafs.FileType.File and info.size == 0 and not info.base_name.startswith((".", "_")):
+                p = "/" + info.path.lstrip("/")
+                found.append(p[len(prefix):] if prefix and p.startswith(prefix) else p)
+    return found
+
+
 def stopwords_from_lines(lines: DataFrame) -> DataFrame:
     """Distinct stop words from stop-word file lines (a ``value`` column)."""
     words = lines.select(F.explode(stopword_pieces("value")).alias("word"))

@@ -32,6 +32,7 @@ from topicmill.operators.tokens import remove_stopwords, tokenize
 from topicmill.sources.text_files import file_path_column
 
 BATCH_COL = "batch_id"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass
@@ -67,9 +68,12 @@ def line_file_stream(spark: SparkSession, folder: str, root: str | None = None,
 
 def whole_file_stream(spark: SparkSession, folder: str, root: str | None = None,
                       max_files_per_trigger: int = 8) -> DataFrame:
-    """New text files below ``folder`` as ``(path, text)``, one row per file."""
-    return (_file_source(spark, max_files_per_trigger).load(folder)
-            .select(file_path_column(root).alias("path"), F.col("value").alias("text")))
+    """New text files below ``folder`` as ``(path, text)``, one row per file,
+    empty files included (read as binary files and decoded as UTF-8)."""
+    source = (spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
+    return source.load(folder).select(file_path_column(root).alias("path"), F.decode("content", "UTF-8").alias("text"))
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
