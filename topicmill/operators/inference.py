@@ -65,33 +65,35 @@ def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: in
     """Run the fixed point for ``n_docs`` documents at once.
 
     ``doc_index[p]`` is the document of pair p (sorted, every document has at
-    least one pair), ``n[p]`` its count and ``b[p]`` its B row.
+    least one pair), ``n[p]`` its count and ``b[p]`` its B row. Converged
+    documents keep their gamma; the working arrays are compacted once a quarter
+    of the documents in them have converged.
     """
     k = b.shape[1]
     gamma = np.ones((n_docs, k))
-    active = np.ones(n_docs, dtype=bool)
+    ids = np.arange(n_docs)
+    rows, bb, nn = doc_index, b, n
+    live = np.ones(n_docs, dtype=bool)
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     for _ in range(max_iter):
-        if not active.any():
-            break
-        ids = np.flatnonzero(active)
-        pair_mask = active[doc_index]
-        di = doc_index[pair_mask]
-        bb = b[pair_mask]
-        nn = n[pair_mask]
         g = gamma[ids]
         t = np.exp(digamma(g) - digamma(g.sum(axis=1, keepdims=True)))
-        # Map document numbers to rows of g.
-        row_of = np.empty(n_docs, dtype=np.int64)
-        row_of[ids] = np.arange(ids.size)
-        rows = row_of[di]
         denom = np.einsum("pk,pk->p", bb, t[rows]) + 1e-100
-        contrib = bb * (nn / denom)[:, None]
-        seg_starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        s = np.add.reduceat(contrib, seg_starts, axis=0)
+        s = np.add.reduceat(bb * (nn / denom)[:, None], starts, axis=0)
         new = alpha + t * s
         change = np.abs(new - g).mean(axis=1)
-        gamma[ids] = new
-        active[ids[change <= tol]] = False
+        # Documents already converged keep the gamma of their last update.
+        gamma[ids[live]] = new[live]
+        live &= change > tol
+        if not live.any():
+            break
+        if live.sum() < 0.75 * live.size:
+            keep_pair = live[rows]
+            position = np.cumsum(live) - 1
+            rows, bb, nn = position[rows[keep_pair]], bb[keep_pair], nn[keep_pair]
+            ids = ids[live]
+            live = np.ones(ids.size, dtype=bool)
+            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     return gamma
 
 
