@@ -45,19 +45,25 @@ cloudpickle.register_pickle_by_value(special)
 BROADCAST_MODEL_MAX_CELLS = 50_000_000
 
 
-def expected_topic_terms(topic_terms: DataFrame, k: int) -> DataFrame:
+def with_expected_topic_terms(lam: DataFrame, k: int) -> DataFrame:
+    """``lam`` (``term_id``, ``weights``) with the B columns ``b0..b{k-1}`` added."""
+    return expected_topic_terms(lam, k, keep_weights=True)
+
+
+def expected_topic_terms(topic_terms: DataFrame, k: int, keep_weights: bool = False) -> DataFrame:
     """``(term_id, b0..b{k-1})`` with B_wk = exp(psi(lambda_wk) - psi(sum_w lambda_wk)).
 
     The per-topic sums are a window over the whole (V-row) table rather than
     numbers sent back from the driver, so the plan is the same for every model
     and every training iteration."""
+    kept = ["weights"] if keep_weights else []
     lam = topic_terms.selectExpr(
-        "CAST(term_id AS BIGINT) AS term_id",
+        "CAST(term_id AS BIGINT) AS term_id", *kept,
         *[f"greatest(weights[{i}], 1.0E-100D) AS l{i}" for i in range(k)])
-    lam = lam.selectExpr("term_id", *[f"l{i}" for i in range(k)],
+    lam = lam.selectExpr("term_id", *kept, *[f"l{i}" for i in range(k)],
                          *[f"sum(l{i}) OVER () AS s{i}" for i in range(k)])
     return lam.selectExpr(
-        "term_id", *[f"exp({digamma_sql(f'l{i}')} - {digamma_sql(f's{i}')}) AS b{i}" for i in range(k)])
+        "term_id", *kept, *[f"exp({digamma_sql(f'l{i}')} - {digamma_sql(f's{i}')}) AS b{i}" for i in range(k)])
 
 
 def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: int, alpha: float,
