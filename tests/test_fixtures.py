@@ -215,3 +215,19 @@ def test_digamma_matches_known_values():
     euler = 0.5772156649015329
     assert digamma([1.0])[0] == pytest.approx(-euler, abs=1e-10)
     assert digamma([0.5])[0] == pytest.approx(-euler - 2 * math.log(2), abs=1e-10)
+
+
+def test_scoring_together_equals_scoring_alone(spark):
+    import random
+    rnd = random.Random(3)
+    vocab, topic_terms = _f5_model(spark)
+    words = ["apple", "car", "engine", "banana", "fruit", "wheel", "故宫", "zzz"]
+    rows = [(d, " ".join(rnd.choice(words) for _ in range(rnd.randint(0, 12)))) for d in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    together = {r["doc_id"]: r["weights"] for r in
+                infer_topics(token_vocab_counts(tokenize(docs, "whitespace"), vocab, 7), topic_terms, 2, 1.1).collect()}
+    assert sorted(together) == list(range(40))
+    for d in (0, 7, 19, 33):
+        one = docs.where(F.col("doc_id") == d)
+        alone = infer_topics(token_vocab_counts(tokenize(one, "whitespace"), vocab, 7), topic_terms, 2, 1.1).first()
+        assert together[d] == pytest.approx(alone["weights"], abs=1e-12)

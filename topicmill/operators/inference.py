@@ -128,6 +128,11 @@ def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str,
     return run
 
 
+def _check_contiguous(run_keys: np.ndarray) -> None:
+    if len(pd.unique(run_keys)) != len(run_keys):
+        raise RuntimeError("rows of a document reached the fixed point in more than one run")
+
+
 def _score(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, key: str,
            bcols: list[str]) -> pd.DataFrame:
     """Score the documents of a slice of rows sorted by key."""
@@ -135,6 +140,7 @@ def _score(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, k
     change = np.r_[True, keys[1:] != keys[:-1]]
     doc_of_row = np.cumsum(change) - 1
     uniq = keys[change]
+    _check_contiguous(uniq)
     known = pdf["term_id"].notna().to_numpy() & (pdf["n"].to_numpy() > 0)
     weights = np.zeros((uniq.size, k))
     if known.any():
@@ -161,6 +167,7 @@ def _term_stats(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: flo
     kp = pdf[known]
     keys = kp[key].to_numpy()
     change = np.r_[True, keys[1:] != keys[:-1]]
+    _check_contiguous(keys[change])
     doc_index = np.cumsum(change) - 1
     n = kp["n"].to_numpy(dtype=np.float64)
     b = kp[bcols].to_numpy(dtype=np.float64)
@@ -179,21 +186,32 @@ def _term_stats(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: flo
     return pd.DataFrame(out)
 
 
-def _doc_rows(counts: DataFrame, b: DataFrame, key: str) -> DataFrame:
+def documents_in_order(counts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``counts`` hash-partitioned on ``key`` (one shuffle), typed for the
+    fixed point. An iterative job persists this once; every later pass only
+    filters it and sorts within partitions, with no further shuffle."""
     parts = shuffle_partitions(counts.sparkSession)
     return (counts.select(key, F.col("term_id").cast("bigint").alias("term_id"), F.col("n").cast("double").alias("n"))
-            .repartition(parts, key)
-            .join(F.broadcast(b), "term_id", "left")
-            .sortWithinPartitions(key))
+            .repartition(parts, key))
+
+
+def _doc_rows(counts: DataFrame, b: DataFrame, key: str, in_order: bool = False) -> DataFrame:
+    rows = counts if in_order else documents_in_order(counts, key)
+    # Sort after the join: Spark drops a sort below a join, since a join's
+    # output has no order. The sort directly feeds the Python function, which
+    # needs each document's rows together.
+    return rows.join(F.broadcast(b), "term_id", "left").sortWithinPartitions(key)
 
 
 def sufficient_statistics(counts: DataFrame, b: DataFrame, k: int, alpha: float, key: str = "doc_id",
-                          max_iter: int = 100, tol: float = 1e-3) -> DataFrame:
+                          max_iter: int = 100, tol: float = 1e-3, in_order: bool = False) -> DataFrame:
     """``(term_id, s0..s{k-1})``: the online-training statistics of the
-    documents in ``counts`` under the expected topic table ``b``."""
+    documents in ``counts`` under the expected topic table ``b``.
+    ``in_order`` says ``counts`` comes from :func:`documents_in_order` (possibly
+    filtered), so no shuffle is needed."""
     schema = T.StructType([T.StructField("term_id", T.LongType())]
                           + [T.StructField(f"s{i}", T.DoubleType()) for i in range(k)])
-    rows = _doc_rows(counts, b, key)
+    rows = _doc_rows(counts, b, key, in_order)
     partial = rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key, stats=True), schema)
     return partial.groupBy("term_id").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)])
 
