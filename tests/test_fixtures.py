@@ -231,3 +231,15 @@ def test_scoring_together_equals_scoring_alone(spark):
         one = docs.where(F.col("doc_id") == d)
         alone = infer_topics(token_vocab_counts(tokenize(one, "whitespace"), vocab, 7), topic_terms, 2, 1.1).first()
         assert together[d] == pytest.approx(alone["weights"], abs=1e-12)
+
+
+def test_shuffle_joined_topic_table_scores_like_broadcast(spark):
+    vocab, topic_terms = _f5_model(spark)
+    docs = spark.createDataFrame([(1, "apple banana apple"), (2, "car engine wheel car"), (3, "none here")],
+                                 "doc_id bigint, text string")
+    counts = token_vocab_counts(tokenize(docs, "whitespace"), vocab, 7)
+    broadcast = {r["doc_id"]: r["weights"] for r in infer_topics(counts, topic_terms, 2, 1.1, model_terms=7).collect()}
+    shuffled = {r["doc_id"]: r["weights"] for r in infer_topics(counts, topic_terms, 2, 1.1, model_terms=None).collect()}
+    assert broadcast.keys() == shuffled.keys() == {1, 2, 3}
+    for d in broadcast:
+        assert broadcast[d] == pytest.approx(shuffled[d], abs=1e-12)

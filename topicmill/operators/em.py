@@ -18,8 +18,8 @@ Physical plan per update:
 * The document table (D rows, k columns) is bucketed the same way, so joining
   it to the counts and summing per document needs no shuffle. A hot document
   has at most V count rows.
-* The term table (V rows) is broadcast; its size is the vocabulary cap. Above
-  ``BROADCAST_TERMS_MAX`` terms it is shuffle-joined instead.
+* The term table (V rows) is broadcast; its size is the vocabulary cap times
+  k. Above ``BROADCAST_TERMS_MAX_CELLS`` cells it is shuffle-joined instead.
 * The per-term sums are a partial aggregation followed by a small shuffle.
 * Lineage is cut every update: the counts and the document table are tables
   bucketed on ``doc_id`` in the session's checkpoint folder (two slots used
@@ -43,7 +43,9 @@ from pyspark.sql.utils import AnalysisException
 
 from topicmill.session import ensure_checkpoint_dir, shuffle_partitions
 
-BROADCAST_TERMS_MAX = 2_000_000
+# The term table (V rows of k + 1 doubles) is broadcast when it fits this many
+# cells (160 MB); larger tables are shuffle-joined.
+BROADCAST_TERMS_MAX_CELLS = 20_000_000
 
 
 @dataclass
@@ -93,8 +95,8 @@ def _initial_state(counts_p: DataFrame, k: int, seed: int) -> tuple[DataFrame, D
     return doc, term
 
 
-def _term_lookup(term_state: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(term_state) if vocab_size <= BROADCAST_TERMS_MAX else term_state
+def _term_lookup(term_state: DataFrame, vocab_size: int, k: int) -> DataFrame:
+    return F.broadcast(term_state) if vocab_size * (k + 1) <= BROADCAST_TERMS_MAX_CELLS else term_state
 
 
 def _phi_table(term_state: DataFrame, k: int, eta: float, vocab_size: int) -> DataFrame:
@@ -115,7 +117,7 @@ def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, k:
     current state)."""
     docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("shuffle_hash")
     phi = _phi_table(term_state, k, eta, vocab_size)
-    joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size), "term_id")
+    joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size, k), "term_id")
     a1 = repr(float(alpha - 1.0)) + "D"
     ka = repr(float(k * (alpha - 1.0))) + "D"
     step = joined.selectExpr("doc_id", "term_id", "n", f"{_sum_sql([_d(i) for i in range(k)])} AS len",

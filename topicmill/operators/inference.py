@@ -41,8 +41,9 @@ from topicmill.session import shuffle_partitions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(special)
 
-# The topic table is broadcast to every task: V rows of k doubles.
-BROADCAST_MODEL_MAX_CELLS = 50_000_000
+# A topic table is broadcast to every task when V * (k + 1) doubles fit this
+# budget (160 MB); larger tables are shuffle-joined.
+BROADCAST_MODEL_MAX_CELLS = 20_000_000
 
 
 def with_expected_topic_terms(lam: DataFrame, k: int) -> DataFrame:
@@ -195,23 +196,44 @@ def documents_in_order(counts: DataFrame, key: str = "doc_id") -> DataFrame:
             .repartition(parts, key))
 
 
-def _doc_rows(counts: DataFrame, b: DataFrame, key: str, in_order: bool = False) -> DataFrame:
-    rows = counts if in_order else documents_in_order(counts, key)
+def _doc_rows(counts: DataFrame, b: DataFrame, key: str, in_order: bool = False,
+              broadcast: bool = True) -> DataFrame:
+    """Count rows with their B columns, each document's rows together.
+
+    With ``broadcast`` the B table is a broadcast build side and the rows keep
+    their document partitioning; otherwise (a topic table above the broadcast
+    budget) rows and B are shuffle-joined on the term and then re-partitioned
+    on the document key."""
+    if broadcast:
+        rows = counts if in_order else documents_in_order(counts, key)
+        joined = rows.join(F.broadcast(b), "term_id", "left")
+    else:
+        parts = shuffle_partitions(counts.sparkSession)
+        typed = counts.select(key, F.col("term_id").cast("bigint").alias("term_id"),
+                              F.col("n").cast("double").alias("n"))
+        joined = typed.join(b, "term_id", "left").repartition(parts, key)
     # Sort after the join: Spark drops a sort below a join, since a join's
     # output has no order. The sort directly feeds the Python function, which
     # needs each document's rows together.
-    return rows.join(F.broadcast(b), "term_id", "left").sortWithinPartitions(key)
+    return joined.sortWithinPartitions(key)
+
+
+def fits_broadcast(model_terms: int | None, k: int) -> bool:
+    """Whether a topic table of ``model_terms`` rows and k topics is within the
+    broadcast budget (unknown sizes are not broadcast)."""
+    return model_terms is not None and model_terms * (k + 1) <= BROADCAST_MODEL_MAX_CELLS
 
 
 def sufficient_statistics(counts: DataFrame, b: DataFrame, k: int, alpha: float, key: str = "doc_id",
-                          max_iter: int = 100, tol: float = 1e-3, in_order: bool = False) -> DataFrame:
+                          max_iter: int = 100, tol: float = 1e-3, in_order: bool = False,
+                          broadcast: bool = True) -> DataFrame:
     """``(term_id, s0..s{k-1})``: the online-training statistics of the
     documents in ``counts`` under the expected topic table ``b``.
     ``in_order`` says ``counts`` comes from :func:`documents_in_order` (possibly
     filtered), so no shuffle is needed."""
     schema = T.StructType([T.StructField("term_id", T.LongType())]
                           + [T.StructField(f"s{i}", T.DoubleType()) for i in range(k)])
-    rows = _doc_rows(counts, b, key, in_order)
+    rows = _doc_rows(counts, b, key, in_order and broadcast, broadcast)
     partial = rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key, stats=True), schema)
     return partial.groupBy("term_id").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)])
 
@@ -222,13 +244,12 @@ def infer_topics(counts: DataFrame, topic_terms: DataFrame, k: int, alpha: float
 
     ``counts`` is ``(key, term_id, n)``; rows with a null ``term_id`` stand
     for unknown tokens and only make sure their document appears (with k zeros
-    if it has no known term). ``model_terms`` bounds the topic table's rows for
-    the broadcast check.
+    if it has no known term). ``model_terms`` bounds the topic table's rows;
+    within the broadcast budget the table is broadcast, otherwise (or when
+    unknown) it is shuffle-joined.
     """
-    if model_terms is not None and model_terms * k > BROADCAST_MODEL_MAX_CELLS:
-        raise ValueError("topic table too large to broadcast for inference")
     key_type = counts.schema[key].dataType
-    rows = _doc_rows(counts, expected_topic_terms(topic_terms, k), key)
+    rows = _doc_rows(counts, expected_topic_terms(topic_terms, k), key, broadcast=fits_broadcast(model_terms, k))
     schema = T.StructType([T.StructField(key, key_type), T.StructField("weights", T.ArrayType(T.DoubleType()))])
     return rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key), schema)
 
@@ -242,7 +263,9 @@ def held_out_log_likelihood(counts: DataFrame, mixtures: DataFrame, topic_terms:
     phi = lam.select("term_id", *[(F.col("weights").getItem(i) / F.lit(float(totals[f"s{i}"]))).alias(f"p{i}")
                                   for i in range(k)])
     known = counts.where(F.col("term_id").isNotNull() & (F.col("n") > 0))
-    joined = known.join(mixtures, key).join(F.broadcast(phi), "term_id")
+    # phi is joined without a hint: Spark broadcasts it only when its measured
+    # size is under the session's broadcast threshold.
+    joined = known.join(mixtures, key).join(phi, "term_id")
     dot = sum((F.col("weights").getItem(i) * F.col(f"p{i}") for i in range(1, k)),
               F.col("weights").getItem(0) * F.col("p0"))
     ll = joined.select(key, "n", (F.col("n") * F.log(dot)).alias("ll"))

@@ -18,14 +18,16 @@ def topic_term_matrix(topic_terms: DataFrame, vocab: DataFrame | None = None) ->
     raw weight and the weight divided by the topic's total.
 
     The topic totals are k numbers; they are computed as a grouped aggregate
-    and joined back with a broadcast of k rows.
+    and joined back with a broadcast of k rows. The vocabulary is joined
+    without a hint: Spark broadcasts it only when its measured size is under
+    the session's broadcast threshold.
     """
     long = topic_terms.select(F.col("term_id").cast("bigint").alias("term_id"),
                               F.posexplode("weights").alias("topic", "weight"))
     totals = long.groupBy("topic").agg(F.sum("weight").alias("__total"))
     out = long.join(F.broadcast(totals), "topic").withColumn("prob", F.col("weight") / F.col("__total"))
     if vocab is not None:
-        out = out.join(F.broadcast(vocab.select(F.col("term_id").cast("bigint"), "term")), "term_id", "left")
+        out = out.join(vocab.select(F.col("term_id").cast("bigint"), "term"), "term_id", "left")
     else:
         out = out.withColumn("term", F.lit(None).cast("string"))
     return out.select(F.col("topic").cast("int"), "term_id", "term", "weight", "prob")
@@ -38,8 +40,7 @@ def describe_topics(topic_terms: DataFrame, vocab: DataFrame | None = None, n: i
     w = Window.partitionBy("topic").orderBy(F.col("prob").desc(), F.col("term_id").asc())
     top = matrix.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     if vocab is not None:
-        top = top.drop("term").join(F.broadcast(vocab.select(F.col("term_id").cast("bigint"), "term")), "term_id",
-                                    "left")
+        top = top.drop("term").join(vocab.select(F.col("term_id").cast("bigint"), "term"), "term_id", "left")
     return top.select("topic", F.col("rank").cast("int"), "term_id", "term", F.col("prob").alias("weight"))
 
 
@@ -65,7 +66,7 @@ def term_dominant_topic(topic_terms: DataFrame, vocab: DataFrame | None = None)
     out = topic_terms.select(F.col("term_id").cast("bigint").alias("term_id"), best["t"].cast("int").alias("topic"),
                              (best["w"] / total).alias("share"))
     if vocab is not None:
-        out = out.join(F.broadcast(vocab.select(F.col("term_id").cast("bigint"), "term")), "term_id", "left")
+        out = out.join(vocab.select(F.col("term_id").cast("bigint"), "term"), "term_id", "left")
     else:
         out = out.withColumn("term", F.lit(None).cast("string"))
     return out.select("term_id", "term", "topic", "share")
