@@ -35,15 +35,20 @@ def explode_tokens(tokens: DataFrame, key: str = "doc_id", col: str = "tokens")
     return tokens.select(key, F.explode(col).alias("term"))
 
 
-def doc_term_counts(tokens: DataFrame, key: str = "doc_id", col: str = "tokens") -> DataFrame:
+def doc_term_counts(tokens: DataFrame, key: str = "doc_id", col: str = "tokens", keep_empty: bool = False) -> DataFrame:
     """``(key, term, n)``: occurrences of each term per document. Lines that
-    share a key merge into one document."""
+    share a key merge into one document. With ``keep_empty`` a document with
+    no token at all keeps one row ``(key, null, 0)``, so the table also counts
+    documents."""
+    if keep_empty:
+        flat = tokens.select(key, F.explode_outer(col).alias("term"))
+        return flat.groupBy(key, "term").agg(F.count("term").alias("n"))
     return explode_tokens(tokens, key, col).groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def term_stats(doc_terms: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(term, term_count, doc_count)`` from per-document term counts."""
-    return doc_terms.groupBy("term").agg(
+    return doc_terms.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.sum("n").cast("bigint").alias("term_count"),
         F.count(F.lit(1)).cast("bigint").alias("doc_count"),
     )

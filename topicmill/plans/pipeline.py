@@ -31,7 +31,8 @@ class Prepared:
 
     ``docs``: parsed rows with ``doc_id`` (lines sharing an id are separate
     rows). ``tokens``: ``(doc_id, tokens)`` after stop-word removal, per row of
-    ``docs``. ``doc_terms``: ``(doc_id, term, n)``. ``vocab``: ``(term_id,
+    ``docs``. ``doc_terms``: ``(doc_id, term, n)``, with one ``(doc_id, null, 0)``
+    row for a document left without tokens. ``vocab``: ``(term_id,
     term, term_count, doc_count)``. ``counts``: ``(doc_id, term_id, n)``.
     """
 
@@ -45,7 +46,9 @@ class Prepared:
     tokenizer: str
 
     def n_docs(self) -> int:
-        return self.docs.select("doc_id").distinct().count()
+        """Distinct documents, including those left without any token (read
+        from the persisted per-document counts, not from the corpus again)."""
+        return self.doc_terms.select("doc_id").distinct().count()
 
     def release(self) -> None:
         self.doc_terms.unpersist()
@@ -79,7 +82,7 @@ def prepare(docs: DataFrame, size: int | None = 10000, extra_stop_words: DataFra
     """
     words = stop_list(extra_stop_words) if use_stop_words else None
     toks = training_tokens(docs, words, tokenizer)
-    doc_terms = doc_term_counts(toks).persist(StorageLevel.MEMORY_AND_DISK)
+    doc_terms = doc_term_counts(toks, keep_empty=True).persist(StorageLevel.MEMORY_AND_DISK)
     if alphabetical:
         vocab = vocabulary_alphabetical(doc_terms)
     else:
