@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.shared import mix, span_hashes, word_spans
+from topicmill.llm.shared import mix, span_hashes, window_hashes, word_spans
 
 _PUNCTUATION = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 _SEEN = 1 << 22
+_ODD = 0x9E3779B97F4A7C15
 
 
 def _hashes(raw: bytes) -> np.ndarray:
@@ -35,8 +36,12 @@ def _hashes(raw: bytes) -> np.ndarray:
     return span_hashes(plain, *word_spans(plain))
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return (mix(words[:-1] * np.uint64(3) + words[1:]) & np.uint64(_SEEN - 1)).astype(np.int64)
+def _triples(words: np.ndarray) -> np.ndarray:
+    return (window_hashes(words, 3) & np.uint64(_SEEN - 1)).astype(np.int64)
+
+
+def _sums(hits: np.ndarray) -> np.ndarray:
+    return np.r_[0, np.cumsum(hits, dtype=np.int64)]
 
 
 def closest_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -67,55 +72,63 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]], share: float, tables: int, samples: int, min_words: int, seed: int = 7):
         self.words = {i: w for i, raw in items if len(w := _hashes(raw)) >= min_words}
         self.edits = {i: int(share * len(w) + 1e-9) for i, w in self.words.items()}
-        self.seen = np.zeros(_SEEN, np.int8)
         self.by_length: dict[int, list[int]] = defaultdict(list)
         for i, w in self.words.items():
-            self.seen[_pairs(w)] = 1
             self.by_length[len(w)].append(i)
-        #: Of an item's word pairs, each edit changes two at most; the rest is found in any close window.
-        self.least = {n: n - 1 - 2 * int(share * n + 1e-9) for n in self.by_length}
+        #: Bit ``n % 64`` of a word triple's entry: an item of n words may hold it.
+        self.seen = np.zeros(_SEEN, np.uint64)
+        for n, own in self.by_length.items():
+            for i in own:
+                self.seen[_triples(self.words[i])] |= np.uint64(1 << n % 64)
+        #: Of an item's word triples, each edit changes three at most; a close window holds the rest.
+        self.least = {n: max(0, n - 2 - 3 * int(share * n + 1e-9)) for n in self.by_length}
         random = np.random.default_rng(seed)
-        self.salts = random.integers(1, 1 << 63, tables, dtype=np.uint64)
-        self.steps = {n: np.sort(random.integers(0, 2 * n, (tables, samples)), axis=1) for n in self.by_length}
-        self.tables: dict[int, dict[int, list[int]]] = {}
+        self.salts = random.integers(1, 1 << 63, (tables, 1), dtype=np.uint64)
+        self.sampled = {n: np.zeros((2 * n, tables, 1), bool) for n in self.by_length}
+        for n, sampled in self.sampled.items():
+            for t in range(tables):
+                sampled[random.choice(2 * n, samples, replace=False), t] = True
+        self.tables: dict[int, list[dict[int, list[int]]]] = {}
         for n, own in self.by_length.items():
-            table = self.tables[n] = defaultdict(list)
+            found = self.tables[n] = [defaultdict(list) for _ in range(tables)]
             for i in own:
-                for key in self.keys(self.words[i], np.zeros(1, np.int64), n)[:, 0].tolist():
+                for table, key in zip(found, self.keys(self.words[i], np.zeros(1, np.int64), n)[:, 0].tolist()):
                     table[key].append(i)
 
     def keys(self, words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
         """For each table and window start, the hash of the words seen at the sampled steps of the walk."""
-        padded = np.r_[words, np.zeros(n + 1, np.uint64)]
-        out = np.empty((len(self.salts), len(starts)), np.uint64)
-        for t, (salt, steps) in enumerate(zip(self.salts, self.steps[n])):
-            at, key, wanted = starts.copy(), np.full(len(starts), salt), set(steps.tolist())
-            for step in range(int(steps[-1]) + 1):
-                word = np.where(at < starts + n, padded[np.minimum(at, len(padded) - 1)], np.uint64(0))
-                if step in wanted:
-                    key = mix(key ^ word)
-                at += (mix(word + salt * np.uint64(2 * step + 1)) & np.uint64(1)).astype(np.int64)
-            out[t] = key
-        return out
+        padded = np.r_[words, np.zeros(3 * n + 1, np.uint64)]
+        at = np.repeat(starts[None, :], len(self.salts), axis=0)
+        end, key = starts + n, np.repeat(self.salts, len(starts), axis=1)
+        for step, sampled in enumerate(self.sampled[n]):
+            word = np.where(at < end, padded[at], np.uint64(0))
+            if sampled.any():
+                key = np.where(sampled, mix(key ^ word), key)
+            at += (((word ^ self.salts) * np.uint64(_ODD + 2 * step)) >> np.uint64(63)).astype(np.int64)
+        return key
 
     def leaks(self, raw: bytes) -> list[tuple[int, int, int, int]]:
         """``(item, end word, words in item, edits)`` of the items that ``raw`` holds, each at its closest place."""
-        if not self.least or raw.count(b" ") + raw.count(b"\n") + 1 < min(self.least.values()):
+        if not self.least or len(raw) < min(self.least.values()):
             return []
         words = _hashes(raw)
-        if len(words) < 2:
-            return []
-        hits = np.r_[0, np.cumsum(self.seen[_pairs(words)], dtype=np.int64)]
-        if hits[-1] < min(self.least.values()):
+        triples = _triples(words)
+        lengths = self.seen[triples]
+        known = np.flatnonzero(lengths)
+        if len(known) < min(self.least.values()):
             return []
+        lengths = lengths[known]
         found: dict[int, set[int]] = defaultdict(set)
         for n, least in self.least.items():
-            low = np.arange(-(n // 5) if len(words) < n else 0, max(1, len(words) - n + n // 5 + 1))
-            low = low[low >= 0]
-            starts = low[hits[np.minimum(low + n - 1, len(hits) - 1)] - hits[np.minimum(low, len(hits) - 1)] >= least]
+            own = known[lengths >> np.uint64(n % 64) & np.uint64(1) > 0]
+            if len(own) < least:
+                continue
+            hits = _sums(np.bincount(own, minlength=len(triples)))
+            starts = np.arange(max(1, len(words) - n + n // 5 + 1))
+            ends = np.minimum(starts + n - 2, len(hits) - 1)
+            starts = starts[hits[ends] - hits[np.minimum(starts, len(hits) - 1)] >= least]
             if len(starts):
-                table = self.tables[n]
-                for row in self.keys(words, starts, n):
+                for table, row in zip(self.tables[n], self.keys(words, starts, n)):
                     for s, key in zip(starts.tolist(), row.tolist()):
                         for i in table.get(key, ()):
                             found[i].add(s)
@@ -134,7 +147,7 @@ class ItemIndex:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, share: float = 0.2, tables: int = 24, samples: int = 2,
+    docs: DataFrame, benchmark: DataFrame, share: float = 0.2, tables: int = 16, samples: int = 2,
     min_words: int = 8, block_items: int = 20_000,
 ) -> DataFrame:
     """``(doc_id, item_id, end_word, item_words, edits)``: every item found in a row of ``docs(doc_id, text)``.
