@@ -69,7 +69,7 @@ def closest_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class ItemIndex:
     """LSH tables of one block of items, keyed by item length and sampled words."""
 
-    def __init__(self, items: list[tuple[int, bytes]], share: float, tables: int, samples: int, min_words: int, seed: int = 7):
+    def __init__(self, items: list[tuple[int, bytes]], share: float, min_words: int, tables: int = 16, samples: int = 2, seed: int = 7):
         self.words = {i: w for i, raw in items if len(w := _hashes(raw)) >= min_words}
         self.edits = {i: int(share * len(w) + 1e-9) for i, w in self.words.items()}
         self.by_length: dict[int, list[int]] = defaultdict(list)
@@ -146,10 +146,16 @@ class ItemIndex:
         return out
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, share: float = 0.2, tables: int = 16, samples: int = 2,
-    min_words: int = 8, block_items: int = 20_000,
-) -> DataFrame:
+def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int, bytes]]]:
+    """The benchmark's items in blocks of about ``block_items``, gathered one at a time."""
+    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    blocks = max(1, -(-items.count() // block_items))
+    for k in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow().to_pydict()
+        yield list(zip(own["item_id"], own["text"]))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_words: int = 8, block_items: int = 20_000) -> DataFrame:
     """``(doc_id, item_id, end_word, item_words, edits)``: every item found in a row of ``docs(doc_id, text)``.
 
     An item of n words is found where a part of the text is within
@@ -158,29 +164,32 @@ def find_leaks(
     nothing, nor do null texts. Repeated rows are each reported; documents with
     no item have no row. ``block_items`` bounds what is held in memory.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    blocks = max(1, -(-items.count() // block_items))
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, item_id long, end_word long, item_words long, edits long"
+    names = ["doc_id", "item_id", "end_word", "item_words", "edits"]
 
     def search(block: list[tuple[int, bytes]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(block, share, tables, samples, min_words)
+            index = ItemIndex(block, share, min_words)
             for batch in batches:
                 rows = [(key, *leak) for key, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if raw for leak in index.leaks(raw)]
-                columns = list(zip(*rows)) or [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "end_word", "item_words", "edits"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in list(zip(*rows)) or [[]] * 5], names)
 
         return run
 
-    parts = []
-    for k in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow().to_pydict()
-        parts.append(source.mapInArrow(search(list(zip(own["item_id"], own["text"]))), schema))
+    parts = [source.mapInArrow(search(block), ", ".join(f"{x} long" for x in names)) for block in _blocks(benchmark, block_items)]
     return reduce(DataFrame.unionAll, parts)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_words: int = 8, block_items: int = 20_000) -> DataFrame:
+    """The rows of ``docs(text, ...)`` in which ``find_leaks`` finds no item, with all their columns."""
+    at = docs.columns.index("text")
+
+    def clean(block: list[tuple[int, bytes]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex(block, share, min_words)
+            for batch in batches:
+                yield batch.filter(pa.array([not (text and index.leaks(text.encode())) for text in batch.column(at).to_pylist()], pa.bool_()))
+
+        return run
+
+    return reduce(lambda left, block: left.mapInArrow(clean(block), docs.schema), _blocks(benchmark, block_items), docs)

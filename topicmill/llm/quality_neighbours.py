@@ -112,6 +112,21 @@ def score_quality(docs: DataFrame, model: NeighbourModel, block: int = 512) -> D
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(score, "doc_id long, score double")
 
 
+def keep_from(docs: DataFrame, model: NeighbourModel, least: float, block: int = 512) -> DataFrame:
+    """The rows of ``docs(text, ...)`` that score ``least`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, block):
+                part = batch.slice(low, block)
+                counts = np.stack([term_counts((text or "").encode()) for text in part.column(at).to_pylist()])
+                yield part.filter(pa.array(shared.value.scores(counts) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learn_from_tables(docs: DataFrame, labels: DataFrame, rows: int = 4_000, max_chars: int = 50_000) -> NeighbourModel:
     """The model of at most ``rows`` labelled texts outside the held-out fifth: that bounds what is broadcast."""
     return learn(labelled_sample(docs, labels, "quality", rows, max_chars))

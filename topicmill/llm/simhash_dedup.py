@@ -160,6 +160,25 @@ def fingerprint_links(codes: DataFrame, most: int = 2) -> DataFrame:
     )
 
 
+def _coded(docs: DataFrame, shingle: int) -> DataFrame:
+    """``(doc_id, text_key, code)``: each row's fingerprint and a hash of its text."""
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.fromiter((fingerprint(x, shingle) for x in batch.column(2).to_pylist()), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["doc_id", "text_key", "code"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary"))
+    return stage(texts.mapInArrow(codes, "doc_id long, text_key long, code long"))
+
+
+def _groups(coded: DataFrame, most: int) -> DataFrame:
+    """``(code, root, first)``: the group of every distinct fingerprint and the smallest id that has it."""
+    distinct = coded.groupBy("code").agg(F.min("doc_id").alias("first"))
+    roots = components(fingerprint_links(distinct.select("code"), most))
+    return distinct.join(roots, distinct.code == roots.node, "left").select("code", F.coalesce("root", "code").alias("root"), "first")
+
+
 def simhash_components(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFrame:
     """``(doc_id, code, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -168,15 +187,22 @@ def simhash_components(docs: DataFrame, shingle: int = 3, most: int = 2) -> Data
     linked like any other. Repeated rows each get a row; a null ``doc_id`` is
     returned as it is and never names a component that has another id.
     """
+    coded = _coded(docs, shingle)
+    groups = _groups(coded, most)
+    lowest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
+    return coded.join(groups.join(lowest, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
 
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.fromiter((fingerprint(x, shingle) for x in batch.column(1).to_pylist()), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "code"])
 
-    coded = stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(codes, "doc_id long, code long"))
-    distinct = coded.groupBy("code").agg(F.min("doc_id").alias("first"))
-    roots = components(fingerprint_links(distinct.select("code"), most))
-    member = distinct.join(roots, distinct.code == roots.node, "left").select("code", "first", F.coalesce("root", "code").alias("root"))
-    lowest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    return coded.join(member.join(lowest, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
+def first_of_each(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component: that with the smallest ``doc_id``.
+
+    Rows without an id stay only where their component has no other row. Of rows
+    that share id and text one stays.
+    """
+    coded = _coded(docs, shingle)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    kept = coded.groupBy("code").agg(F.min(order).alias("row")).join(_groups(coded, most), "code").groupBy("root").agg(F.min("row").alias("row"))
+    kept = stage(kept.select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key")).distinct())
+    own = docs.withColumn("_text_key", F.xxhash64("text"))
+    found = own.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
+    return found.dropDuplicates(["doc_id", "_text_key"]).select(docs.columns)
