@@ -10,7 +10,7 @@ id, or further up in the same document.
 2. Each document is joined with the recurring phrases it was seen to hold. Tasks
    compile an Aho-Corasick automaton for each shard of documents, stream the
    shard's whole texts through it and so confirm and locate every occurrence.
-3. Only passages around an occurrence are compared in full. The earliest start
+3. Only passages that such a phrase represents are compared in full. The earliest start
    of each is found by aggregation and joined back.
 
 Exact copies of a document share its phrases; only the first copy's passages
@@ -62,7 +62,7 @@ def _phrase_rows(size: int):
 
 
 def _passages(texts: list[bytes], phrases: list[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text of a shard, the starts and hashes of the passages that hold a recurring phrase."""
+    """For each text of a shard, the starts and hashes of the passages that a recurring phrase represents."""
     automaton, plain = ahocorasick.Automaton(), []
     for raw, own in zip(texts, phrases):
         words = raw.split()
@@ -84,10 +84,12 @@ def _passages(texts: list[bytes], phrases: list[np.ndarray], size: int) -> Itera
             continue
         last = np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
         first = np.searchsorted(starts, last) - _PHRASE  # the word that starts after the match is its end
-        near = np.zeros(len(hashes) + 1, np.int64)
-        np.add.at(near, np.maximum(first - (size - _PHRASE), 0), 1)
-        np.add.at(near, first + 1, -1)
-        at = np.flatnonzero(np.cumsum(near)[:n] > 0)
+        own = window_hashes(hashes, _PHRASE)
+        located = np.full(len(own), np.iinfo(np.uint64).max)
+        located[first] = own[first]
+        # Equal passages are represented by equal phrases, so the others of a passage do not count.
+        reach = size - _PHRASE + 1
+        at = np.flatnonzero(slide(located, reach, np.minimum) == slide(own, reach, np.minimum))
         yield at, window_hashes(hashes, size)[at]
 
 
