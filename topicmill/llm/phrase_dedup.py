@@ -149,22 +149,24 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("key"), F.crc32(text).alias("check"))
     full = source.where(F.col("text").isNotNull())
     chosen = full.select("key", "text").mapInArrow(_phrase_rows(size), "key long, phrase long")
-    recurring = chosen.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    held = chosen.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
-    first = full.groupBy("key", "check").agg(F.min(_order("doc_id")).alias("first"))
-    first = first.groupBy("key").agg(F.collect_list(F.struct("check", "first")).alias("firsts"))
+    recurring = chosen.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1")
+    held = chosen.join(recurring, "phrase").groupBy("key").agg(F.collect_set(F.struct("phrase", "n")).alias("held"))
+    first = full.groupBy("key", "check").agg(F.min(_order("doc_id")).alias("first"), F.count("*").alias("n"))
+    first = first.groupBy("key").agg(F.collect_list(F.struct("check", "first")).alias("firsts"), F.sum("n").alias("copies"))
+    # A phrase that occurs once in each copy of one text, and nowhere else, repeats nothing.
+    elsewhere = F.transform(F.filter("held", lambda x: x["n"] > F.col("copies")), lambda x: x["phrase"])
 
     def is_first(column: Column) -> Column:
         return F.exists(column, lambda x: (x["check"] == F.col("check")) & (x["first"] == _order("doc_id")))
 
-    own = source.join(held.join(first, "key"), "key").where(is_first(F.col("firsts"))).select("doc_id", "text", "phrases")
+    own = source.join(held.join(first, "key"), "key").where(is_first(F.col("firsts"))).select("doc_id", "text", elsewhere.alias("phrases")).where(F.size("phrases") > 0)
     passages = own.mapInArrow(_passage_rows(size), "doc_id long, start long, passage long")
     place = F.struct(_order("doc_id").alias("doc"), F.col("start"))
     earliest = passages.groupBy("passage").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
     repeats = passages.join(earliest, "passage").where(place > F.col("earliest")).groupBy(_order("doc_id").alias("doc")).agg(F.collect_list("start").alias("starts"))
     named = first.select("key", F.explode("firsts").alias("f")).select("key", F.col("f.first").alias("doc"))
     starts = named.join(repeats, "doc").groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("doc", "starts"))).alias("by_doc"))
-    told = first.join(starts, "key", "left")
+    told = first.drop("copies").join(starts, "key", "left")
     joined = source.join(told, "key", "left").select(
         "doc_id", "text", (F.col("text").isNotNull() & ~F.coalesce(is_first(F.col("firsts")), F.lit(True))).alias("copy"), F.col("by_doc")[_order("doc_id")].alias("starts")
     )
