@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,13 +22,15 @@ from pyspark.sql import functions as F
 from topicmill.llm.shared import stage
 
 _SUB_BATCH = 1 << 20
+_MARKS = ".,;:!?*#$%&()[]\"|"
 
 
 class CachedTokenizer:
     """Token ids of texts, looked up by blank-separated chunk.
 
     The tokenizer file must treat white space as a boundary that leaves no
-    token (as the word-end BPE vocabularies do); then a text's ids are those of
+    token, fold case and split letters from marks (as the word-end BPE
+    vocabularies do); then a text's ids are those of
     its chunks, one after the other. The cache is emptied when it is full.
     """
 
@@ -36,19 +40,42 @@ class CachedTokenizer:
 
         self._tokenizer, self._most, self._ids = Tokenizer.from_file(path), cached_chunks, {"": b""}
 
+    @staticmethod
+    def _parts(chunk: str) -> tuple[str, str]:
+        """A word and the marks after it, which are tokens of their own; else the whole chunk."""
+        word = chunk.rstrip(_MARKS)
+        if not word.isalpha():
+            return chunk, ""
+        return word.lower() if word.isascii() else word, chunk[len(word) :]
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > self._most:
             self._ids = {"": b""}
         known = self._ids
-        new = [x for x in set().union(*chunks) if x not in known]
-        for x, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[x] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        parts = {x: self._parts(x) for x in set().union(*chunks) if x not in known}
+        new = [x for x in {part for pair in parts.values() for part in pair} if x not in known]
+        words = [x for x in new if x.isalpha()]
+        lots = [words[i : i + 256] for i in range(0, len(words), 256)]  # one call for many words costs less
+        for lot, found in zip(lots, self._tokenizer.encode_batch([" ".join(x) for x in lots], add_special_tokens=False)):
+            ids, at = np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, np.arange(len(lot) + 1))
+            known.update((x, ids[a:b].tobytes()) for x, a, b in zip(lot, at, at[1:]))
+        rest = [x for x in new if not x.isalpha()]
+        for x, found in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False)):
+            known[x] = np.array(found.ids, "<u4").tobytes()
+        for x, (word, marks) in parts.items():
+            known[x] = known[word] + known[marks]
         for own in chunks:
             yield b"".join(map(known.__getitem__, own))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a worker process, which keep its cache warm."""
+    return CachedTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``size`` tokens of every row of ``docs(doc_id, text)``.
 
@@ -62,7 +89,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = 4096, end
     schema = pa.schema(fields + [("ids", pa.binary())] * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             keys, texts, low = batch.column(0).to_pylist(), batch.column(1), 0
             while low < batch.num_rows:
