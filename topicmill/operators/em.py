@@ -102,12 +102,14 @@ def _term_lookup(term_state: DataFrame, vocab_size: int, k: int) -> DataFrame:
 def _phi_table(term_state: DataFrame, k: int, eta: float, vocab_size: int) -> DataFrame:
     """``(term_id, p0..p{k-1})`` with p = (N_wk + eta - 1) / (N_k + V (eta - 1)).
 
-    N_k is a window sum over the V-row term table, so no per-update number is
-    inlined into generated code and every update reuses the compiled plan."""
+    The k sums N_k are aggregated apart and come in as one array: no task sees
+    the whole term table, and no per-update number is inlined into generated
+    code, so every update reuses the compiled plan."""
     e1 = repr(float(eta - 1.0)) + "D"
     ve = repr(float(vocab_size * (eta - 1.0))) + "D"
-    return term_state.selectExpr(
-        "term_id", *[f"({_w(i)} + {e1}) / (sum({_w(i)}) OVER () + {ve}) AS p{i}" for i in range(k)])
+    totals = term_state.agg(F.array(*[F.sum(_w(i)) for i in range(k)]).alias("totals")).scalar()
+    return term_state.withColumn("totals", totals).selectExpr(
+        "term_id", *[f"({_w(i)} + {e1}) / (totals[{i}] + {ve}) AS p{i}" for i in range(k)])
 
 
 def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, k: int, alpha: float, eta: float,
@@ -262,18 +264,22 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
     saves = None
     start = None
     if checkpoint_dir:
-        stats = counts_p.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")).collect()[0]
+        stats = counts_p.agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"),
+            F.sum(F.xxhash64("doc_id", "term_id", "n").cast("decimal(38,0)")).cast("string").alias("content")).collect()[0]
         fingerprint = {"k": k, "alpha": alpha, "eta": eta, "seed": seed, "vocab_size": vocab_size,
-                       "max_iter": max_iter, "rows": int(stats["rows"]), "tokens": float(stats["n"] or 0.0)}
+                       "max_iter": max_iter, "rows": int(stats["rows"]), "tokens": float(stats["n"] or 0.0),
+                       "content": stats["content"] or ""}
         saves = _Saves(spark, checkpoint_dir, fingerprint)
         start = saves.latest()
 
     trace: list[float] = []
     if start is not None:
         doc_raw, term_raw = saves.load(start)
-        doc_state = store.bucketed(doc_raw.repartition(parts, "doc_id"), "doc_a")
-        term_state = _small(term_raw)
         update = int(start["update"])
+        # The next update writes the other table of the two.
+        doc_state = store.bucketed(doc_raw.repartition(parts, "doc_id"), "doc_a" if update % 2 == 0 else "doc_b")
+        term_state = _small(term_raw)
         trace = list(start["trace"] or [])
     else:
         doc0, term0 = _initial_state(counts_p, k, seed)

@@ -54,15 +54,16 @@ def with_expected_topic_terms(lam: DataFrame, k: int) -> DataFrame:
 def expected_topic_terms(topic_terms: DataFrame, k: int, keep_weights: bool = False) -> DataFrame:
     """``(term_id, b0..b{k-1})`` with B_wk = exp(psi(lambda_wk) - psi(sum_w lambda_wk)).
 
-    The per-topic sums are a window over the whole (V-row) table rather than
-    numbers sent back from the driver, so the plan is the same for every model
-    and every training iteration."""
+    The per-topic sums are aggregated apart and come in as one array, so no task
+    sees the whole table and the compiled plan is the same for every model and
+    every training iteration."""
     kept = ["weights"] if keep_weights else []
     lam = topic_terms.selectExpr(
         "CAST(term_id AS BIGINT) AS term_id", *kept,
         *[f"greatest(weights[{i}], 1.0E-100D) AS l{i}" for i in range(k)])
-    lam = lam.selectExpr("term_id", *kept, *[f"l{i}" for i in range(k)],
-                         *[f"sum(l{i}) OVER () AS s{i}" for i in range(k)])
+    totals = lam.agg(F.array(*[F.sum(f"l{i}") for i in range(k)]).alias("totals")).scalar()
+    lam = lam.withColumn("totals", totals).selectExpr("term_id", *kept, *[f"l{i}" for i in range(k)],
+                                                      *[f"totals[{i}] AS s{i}" for i in range(k)])
     return lam.selectExpr(
         "term_id", *kept, *[f"exp({digamma_sql(f'l{i}')} - {digamma_sql(f's{i}')}) AS b{i}" for i in range(k)])
 

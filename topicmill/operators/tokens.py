@@ -29,9 +29,6 @@ TOKENIZERS = {
     "words": word_tokens,
 }
 
-# Stop lists are collected to the driver and shipped with the task closure.
-# They are word lists, not data; refuse anything that does not look like one.
-MAX_STOP_WORDS = 1_000_000
 
 
 def tokenize(docs: DataFrame, tokenizer: str = "whitespace", text_col: str = "text",
@@ -61,16 +58,13 @@ def stop_list(extra: DataFrame | Iterable[str] | None = None, include_default: b
     """The stop list: the default English words plus ``extra``.
 
     ``extra`` is a DataFrame with a ``word`` column (as read by
-    ``read_stopwords``) or an iterable of words. The list is bounded: more than
-    ``MAX_STOP_WORDS`` words is refused.
+    ``read_stopwords``) or an iterable of words, of any length.
     """
     words: list[str] = list(ENGLISH_STOP_WORDS) if include_default else []
     if extra is None:
         return words
     if isinstance(extra, DataFrame):
-        rows = extra.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words")
+        rows = extra.select("word").distinct().collect()
         extra_words = sorted(r["word"] for r in rows if r["word"] is not None)
     else:
         extra_words = [w for w in extra if w is not None]

@@ -11,8 +11,7 @@ outputs) use ``foreachBatch``. Each micro-batch writes into its own
 replaces its own output instead of duplicating it. The union of the batch
 folders is the output table.
 
-Running aggregates (vocabulary counts, per-day topic counts) are Spark
-streaming aggregations whose state lives in the checkpoint folder; they emit
+Running vocabulary counts are a Spark streaming aggregation whose state lives in the checkpoint folder; it emits
 changed rows per batch (``update`` mode) into a change log, and
 :func:`latest_rows` reads the current value of every key from it.
 """
@@ -23,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from topicmill.functions.text import day_of_path
@@ -60,7 +60,7 @@ def line_file_stream(spark: SparkSession, folder: str, root: str | None = None,
     """
     files = (_file_source(spark, max_files_per_trigger).load(folder)
              .select(file_path_column(root).alias("path"), F.col("value")))
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select("path", F.posexplode(F.when(F.col("value") == "", F.array().cast("array<string>"))
                                               .otherwise(F.split(body, "\n", -1))).alias("pos", "value"))
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
@@ -82,17 +82,24 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All batch folders of an output written by these jobs."""
+    log = _written(spark, folder)
+    return spark.createDataFrame([], schema) if log is None else log.drop(BATCH_COL)
+
+
+def _written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The batches in ``folder``, or None before the first one; other errors are raised."""
     try:
-        return spark.read.parquet(folder).drop(BATCH_COL)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema)
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
     """The last emitted row of every key in a change log."""
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:  # no batch written yet
+    log = _written(spark, folder)
+    if log is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", BATCH_COL)
@@ -120,11 +127,21 @@ def validate_lines(lines: DataFrame, parsed_out: str, quarantine_out: str, run:
     return _run(writer.start(), once)
 
 
+def _by_day(mixtures: DataFrame) -> DataFrame:
+    known = mixtures.where(F.aggregate("weights", F.lit(0.0), lambda a, x: a + x) > 0)
+    tagged = known.select(day_of_path("path").alias("day"), reports.dominant_topic("weights").alias("topic"))
+    return tagged.groupBy("day", "topic").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+
+
 def score_lines(model: TopicModel, lines: DataFrame, mixtures_out: str, quarantine_out: str | None, run: StreamRun,
-                once: bool = True):
+                once: bool = True, days_out: str | None = None):
     """Score every parsed line of arriving files alone (ids are not merged,
     since a later file may repeat one) and append ``(path, line_no, doc_id,
-    weights)``; bad lines go to ``quarantine_out``."""
+    weights)``; bad lines go to ``quarantine_out``.
+
+    ``days_out`` gets each batch's number of lines by the day of their folder
+    and their dominant topic, for :func:`daily_topic_counts`. A batch that is
+    replayed replaces its counts."""
     from topicmill.plans.scoring import predict_lines
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -133,6 +150,9 @@ def score_lines(model: TopicModel, lines: DataFrame, mixtures_out: str, quaranti
             _write_batch(parsing.quarantine_lines(kept.select("path", "line_no", "value")), quarantine_out, batch_id)
         docs = parsing.parse_documents(kept.select("path", "line_no", "value"))
         _write_batch(predict_lines(model, docs), mixtures_out, batch_id)
+        if days_out:
+            mixtures = df.sparkSession.read.parquet(f"{mixtures_out}/{BATCH_COL}={batch_id}")
+            _write_batch(_by_day(mixtures), days_out, batch_id)
         kept.unpersist()
 
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
@@ -177,25 +197,8 @@ def vocabulary_counts(lines: DataFrame, stop_words: list[str], counts_out: str,
     return _run(writer.start(), once)
 
 
-def dominant_topic_counts(spark: SparkSession, mixtures_folder: str, counts_out: str, run: StreamRun,
-                          lateness: str = "90 days", once: bool = True):
-    """Per-day counts of scored lines by dominant topic, kept up to date as
-    line mixtures arrive in ``mixtures_folder`` (the output of
-    :func:`score_lines`). The day is the folder date of the line's file; the
-    watermark lets files arrive up to ``lateness`` after their day."""
-    schema = "path string, line_no bigint, doc_id bigint, weights array<double>"
-    mixtures = (spark.readStream.schema(schema).option("maxFilesPerTrigger", run.max_files_per_trigger)
-                .parquet(mixtures_folder))
-    known = mixtures.where(F.aggregate("weights", F.lit(0.0), lambda a, x: a + x) > 0)
-    tagged = known.select(day_of_path("path").alias("day"), reports.dominant_topic("weights").alias("topic"))
-    tagged = tagged.withColumn("day_ts", F.col("day").cast("timestamp")).withWatermark("day_ts", lateness)
-    counts = tagged.groupBy("day_ts", "day", "topic").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df.drop("day_ts"), counts_out, batch_id)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch)
-              .option("checkpointLocation", run.checkpoint))
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+def daily_topic_counts(spark: SparkSession, days_folder: str) -> DataFrame:
+    """``(day, topic, n_lines)`` over all batches that :func:`score_lines` wrote
+    to ``days_out``. Files of any day can arrive at any time."""
+    batches = read_batches(spark, days_folder, "day date, topic int, n_lines bigint")
+    return batches.groupBy("day", "topic").agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
