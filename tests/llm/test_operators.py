@@ -170,10 +170,18 @@ def test_packing_places_every_piece_once(docs):
     assert packed[packed.doc_id == 900].length.tolist() == [1]
 
 
-def test_best_two_fit_uses_few_bins():
-    lengths = [random.Random(1).randint(1, 100)] + [random.Random(i).randint(1, 100) for i in range(2000)]
-    bins = packing.best_two_fit(lengths, 100)
-    assert sorted(i for b in bins for i in b) == list(range(2001)) and len(bins) <= 1.01 * max(sum(lengths) / 100, sum(n > 50 for n in lengths)) + 3
+def test_best_two_fit_uses_no_more_bins_than_first_fit():
+    for most in (100, 40):
+        lengths = [random.Random(i).randint(1, most) for i in range(2000)]
+        bins, gaps = packing.best_two_fit(lengths, 100), []
+        assert sorted(i for own in bins for i in own) == list(range(2000)) and all(sum(lengths[i] for i in own) <= 100 for own in bins)
+        for n in sorted(lengths, reverse=True):
+            at = next((k for k, gap in enumerate(gaps) if gap >= n), None)
+            if at is None:
+                gaps.append(100 - n)
+            else:
+                gaps[at] -= n
+        assert len(bins) <= len(gaps)
 
 
 def test_cached_tokens_equal_plain_ones():
