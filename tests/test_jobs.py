@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from topicmill.operators.vocabulary import token_vocab_counts
 from topicmill.plans import jobs
 from topicmill.sinks import text_sinks
+from topicmill.sources.text_files import read_whole_files
 
 
 def _corpus(root):
@@ -68,3 +70,39 @@ def test_online_job_writes_mixtures_for_every_document(spark, scratch):
     assert by_doc[5] == [0.0, 0.0]
     params = spark.read.parquet(f"{scratch}/online/model/params").first()
     assert params["algorithm"] == "online"
+
+
+def test_lines_are_scored_with_a_saved_text_vocabulary(spark, scratch):
+    _corpus(scratch)
+    out = jobs.TrainOutputs(model=f"{scratch}/text/model", vocabulary=f"{scratch}/text/vocab")
+    jobs.train_from_folders(spark, f"{scratch}/corpus/a,{scratch}/corpus/b", None, out, k=2, alpha=1.1, eta=1.1,
+                            max_iter=3, vocab_size=100)
+    os.makedirs(f"{scratch}/twice", exist_ok=True)
+    with open(f"{scratch}/twice/new.txt", "w", encoding="utf-8") as f:
+        f.write("10 apple banana\n10 engine wheel\n12 unknown words\n")
+    own = jobs.predict_from_folders(spark, f"{scratch}/text/model", f"{scratch}/twice").collect()
+    lines = jobs.predict_lines_from_folders(spark, f"{scratch}/text/model", f"{scratch}/text/vocab", f"{scratch}/twice",
+                                            out=f"{scratch}/text/new").collect()
+    assert sorted(r["doc_id"] for r in own) == [10, 12]
+    assert sorted(r["doc_id"] for r in lines) == [10, 10, 12]
+    assert [r["weights"] for r in lines if r["doc_id"] == 12] == [[0.0, 0.0]]
+    assert all(sum(r["weights"]) == pytest.approx(1.0) for r in lines if r["doc_id"] == 10)
+    assert spark.read.text(f"{scratch}/text/new").count() == 3
+
+
+def test_whole_files_include_empty_ones(spark, scratch):
+    os.makedirs(f"{scratch}/whole/a b", exist_ok=True)
+    for name, text in (("a b/full+1.txt", "one\r\ntwo"), ("a b/none%.txt", ""), ("empty.txt", "")):
+        with open(f"{scratch}/whole/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    found = read_whole_files(spark, f"{scratch}/whole", root=f"{scratch}/whole").collect()
+    assert {(r["path"], r["text"]) for r in found} == {("a b/full+1.txt", "one\r\ntwo"), ("a b/none%.txt", ""), ("empty.txt", "")}
+    with pytest.raises(Exception):
+        read_whole_files(spark, f"{scratch}/no-such-folder")
+
+
+def test_large_vocabularies_count_like_small_ones(spark):
+    tokens = spark.createDataFrame([(1, ["a", "a", "b", "x"]), (1, ["a", "y"]), (2, []), (3, ["x"])], "doc_id long, tokens array<string>")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "term string, term_id int")
+    rows = lambda bound: sorted((tuple(r) for r in token_vocab_counts(tokens, vocab, bound).collect()), key=str)
+    assert rows(None) == rows(2) == sorted([(1, 0, 3), (1, 1, 1), (1, None, 2), (2, None, 0), (3, None, 1)], key=str)

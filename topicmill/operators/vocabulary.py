@@ -129,8 +129,12 @@ def token_vocab_counts(tokens: DataFrame, vocab: DataFrame, vocab_size: int | No
     if max_terms is not None:
         lookup = lookup.where((F.col("term_id") >= 0) & (F.col("term_id") < max_terms))
     exploded = tokens.select(key, F.explode_outer("tokens").alias("term"))
-    joined = exploded.join(_lookup(lookup, vocab_size), "term", "left")
-    return joined.groupBy(key, "term_id").agg(F.count("term").alias("n"))
+    if vocab_size is not None and vocab_size <= BROADCAST_VOCAB_MAX:
+        joined = exploded.join(F.broadcast(lookup), "term", "left")
+        return joined.groupBy(key, "term_id").agg(F.count("term").alias("n"))
+    # A shuffled join gathers each term in one task, so a document sends a term only once.
+    counted = exploded.groupBy(key, "term").agg(F.count("term").alias("n"))
+    return counted.join(lookup, "term", "left").groupBy(key, "term_id").agg(F.sum("n").alias("n"))
 
 
 def out_of_vocabulary(tokens: DataFrame, vocab: DataFrame, vocab_size: int | None, key: str = "doc_id") -> DataFrame:
@@ -151,10 +155,10 @@ def unknown_terms(tokens: DataFrame, vocab: DataFrame, vocab_size: int | None, s
     known = vocab.select("term")
     unknown = per_doc.join(_lookup(known, vocab_size), "term", "left_anti")
     stops = F.array(*[F.lit(w) for w in lowered]) if lowered else F.array().cast("array<string>")
-    unknown = unknown.where(~F.array_contains(stops, F.lower(F.col("term"))))
-    return unknown.groupBy("term").agg(
+    totals = unknown.groupBy("term").agg(
         F.sum("n").cast("bigint").alias("n_tokens"), F.count(F.lit(1)).cast("bigint").alias("n_docs")
     )
+    return totals.where(~F.array_contains(stops, F.lower(F.col("term"))))
 
 
 def corpus_summary(docs: DataFrame, counts: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class Prepared:
 
 def documents_from_lines(lines: DataFrame, on_bad_id: str = "quarantine") -> DataFrame:
     """Corpus lines ``(path, line_no, value, ...)`` to parsed document rows."""
-    return parse_documents(spread(lines), on_bad_id=on_bad_id)
+    return parse_documents(lines, on_bad_id=on_bad_id)
 
 
 def documents_from_table(table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -156,9 +156,15 @@ def predict_legacy_text_vocabulary(spark: SparkSession, tables_dir: str) -> Data
     """The legacy predictor: text vocabulary, single-space tokens, ids below
     the model's vocabulary size, one mixture per line."""
     model = saved_model(spark, tables_dir)
-    lookup = read_vocabulary_file(spark, tables_dir)
-    docs = _with_line_key(score_documents(spark, tables_dir))
-    toks = tokenize(docs, "single_space")
+    return predict_with_text_vocabulary(model, read_vocabulary_file(spark, tables_dir), score_documents(spark, tables_dir))
+
+
+def predict_with_text_vocabulary(model: TopicModel, lookup: DataFrame, docs: DataFrame) -> DataFrame:
+    """Mixtures of parsed lines scored one by one, with the ids of ``lookup(term, term_id)``.
+
+    Texts are split at single spaces; ids from the model's vocabulary size on are ignored.
+    """
+    toks = tokenize(_with_line_key(docs), "single_space")
     bound = int(model.params.vocab_size)
     counts = token_vocab_counts(toks, lookup, bound, LINE_KEY, max_terms=bound)
     return _split_line_key(mixtures(model, counts, LINE_KEY))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,9 +39,12 @@ def _bare_path(path: str) -> str:
 
 
 def file_path_column(root: str | None = None):
-    """The path of the file a row came from, decoded from Spark's URI form and
-    made relative to ``root`` when the file lies below it."""
-    uri = F.col("_metadata.file_path")
+    """The path of the file a row came from, relative to ``root`` when the file lies below it."""
+    return relative_path(F.col("_metadata.file_path"), root)
+
+
+def relative_path(uri: Column, root: str | None = None) -> Column:
+    """The path in a file's URI, decoded and made relative to ``root`` when it lies below it."""
     decoded = F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     bare = F.regexp_replace(decoded, _SCHEME, "")
     if not root:
@@ -66,44 +69,19 @@ def read_whole_files(spark: SparkSession, paths: str | Iterable[str], root: str
 
     ``text`` is the whole file exactly (line breaks, CR LF and a byte-order
     mark kept; an empty file gives an empty string). The binary file source is
-    used because the text source returns no row for an empty file. ``doc_id`` is ``xxhash64`` of the relative path, so it depends
-    on the path alone and is stable across runs.
+    used because the text source returns no row for an empty file. ``doc_id`` is
+    ``xxhash64`` of the relative path, so it is stable across runs.
     """
-    folders = split_paths(paths)
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
-          .select(file_path_column(root).alias("path"), F.decode("content", "UTF-8").alias("text")))
-    empty = _empty_files(folders, root)
-    if empty:
-        df = df.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, text string"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(split_paths(paths))
+    found = files.select(file_path_column(root).alias("path"), F.decode("content", "UTF-8").alias("text"))
+    # Spark lists zero-length files but does not scan them.
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = listed.select(relative_path(F.col("uri"), root).alias("path"))
+    empty = listed.join(files.select(file_path_column(root).alias("path")), "path", "left_anti")
+    df = found.unionByName(empty.withColumn("text", F.lit("")))
     return df.select(F.xxhash64("path").alias("doc_id"), "path", "text")
 
 
-def _empty_files(folders: list[str], root: str | None) -> list[str]:
-    """Paths of zero-length files below ``folders``.
-
-    Spark's file sources skip zero-length files when they split the input, so
-    those are found from the file listing (which the driver makes for any file
-    source anyway). Only their paths are collected."""
-    try:
-        from pyarrow import fs as pafs
-    except ImportError:
-        return []
-    found = []
-    prefix = _bare_path(root) + "/" if root else None
-    for folder in folders:
-        try:
-            filesystem, base = pafs.FileSystem.from_uri(folder if ":" in folder.split("/", 1)[0] else
-                                                        "file://" + _bare_path(folder))
-            infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
-        except (OSError, ValueError):
-            continue
-        for info in infos:
-            if info.type == pafs.FileType.File and info.size == 0 and not info.base_name.startswith((".", "_")):
-                p = "/" + info.path.lstrip("/")
-                found.append(p[len(prefix):] if prefix and p.startswith(prefix) else p)
-    return found
-
-
 def stopwords_from_lines(lines: DataFrame) -> DataFrame:
     """Distinct stop words from stop-word file lines (a ``value`` column)."""
     words = lines.select(F.explode(stopword_pieces("value")).alias("word"))
