@@ -52,6 +52,7 @@ def test_em_resumes_after_odd_and_even_updates(spark, tmp_path, stop):
     again = em.topic_terms_table(em.train_em(counts, **settings, **saves)).orderBy("term_id").collect()
     for a, b in zip(whole, again):
         assert a.weights == pytest.approx(b.weights, abs=1e-9)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("topicmill_em")]
     moved = counts.withColumn("term_id", (F.col("term_id") + 1) % 5)
     with pytest.raises(ValueError):
         em.train_em(moved, **settings, **saves)

@@ -46,6 +46,8 @@ from topicmill.session import ensure_checkpoint_dir, shuffle_partitions
 # The term table (V rows of k + 1 doubles) is broadcast when it fits this many
 # cells (160 MB); larger tables are shuffle-joined.
 BROADCAST_TERMS_MAX_CELLS = 20_000_000
+# Counts in one bucket, about 100 MB; larger inputs get more buckets.
+BUCKET_COUNTS = 5_000_000
 
 
 @dataclass
@@ -67,7 +69,6 @@ class EMResult:
     counts: DataFrame
     trace: list[float] = field(default_factory=list)
     finished: bool = True
-    store: object | None = None
 
 
 def _d(i: int) -> str:
@@ -117,7 +118,7 @@ def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, k:
     """Counts joined to both tables, with the update's contributions
     ``c0..c{k-1}`` (n r_dwk) and ``ll`` (n ln sum_k phi_wk theta_dk of the
     current state)."""
-    docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("shuffle_hash")
+    docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("merge")
     phi = _phi_table(term_state, k, eta, vocab_size)
     joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size, k), "term_id")
     a1 = repr(float(alpha - 1.0)) + "D"
@@ -182,22 +183,15 @@ class _StateStore:
         run = uuid.uuid4().hex[:12]
         self.base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/topicmill-em-{run}"
         self.prefix = f"topicmill_em_{run}"
-        self.names: list[str] = []
 
     def bucketed(self, df: DataFrame, slot: str) -> DataFrame:
         name = f"{self.prefix}_{slot}"
         (df.write.mode("overwrite").bucketBy(self.parts, "doc_id")
          .option("path", f"{self.base}/{slot}").saveAsTable(name))
-        if name not in self.names:
-            self.names.append(name)
-        return self.spark.table(name)
-
-    def release(self) -> None:
-        """Forget the state tables in the catalog (their files stay in the
-        checkpoint folder, which the cluster manages)."""
-        for name in self.names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.names = []
+        table = self.spark.table(name)
+        # What was read knows its buckets, and the files stay for the checkpoint folder's owner to remove.
+        self.spark.sql(f"DROP TABLE {name}")
+        return table
 
 
 class _Saves:
@@ -255,7 +249,7 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
     if checkpoint_interval < 1:
         raise ValueError("checkpoint_interval must be >= 1")
     spark = counts.sparkSession
-    parts = shuffle_partitions(spark)
+    parts = max(shuffle_partitions(spark), math.ceil(counts.count() / BUCKET_COUNTS))
     store = _StateStore(spark, parts)
     counts_p = store.bucketed(
         counts.select(F.col("doc_id").cast("bigint"), F.col("term_id").cast("int"), F.col("n").cast("double"))
@@ -289,8 +283,7 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
     done_this_run = 0
     while update < max_iter:
         if stop_after is not None and done_this_run >= stop_after:
-            return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace,
-                            finished=False, store=store)
+            return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace, finished=False)
         slot = "b" if (update % 2 == 0) else "a"
         pairs = _pairs(counts_p, doc_state, term_state, k, alpha, eta, vocab_size)
         new_doc = store.bucketed(pairs.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)]),
@@ -307,8 +300,7 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
         if saves is not None and update % checkpoint_interval == 0:
             saves.save(update, doc_state, term_state, trace)
 
-    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace,
-                      store=store)
+    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace)
     if with_trace:
         result.trace = trace + [log_likelihood(result)]
     return result
