@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from topicmill.llm.shared import labelled_sample
 
 #: Letters that look like a plain one, and digits and signs written for letters.
-_ALIKE = str.maketrans("аеорсухікԁɡոԛѕոαοερντυ013457@", "aeopcyxikdgnqsnaoepvtuoieastа".replace("а", "a"))
-_SPLIT = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\v\f\r689  " if c not in "689"})
+_ALIKE = str.maketrans("аеорсухікԁɡոԛѕαοερντυ013457@", "aeopcyxikdgnqsaoepvtuoieasta")
+#: Characters that separate words.
+_SPLIT = str.maketrans(dict.fromkeys("!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\v\f\r\u2028\u2029", " "))
 
 #: Harmless phrases that hold a word which is insulting elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "class clown award", "stupid mistake on my part")
