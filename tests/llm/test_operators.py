@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -168,6 +169,8 @@ def test_packing_places_every_piece_once(docs):
     for _, own in packed.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum().tolist()[:-1]]
     assert packed[packed.doc_id == 900].length.tolist() == [1]
+    # The ids that are joined back belong to their piece.
+    assert [zlib.crc32(x) for x in packed.ids] == packed.ids_crc32.tolist() and list(packed.columns[:-2]) == pieces.columns
 
 
 def test_best_two_fit_uses_no_more_bins_than_first_fit():

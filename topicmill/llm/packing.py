@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from topicmill.llm.shared import stage
 
@@ -161,10 +162,22 @@ def best_two_fit(lengths: list[int], size: int) -> list[list[int]]:
 def pack(pieces: DataFrame, size: int = 4096, group_pieces: int = 16384) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces(length, ...)``.
 
-    Offsets run from 0 without gaps. Other columns are passed through. An empty
-    table stays empty; ``group_pieces`` bounds what one task packs at a time.
+    Offsets run from 0 without gaps. Other columns are passed through; those
+    that are not numbers, such as token ids, stay out of the packing tasks and
+    are joined back. An empty table stays empty; ``group_pieces`` bounds what
+    one task packs at a time.
     """
-    pieces = stage(pieces)
+    wide = [f.name for f in pieces.schema if not isinstance(f.dataType, NumericType)]
+    if not wide:
+        return _placed(stage(pieces), size, group_pieces)
+    numbered = stage(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    # Written first, so that Spark knows its size and broadcasts it only where it is small.
+    placed = stage(_placed(numbered.drop(*wide), size, group_pieces))
+    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return numbered.select("_row", *(c for c in wide if c in own)).join(placed, "_row").select(*own, "sequence_id", "offset")
+
+
+def _placed(pieces: DataFrame, size: int, group_pieces: int) -> DataFrame:
     groups = max(1, round(pieces.count() / group_pieces))
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
