@@ -116,24 +116,41 @@ def test_leaks_are_found_within_the_edit_distance(spark):
 
 
 def test_pseudonyms_keep_formats_links_and_checksums(spark):
-    text = "a.b7@mail.example.com 10.20.30.40 4111 1111 1111 1111 +1 (555) 010-9999 2024-02-29 31.12.1999 4111 1111 1111 1112"
-    values = [f"{i:010d}" for i in range(3000)]
+    text = "a.b7@mail.example.com 10.20.30.40 4111 1111 1111 1111 +1 (555) 010-9999 2024-02-29 31.12.1999 5500-0000-0000-0004"
+    values = [f"+1-555-{i:07d}" for i in range(3000)]
     docs = odd_docs(spark, [text, f"again {text}", " ".join(values), "no 12 digits"])
     found = {r.doc_id: r for r in pseudonyms.pseudonymise(docs.where("text is not null and doc_id is not null"), "k").collect()}
     new = found[0].text
     assert found[1].text == f"again {new}" and found[3].text == "no 12 digits" and found[0].n_pseudonyms == 7
     assert not set(re.findall(r"\S{6,}", text)) & set(re.findall(r"\S{6,}", new))
-    assert re.fullmatch(r"[a-z]\.[a-z]\d@mail\.example\.com (\d+\.){3}\d+ (\d{4} ){4}\+1 \(\d{3}\) \d{3}-\d{4} \d{4}-\d\d-\d\d \d\d\.\d\d\.\d{4}( \d{4}){4}", new)
-    assert len(set(found[2].text.split())) == 3000 and {len(x) for x in found[2].text.split()} == {10}
+    assert re.fullmatch(r"[a-z]\.[a-z]\d@mail\.example\.com (\d+\.){3}\d+ (\d{4} ){4}\+1 \(\d{3}\) \d{3}-\d{4} \d{4}-\d\d-\d\d \d\d\.\d\d\.\d{4} \d{4}(-\d{4}){3}", new)
+    assert len(set(found[2].text.split())) == 3000 and {len(x) for x in found[2].text.split()} == {14} and not set(found[2].text.split()) <= set(values)
 
     def checksum(digits):
         return sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(digits))) % 10
 
-    cards = re.findall(r"(?<![\d.])(?:\d{4} ){3}\d{4}", new)
-    assert [checksum(c.replace(" ", "")) for c in cards] == [0, 1]
+    cards = re.findall(r"(?<![\d.])(?:\d{4}[ -]){3}\d{4}", new)
+    assert [checksum(re.sub("[ -]", "", c)) for c in cards] == [0, 0]
     assert pseudonyms.pseudonymise(docs, "k").where("doc_id = 900").first().text is None
 
 
+def test_only_values_that_pass_the_check_of_their_format_get_pseudonyms(spark):
+    clean = ["4111 1111 1111 1112", "4111111111111112", "1234567890", "2023-02-30", "31.04.2020", "13/32/2020", "10.20.30.256", "1.2.3.4.5", "000-12-3456", "+5 10 20"]
+    private = ["4111111111111111", "3782 822463 10005", "2024-02-29", "12/31/1999", "1066-10-14", "010.020.030.040", "555-010-9999", "030 1234567", "123-45-6789"]
+    texts = [f"x {value} y" for value in clean + private] + ["since 1990 4111 1111 1111 1111 12 times"]
+    found = {r.doc_id: r for r in pseudonyms.pseudonymise(odd_docs(spark, texts).where("source = 'x' and doc_id < 900"), "k").collect()}
+    assert [found[i].text for i in range(len(clean))] == texts[: len(clean)] and not any(found[i].n_pseudonyms for i in range(len(clean)))
+    for i in range(len(clean), len(texts) - 1):
+        assert found[i].text != texts[i] and found[i].n_pseudonyms == 1 and re.sub(r"\d", "9", found[i].text) == re.sub(r"\d", "9", texts[i])
+    assert re.fullmatch(r"since 1990 (?!4111 1111 1111 1111)(\d{4} ){4}12 times", found[len(texts) - 1].text)
+
+
+def test_dates_with_the_month_first_stay_different_dates(spark):
+    days = [f"{m:02d}/{d}/{y}" for y in (1999, 2000) for m in range(1, 13) for d in range(13, 29)] + [f"{d:02d}/{m:02d}/1999" for d in range(1, 29) for m in range(1, 13)]
+    new = pseudonyms.pseudonymise(spark.createDataFrame([(" ".join(days),)], "text string"), "k").first().text.split()
+    assert len(set(new)) == len(set(days)) and all(int(x[3:5]) > 12 for x in new[:384]) and all(int(x[3:5]) < 13 for x in new[384:])
+
+
 def test_word_rules_match_brute_force(docs):
     for r in line_rules.judge_lines(docs, host="source", least=2).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")

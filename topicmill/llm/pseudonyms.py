@@ -4,6 +4,9 @@ Numbers, dates, addresses and secrets are found by pattern, checked, and
 replaced by a keyed Feistel permutation of the values of the same format: a
 card number becomes another valid card number, a date another date. Equal values
 get equal pseudonyms in every document, and different ones stay different.
+What fails the check of its format stays as it is: card numbers need a valid
+checksum, dates must exist, the parts of an address end at 255, and other
+numbers need the layout of a phone or social security number.
 Everything runs in Spark's own functions.
 """
 
@@ -14,16 +17,25 @@ from pyspark.sql import functions as F
 
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _SECRET = r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b"
-_IP = r"\b\d{1,3}(?:\.\d{1,3}){3}\b"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_IP = rf"(?<!\d\.)\b{_OCTET}(?:\.{_OCTET}){{3}}\b(?!\.\d)"
 _DATE = r"\b(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})\b"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"
-_NUMBER = r"\b\d(?:[ -]?\d){8,18}\b"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"
+#: Numbers without a plus sign or brackets: 3-3-4 digits, a leading 0 or 00 and country, and social security numbers.
+_LAYOUTS = (
+    r"\d{3}[ -]\d{3}[ -]\d{4}", r"0[1-9](?:[ -]?\d){7,10}", r"00[1-9]\d{0,2}[ -]\d(?:[ -]?\d){5,10}",
+    r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}",
+)
+_NUMBER = rf"(?<!\d[ -])\b(?:{'|'.join(_LAYOUTS)})\b(?![ -]\d)"
 PATTERN = "|".join((_EMAIL, _SECRET, _IP, _DATE, _PHONE, _NUMBER))
+#: How card numbers are written. Each is looked for at every word, as other numbers may stand before it.
+_CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
 
-#: Dates are permuted within these 400 years, which have 339 x 431 days.
+#: Dates in the 400 years from here are permuted among themselves, which are 339 x 431 days; so are all others up to the year 9999.
 _FIRST_DAY, _DAYS = "1800-01-01", (339, 431)
-_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
-
+_DAYS_BEFORE, _ALL_DAYS, _OTHER_DAYS = 657_071, 3_652_059, (1911, 1912)
+#: Each with whether it only holds days after the 12th: others are read with the day first.
+_DATE_FORMATS = (("yyyy-MM-dd", False), ("dd.MM.yyyy", False), ("dd/MM/yyyy", False), ("MM/dd/yyyy", True))
 
 def _pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
     """Four Feistel rounds on a pair of numbers below ``sizes``."""
@@ -33,6 +45,25 @@ def _pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> tuple[Colum
     return a, b
 
 
+def _moved_day(day: Column, late: bool, key: str) -> Column:
+    """Permute days, counted from ``_FIRST_DAY``, within their years or, if ``late``, those of them after the 12th of a month.
+
+    A day that lands outside is moved on until it is inside again, which keeps different days different.
+    """
+    near = lambda n: n.between(0, _DAYS[0] * _DAYS[1] - 1)
+
+    def inside(n: Column) -> Column:
+        fits = (near(n) == near(day)) & n.between(-_DAYS_BEFORE, _ALL_DAYS - _DAYS_BEFORE - 1)
+        return fits & (F.dayofmonth(F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))) > 12) if late else fits
+
+    def moved(n: Column, sizes: tuple[int, int]) -> Column:
+        a, b = _pair(F.floor(n / sizes[1]), n % sizes[1], sizes, key)
+        return a * sizes[1] + b
+
+    turn = lambda n: F.when(near(day), moved(n, _DAYS)).otherwise(moved(n + _DAYS_BEFORE, _OTHER_DAYS) - _DAYS_BEFORE)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(99)), day, lambda n, i: F.when((i > 0) & inside(n), n).otherwise(turn(n)))
+
+
 def _characters(value: Column, key: str, letters: int = 26) -> Column:
     """Permute digits among digits and letters among the first ``letters`` of their case; keep the rest.
 
@@ -60,34 +91,40 @@ def _luhn(value: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``PATTERN`` matched."""
+    """The pseudonym of a card number or a value that ``PATTERN`` matched; null for dates that do not exist."""
     at = F.instr(value, "@")
     email = F.concat(_characters(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value)))
     octets = [F.split_part(value, F.lit("."), F.lit(i)).cast("int") for i in range(1, 5)]
     high, low = _pair(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65536, 65536), key)
-    address = F.concat_ws(".", *(x.cast("int").cast("string") for x in (F.shiftright(high.cast("int"), 8), high % 256, F.shiftright(low.cast("int"), 8), low % 256)))
+    parts = [x.cast("int").cast("string") for x in (F.shiftright(high.cast("int"), 8), high % 256, F.shiftright(low.cast("int"), 8), low % 256)]
+    # Addresses written with leading zeros stay so.
+    address = F.when(value.rlike(r"\b0\d"), F.concat_ws(".", *(F.lpad(x, 3, "0") for x in parts))).otherwise(F.concat_ws(".", *parts))
     dates = []
-    for form in _DATE_FORMATS:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
-        a, b = _pair(F.floor(day / _DAYS[1]), day % _DAYS[1], _DAYS, key)
-        new = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (a * _DAYS[1] + b).cast("int")), form)
-        dates.append(F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), new))
+    for form, late in _DATE_FORMATS:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date")).cast("long")
+        new = F.transform(F.array(day), lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), _moved_day(n, late, key).cast("int")))
+        dates.append(F.when(day >= -_DAYS_BEFORE, F.date_format(new[0], form)))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     phone = F.concat(country, _characters(F.substring(value, F.length(country) + 1, F.length(value)), key))
     body = _characters(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    # The last digit keeps the checksum: valid numbers stay valid, others stay invalid.
+    # The last digit keeps the checksum, so card numbers stay valid.
     number = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0"))) + _luhn(value)) % 10).cast("string"))
     return (
         F.when(at > 0, email)
         .when(value.rlike(f"^(?:{_SECRET})$"), _characters(value, key, letters=6))
-        .when(value.rlike(r"^(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?:\.(?!$)|$)){4}$"), address)
-        .when(value.rlike(f"^(?:{_DATE})$"), F.coalesce(*dates, _characters(value, key)))
+        .when(value.rlike(f"^(?:{_IP})$"), address)
+        .when(value.rlike(f"^(?:{_DATE})$"), F.coalesce(*dates))
         .when(value.rlike(r"^[+(]"), phone)
-        .when(value.rlike(f"^(?:{_NUMBER})$"), number)
-        .otherwise(_characters(value, key))
+        .otherwise(number)
     )
 
 
+def _card_numbers(text: Column) -> Column:
+    """The different card numbers in ``text`` that have a valid checksum."""
+    written = F.concat(*(F.regexp_extract_all(text, F.lit(rf"\b(?=({card})\b)"), F.lit(1)) for card in _CARDS))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.filter(F.array_distinct(written), lambda x: _luhn(x) == 0))
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs(text, ...)`` with pseudonyms in ``text`` and their number in ``n_pseudonyms``.
 
@@ -95,10 +132,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ``key`` selects the permutation; whoever knows it can undo the pseudonyms.
     """
     # Only texts with a digit or an at sign can match; the others skip the patterns.
-    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(f"({PATTERN})"), F.lit(1)))
-    out = docs.withColumn("_found", found).withColumn("n_pseudonyms", F.coalesce(F.size("_found"), F.lit(0)).cast("long"))
-    out = out.withColumn("n_pseudonyms", F.greatest("n_pseudonyms", F.lit(0)).cast("long"))
-    new = F.transform("_found", lambda x: pseudonym(x, key))
-    pieces = F.arrays_zip(F.split("text", PATTERN, -1).alias("kept"), new.alias("new"))
-    text = F.array_join(F.transform(pieces, lambda x: F.concat(x["kept"], F.coalesce(x["new"], F.lit("")))), "")
-    return out.withColumn("text", F.when(F.col("n_pseudonyms") > 0, text).otherwise(F.col("text"))).drop("_found")
+    cards = F.when(F.col("text").rlike("[0-9@]"), F.coalesce(_card_numbers(F.col("text")), F.array().cast("array<string>")))
+    out = docs.withColumn("_cards", cards)
+    pattern = F.when(F.size("_cards") > 0, F.concat(F.lit(r"\b(?:"), F.array_join("_cards", "|"), F.lit(rf")\b|{PATTERN}"))).otherwise(PATTERN)
+    out = out.withColumn("_pattern", F.when(F.col("_cards").isNotNull(), pattern))
+    out = out.withColumn("_found", F.regexp_extract_all("text", F.concat(F.lit("("), "_pattern", F.lit(")")), F.lit(1)))
+    out = out.withColumn("_new", F.transform("_found", lambda x: pseudonym(x, key)))
+    out = out.withColumn("n_pseudonyms", F.greatest(F.size(F.filter("_new", lambda x: x.isNotNull())), F.lit(0)).cast("long"))
+    pieces = F.arrays_zip(F.split("text", F.col("_pattern"), -1).alias("kept"), F.col("_found").alias("old"), F.col("_new").alias("new"))
+    text = F.array_join(F.transform(pieces, lambda x: F.concat(x["kept"], F.coalesce(x["new"], x["old"], F.lit("")))), "")
+    return out.withColumn("text", F.when(F.col("n_pseudonyms") > 0, text).otherwise(F.col("text"))).drop("_cards", "_pattern", "_found", "_new")
