@@ -169,6 +169,14 @@ def test_lines_common_to_a_host_are_not_counted(spark):
     assert found[3].kept and found[3].n_common_words == 13 and not found[20].kept and not found[20].base_failed
 
 
+def test_lines_common_to_a_host_are_removed_from_the_text(spark):
+    banner = "Sign in to read more of this and many other stories today"
+    texts = [f"{banner} {i}\n{prose(i, 20)}\n\n{prose(i + 50, 20)}\n--- 12" for i in range(12)] + [f"{prose(99, 12)}\n"]
+    found = {r.doc_id: r for r in line_rules.judge_lines(odd_docs(spark, texts), host="source").where("doc_id is not null").collect()}
+    assert found[3].clean_text == f"{prose(3, 20)}\n\n{prose(53, 20)}" and found[3].text == texts[3]
+    assert found[12].clean_text == texts[12] and found[900].clean_text is None and found[901].clean_text == ""
+
+
 def test_licence_templates_need_their_mandatory_wording(spark):
     texts = [
         "Licensed under the terms of the GNU General Public License, version 3.", "Licensed under the GNU General Public License", "Released under the MIT License. MIT license",

@@ -2,8 +2,8 @@
 
 Lines that many different documents of one host carry are navigation, banners
 or footers. They are found by hashing normalised lines and counting distinct
-documents for each host; a document that has too few words left without them is
-rejected. Everything runs in Spark's own functions.
+documents for each host. They are removed, and a document that has too few words
+left without them is rejected. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), "")
 
 
+def _has_word(line: Column) -> Column:
+    return F.trim(F.translate(line, _BLANKS, " " * len(_BLANKS))) != ""
+
+
 def _lines(text: Column) -> Column:
     """Lines that hold a word."""
-    return F.filter(F.split(text, "\n"), lambda x: F.trim(F.translate(x, _BLANKS, " " * len(_BLANKS))) != "")
+    return F.filter(F.split(text, "\n"), _has_word)
 
 
 def line_hash(line: Column) -> Column:
@@ -83,17 +87,19 @@ def frequent_lines(docs: DataFrame, host: str, share: float = 0.05, least: int =
 
 
 def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10, min_words: int = 10) -> DataFrame:
-    """``docs`` with the columns of ``word_rules``, ``n_common_words`` and ``kept``.
+    """``docs`` with the columns of ``word_rules``, ``clean_text``, ``n_common_words`` and ``kept``.
 
-    ``n_common_words`` are words in lines above the limit of ``frequent_lines``.
-    A document is kept if it passes the word rules and has ``min_words`` words
-    beside them. Documents without a host form one group. Every row is returned.
+    ``clean_text`` is the text without the lines above the limit of
+    ``frequent_lines``, and ``n_common_words`` are the words it lost. A document
+    is kept if it passes the word rules and has ``min_words`` words in
+    ``clean_text``. ``text`` stays as it is. Documents without a host form one group. Every row is returned.
     """
     common = stage(frequent_lines(docs, host, share, least)).withColumnRenamed("host", "_host")
     if common.count() <= _BROADCAST_ROWS:
         common = F.broadcast(common)
     judged = docs.join(common, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
-    found = F.filter(_lines(F.col("text")), lambda x: F.array_contains(F.col("lines"), line_hash(x)))
-    n_common = F.when(F.col("lines").isNull() | F.col("text").isNull(), 0).otherwise(F.aggregate(found, F.lit(0), lambda n, x: n + F.size(_words(x))))
-    judged = word_rules(judged.withColumn("n_common_words", n_common.cast("long")).drop("_host", "lines"))
+    clean = F.filter(F.split("text", "\n"), lambda x: ~(_has_word(x) & F.array_contains("lines", line_hash(x))))
+    judged = judged.withColumn("clean_text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n")))
+    left = F.when(F.col("lines").isNull(), F.col("n_words")).otherwise(F.size(_words(F.coalesce("clean_text", F.lit("")))))
+    judged = word_rules(judged).withColumn("n_common_words", (F.col("n_words") - left).cast("long")).drop("_host", "lines")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_common_words") >= min_words))

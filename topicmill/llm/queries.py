@@ -65,9 +65,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_line_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Word counts of every document and whether it passes the quality rules."""
+    """Word counts of every document, whether it passes the quality rules, and its text without common lines."""
     judged = line_rules.judge_lines(read_table(spark, tables, "documents"), host="source")
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_common_words")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_common_words", "clean_text")
 
 
 def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
