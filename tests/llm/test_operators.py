@@ -177,6 +177,13 @@ def test_lines_common_to_a_host_are_removed_from_the_text(spark):
     assert found[12].clean_text == texts[12] and found[900].clean_text is None and found[901].clean_text == ""
 
 
+def test_the_limit_for_common_lines_does_not_rise_with_the_host(spark):
+    footer = "All rights reserved by the owners of this site and its partners"
+    texts = [f"{prose(i, 12)}\n{footer}" if i < 10 else prose(i, 12) for i in range(400)] + [f"few words\n{footer}"]
+    found = {r.doc_id: r for r in line_rules.judge_lines(odd_docs(spark, texts).where("doc_id < 900"), host="source").collect()}
+    assert found[3].clean_text == prose(3, 12) and found[3].kept and found[400].clean_text == "few words" and not found[400].kept
+
+
 def test_licence_templates_need_their_mandatory_wording(spark):
     texts = [
         "Licensed under the terms of the GNU General Public License, version 3.", "Licensed under the GNU General Public License", "Released under the MIT License. MIT license",

@@ -72,34 +72,42 @@ def word_rules(docs: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", failed).drop("_words", "_lines", "_runs", "_sorted")
 
 
-def frequent_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10) -> DataFrame:
-    """``(host, lines)``: hashes of the lines that too many documents of a host carry.
+def _host(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-    A line is above the limit in ``least`` or more distinct documents that are
-    over ``share`` of the host's. Copies with equal text count as one document.
-    The share bounds how many lines a host can have here.
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df`` written out, and sent to every executor in joins if it is small."""
+    df = stage(df)
+    return F.broadcast(df) if df.count() <= _BROADCAST_ROWS else df
+
+
+def frequent_lines(docs: DataFrame, host: str, least: int = 10) -> DataFrame:
+    """``(host, doc, lines)``: for each text, by its hash, those of its lines that too many documents of its host carry.
+
+    A line is above the limit in ``least`` or more distinct documents, however
+    many the host has. Copies with equal text count as one document. Lines are
+    given as hashes; texts without such lines have no row.
     """
-    own = docs.where(F.col("text").isNotNull()).select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("doc"), "text")
-    lines = own.select("host", "doc", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), line_hash))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n")).where(F.col("n") >= least)
-    totals = own.groupBy("host").agg(F.count_distinct("doc").alias("docs"))
-    return counts.join(totals, "host").where(F.col("n") > share * F.col("docs")).groupBy("host").agg(F.collect_list("line").alias("lines"))
+    own = docs.where(F.col("text").isNotNull()).select(_host(host).alias("host"), F.xxhash64("text").alias("doc"), F.array_distinct(F.transform(_lines(F.col("text")), line_hash)).alias("lines"))
+    lines = stage(own.select("host", "doc", F.explode("lines").alias("line")))
+    frequent = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n")).where(F.col("n") >= least).select("host", "line")
+    return lines.join(_small(frequent), ["host", "line"]).groupBy("host", "doc").agg(F.collect_set("line").alias("lines"))
 
 
-def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10, min_words: int = 10) -> DataFrame:
+def judge_lines(docs: DataFrame, host: str, least: int = 10, min_words: int = 10) -> DataFrame:
     """``docs`` with the columns of ``word_rules``, ``clean_text``, ``n_common_words`` and ``kept``.
 
     ``clean_text`` is the text without the lines above the limit of
     ``frequent_lines``, and ``n_common_words`` are the words it lost. A document
     is kept if it passes the word rules and has ``min_words`` words in
-    ``clean_text``. ``text`` stays as it is. Documents without a host form one group. Every row is returned.
+    ``clean_text``. ``text`` stays as it is. Documents without a
+    host form one group. Every row is returned.
     """
-    common = stage(frequent_lines(docs, host, share, least)).withColumnRenamed("host", "_host")
-    if common.count() <= _BROADCAST_ROWS:
-        common = F.broadcast(common)
-    judged = docs.join(common, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
-    clean = F.filter(F.split("text", "\n"), lambda x: ~(_has_word(x) & F.array_contains("lines", line_hash(x))))
-    judged = judged.withColumn("clean_text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n")))
-    left = F.when(F.col("lines").isNull(), F.col("n_words")).otherwise(F.size(_words(F.coalesce("clean_text", F.lit("")))))
-    judged = word_rules(judged).withColumn("n_common_words", (F.col("n_words") - left).cast("long")).drop("_host", "lines")
+    common = _small(frequent_lines(docs, host, least)).withColumnsRenamed({"host": "_host", "doc": "_doc", "lines": "_common"})
+    judged = docs.join(common, (_host(host) == F.col("_host")) & (F.xxhash64("text") == F.col("_doc")), "left")
+    clean = F.filter(F.split("text", "\n"), lambda x: ~(_has_word(x) & F.array_contains("_common", line_hash(x))))
+    judged = judged.withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n")))
+    left = F.when(F.col("_common").isNull(), F.col("n_words")).otherwise(F.size(_words(F.coalesce("clean_text", F.lit("")))))
+    judged = word_rules(judged).withColumn("n_common_words", (F.col("n_words") - left).cast("long")).drop("_host", "_doc", "_common")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_common_words") >= min_words))
