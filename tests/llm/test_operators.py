@@ -115,6 +115,16 @@ def test_leaks_are_found_within_the_edit_distance(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(30, 70), 900, 901, 902, 903}
 
 
+def test_items_with_repeated_and_null_ids_are_all_searched(spark):
+    items = [(i, prose(200 + k, 20)) for k, i in enumerate((1, 1, 1, None, None))]
+    docs = odd_docs(spark, [f"{prose(k, 30)} {text}" for k, (_, text) in enumerate(items)] + [prose(70, 90)]).where("doc_id is not null").dropDuplicates(["doc_id"])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block_items in (2, 100):
+        found = decontaminate.find_leaks(docs, benchmark, block_items=block_items).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, i) for k, (i, _) in enumerate(items)]
+        assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark, block_items=block_items).collect()} == {5, 900, 901, 902, 903}
+
+
 def test_pseudonyms_keep_formats_links_and_checksums(spark):
     text = "a.b7@mail.example.com 10.20.30.40 4111 1111 1111 1111 +1 (555) 010-9999 2024-02-29 31.12.1999 5500-0000-0000-0004"
     values = [f"+1-555-{i:07d}" for i in range(3000)]

@@ -67,10 +67,14 @@ def closest_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """LSH tables of one block of items, keyed by item length and sampled words."""
+    """LSH tables of one block of items, keyed by item length and sampled words.
 
-    def __init__(self, items: list[tuple[int, bytes]], share: float, min_words: int, tables: int = 16, samples: int = 2, seed: int = 7):
-        self.words = {i: w for i, raw in items if len(w := _hashes(raw)) >= min_words}
+    Items are known by their place in the block, as their ids can repeat or be null.
+    """
+
+    def __init__(self, items: list[tuple[int | None, bytes]], share: float, min_words: int, tables: int = 16, samples: int = 2, seed: int = 7):
+        self.ids = [item_id for item_id, _ in items]
+        self.words = {i: w for i, (_, raw) in enumerate(items) if len(w := _hashes(raw)) >= min_words}
         self.edits = {i: int(share * len(w) + 1e-9) for i, w in self.words.items()}
         self.by_length: dict[int, list[int]] = defaultdict(list)
         for i, w in self.words.items():
@@ -107,8 +111,8 @@ class ItemIndex:
             at += (((word ^ self.salts) * np.uint64(_ODD + 2 * step)) >> np.uint64(63)).astype(np.int64)
         return key
 
-    def leaks(self, raw: bytes) -> list[tuple[int, int, int, int]]:
-        """``(item, end word, words in item, edits)`` of the items that ``raw`` holds, each at its closest place."""
+    def leaks(self, raw: bytes) -> list[tuple[int | None, int, int, int]]:
+        """``(item id, end word, words in item, edits)`` of the items that ``raw`` holds, each at its closest place."""
         if not self.least or len(raw) < min(self.least.values()):
             return []
         words = _hashes(raw)
@@ -142,13 +146,13 @@ class ItemIndex:
                 if not best[0]:
                     break
             if best[0] <= self.edits[i]:
-                out.append((i, best[1], n, best[0]))
+                out.append((self.ids[i], best[1], n, best[0]))
         return out
 
 
-def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int, bytes]]]:
+def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int | None, bytes]]]:
     """The benchmark's items in blocks of about ``block_items``, gathered one at a time."""
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
     blocks = max(1, -(-items.count() // block_items))
     for k in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow().to_pydict()
@@ -161,13 +165,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_wo
     An item of n words is found where a part of the text is within
     ``share * n`` word edits of it (letter case and ASCII punctuation do not
     count). Items under ``min_words`` words say nothing about leakage and match
-    nothing, nor do null texts. Repeated rows are each reported; documents with
+    nothing, nor do null texts. Repeated rows of either table are each reported,
+    as are items that share an id or have none; documents with
     no item have no row. ``block_items`` bounds what is held in memory.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     names = ["doc_id", "item_id", "end_word", "item_words", "edits"]
 
-    def search(block: list[tuple[int, bytes]]):
+    def search(block: list[tuple[int | None, bytes]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(block, share, min_words)
             for batch in batches:
@@ -184,7 +189,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min
     """The rows of ``docs(text, ...)`` in which ``find_leaks`` finds no item, with all their columns."""
     at = docs.columns.index("text")
 
-    def clean(block: list[tuple[int, bytes]]):
+    def clean(block: list[tuple[int | None, bytes]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(block, share, min_words)
             for batch in batches:
