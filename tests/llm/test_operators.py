@@ -125,6 +125,14 @@ def test_items_with_repeated_and_null_ids_are_all_searched(spark):
         assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark, block_items=block_items).collect()} == {5, 900, 901, 902, 903}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese = "春天的花园里有许多红色和白色的花朵"
+    docs = spark.createDataFrame([(0, f"{prose(1, 9)} Blue, whale song! {prose(2, 9)} blue whale song"), (1, f"昨天{chinese}很好看"), (2, "blue whale"), (3, None), (4, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "blue whale song"), (8, chinese), (9, "..."), (10, "花园")], "item_id long, text string")
+    assert rows(decontaminate.find_leaks(docs, benchmark)) == [(0, 7, 12, 3, 0), (1, 10, 7, 2, 0), (1, 8, 19, 17, 0)]
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).orderBy("doc_id").collect()] == [0, 2, 3, 4]
+
+
 def test_pseudonyms_keep_formats_links_and_checksums(spark):
     text = "a.b7@mail.example.com 10.20.30.40 4111 1111 1111 1111 +1 (555) 010-9999 2024-02-29 31.12.1999 5500-0000-0000-0004"
     values = [f"+1-555-{i:07d}" for i in range(3000)]

@@ -14,6 +14,7 @@ and all documents stream past each block, whole and without a shuffle.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -26,13 +27,22 @@ from pyspark.sql import functions as F
 from topicmill.llm.shared import mix, span_hashes, window_hashes, word_spans
 
 _PUNCTUATION = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: Characters of scripts without spaces between words, in UTF-8: Thai, Lao, Myanmar, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbb].|\xe1(?:[\x80\x81\x9e\x9f].|\x82[\x80-\x9f])|\xe3[\x81-\x83\x90-\xbf].|[\xe4-\xe9]..|\xef[\xa4-\xab].|\xf0[\xa0-\xb3]..", re.DOTALL
+)
 _SEEN = 1 << 22
 _ODD = 0x9E3779B97F4A7C15
 
 
 def _hashes(raw: bytes) -> np.ndarray:
-    """Hashes of a text's words in lower case, without ASCII punctuation."""
+    """Hashes of a text's words in lower case, without ASCII punctuation.
+
+    Where a script has no spaces between words, each character is one.
+    """
     plain = raw.lower().translate(_PUNCTUATION)
+    if not plain.isascii():
+        plain = _UNSPACED.sub(rb" \g<0> ", plain)
     return span_hashes(plain, *word_spans(plain))
 
 
@@ -74,7 +84,14 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int | None, bytes]], share: float, min_words: int, tables: int = 16, samples: int = 2, seed: int = 7):
         self.ids = [item_id for item_id, _ in items]
-        self.words = {i: w for i, (_, raw) in enumerate(items) if len(w := _hashes(raw)) >= min_words}
+        hashed = [_hashes(raw) for _, raw in items]
+        self.words = {i: w for i, w in enumerate(hashed) if len(w) >= min_words}
+        #: Shorter items by length and the hash of all their words.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, w in enumerate(hashed):
+            if 0 < len(w) < min_words:
+                self.short[len(w)][int(window_hashes(w, len(w))[0])].append(i)
+        self.short_hashes = {n: np.array(list(own), np.uint64) for n, own in self.short.items()}
         self.edits = {i: int(share * len(w) + 1e-9) for i, w in self.words.items()}
         self.by_length: dict[int, list[int]] = defaultdict(list)
         for i, w in self.words.items():
@@ -149,6 +166,17 @@ class ItemIndex:
                 out.append((self.ids[i], best[1], n, best[0]))
         return out
 
+    def short_leaks(self, raw: bytes) -> list[tuple[int | None, int, int, int]]:
+        """As ``leaks``, for the items too short for it: each at the first place where ``raw`` holds all its words in order."""
+        words = _hashes(raw) if self.short else ()
+        out = []
+        for n, own in self.short.items():
+            windows = window_hashes(words, n) if len(words) >= n else np.empty(0, np.uint64)
+            places = np.flatnonzero(np.isin(windows, self.short_hashes[n]))
+            hashes, first = np.unique(windows[places], return_index=True)
+            out += [(self.ids[i], int(places[at]) + n, n, 0) for h, at in zip(hashes.tolist(), first) for i in own[h]]
+        return out
+
 
 def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int | None, bytes]]]:
     """The benchmark's items in blocks of about ``block_items``, gathered one at a time."""
@@ -164,8 +192,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_wo
 
     An item of n words is found where a part of the text is within
     ``share * n`` word edits of it (letter case and ASCII punctuation do not
-    count). Items under ``min_words`` words say nothing about leakage and match
-    nothing, nor do null texts. Repeated rows of either table are each reported,
+    count). Items under ``min_words`` words are found where the text holds them
+    exactly. Null texts and items without a word match nothing. Repeated rows of either table are each reported,
     as are items that share an id or have none; documents with
     no item have no row. ``block_items`` bounds what is held in memory.
     """
@@ -176,7 +204,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_wo
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(block, share, min_words)
             for batch in batches:
-                rows = [(key, *leak) for key, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if raw for leak in index.leaks(raw)]
+                rows = [(key, *leak) for key, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if raw for leak in index.leaks(raw) + index.short_leaks(raw)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in list(zip(*rows)) or [[]] * 5], names)
 
         return run
@@ -186,7 +214,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_wo
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, min_words: int = 8, block_items: int = 20_000) -> DataFrame:
-    """The rows of ``docs(text, ...)`` in which ``find_leaks`` finds no item, with all their columns."""
+    """The rows of ``docs(text, ...)`` in which ``find_leaks`` finds no item of ``min_words`` or more, with all their columns.
+
+    Shorter items stand in many texts by chance, so they drop none.
+    """
     at = docs.columns.index("text")
 
     def clean(block: list[tuple[int | None, bytes]]):
