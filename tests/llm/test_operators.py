@@ -277,6 +277,14 @@ def test_url_rules_come_before_the_trees(spark):
     assert found[2][:3] == ("example.com", "", None) and found[3][2:] == (None, "block") and found[4][:2] == found[5][:2] == ("", "")
 
 
+def test_suffix_rates_come_from_all_labelled_urls(spark):
+    known = spark.range(3000).select(F.concat(F.lit("http://a.s"), F.col("id") % 300, F.lit("/"), "id").alias("url"), (F.col("id") % 300 >= 150).cast("int").alias("label"))
+    model = url_filter.train_url_classifier(known, rows=100)
+    rates = {r.suffix: r.rate for r in model.suffixes.collect()}
+    assert rates == {f"s{i}": 0.75 if i >= 150 else 0.25 for i in range(300)}
+    assert model.score(url_filter.lexical_features(known)).where((F.col("unwanted") > 0.5) == (F.col("label") == 1)).count() == 3000
+
+
 def test_empty_tables_stay_empty(spark, docs):
     empty, benchmark = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert phrase_dedup.remove_repeated_passages(empty).count() == 0

@@ -24,6 +24,8 @@ Rule = tuple[str, str, str]
 
 FEATURES = ("url_length", "host_length", "depth", "host_labels", "digit_ratio", "hyphens", "longest_label", "vowel_ratio", "entropy", "parameters", "query_length", "suffix_rate")
 
+_BROADCAST_ROWS = 100_000
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path; both empty for null and without ``://``."""
@@ -58,16 +60,15 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
-def _with_suffix_rate(urls: DataFrame, suffixes: dict[str, float], mean: float) -> DataFrame:
-    known = F.create_map(*(F.lit(x) for pair in suffixes.items() for x in pair)) if suffixes else None
-    rate = F.lit(mean) if known is None else F.coalesce(F.try_element_at(known, F.col("suffix")), F.lit(mean))
-    return urls.withColumn("suffix_rate", rate.cast("double"))
+def _with_suffix_rate(urls: DataFrame, suffixes: DataFrame, mean: float) -> DataFrame:
+    known = suffixes.select(F.col("suffix").alias("_suffix"), F.col("rate").alias("_rate"))
+    return urls.join(known, F.col("suffix") == F.col("_suffix"), "left").withColumn("suffix_rate", F.coalesce("_rate", F.lit(mean))).drop("_suffix", "_rate")
 
 
 class UrlClassifier:
-    """Gradient-boosted trees with the suffix statistics they were trained on."""
+    """Gradient-boosted trees with ``suffixes(suffix, rate)``, the suffix statistics of all labelled URLs."""
 
-    def __init__(self, model: GBTClassificationModel | None, suffixes: dict[str, float], mean: float):
+    def __init__(self, model: GBTClassificationModel | None, suffixes: DataFrame | None, mean: float):
         self.model, self.suffixes, self.mean = model, suffixes, mean
 
     def score(self, urls: DataFrame) -> DataFrame:
@@ -78,21 +79,23 @@ class UrlClassifier:
         return self.model.transform(ready).withColumn("unwanted", vector_to_array("probability")[1]).drop("_features", "rawPrediction", "probability", "prediction", "suffix_rate")
 
 
-def train_url_classifier(labelled: DataFrame, rows: int = 10_000, trees: int = 10, most_suffixes: int = 200) -> UrlClassifier:
+def train_url_classifier(labelled: DataFrame, rows: int = 10_000, trees: int = 10) -> UrlClassifier:
     """Train from ``labelled(url, label)``, 1 for unwanted.
 
-    Trees are grown on at most ``rows`` URLs, chosen by hash. The
-    ``most_suffixes`` most frequent suffixes keep their own rate of label 1,
-    smoothed towards the mean. Without both labels every URL gets the mean.
+    Trees are grown on at most ``rows`` URLs, chosen by hash. The rate of label 1
+    for each suffix, smoothed towards the mean, is that of all labelled URLs.
+    Without both labels every URL gets the mean.
     """
-    sample = labelled.where(F.col("url").isNotNull() & F.col("label").isin(0, 1)).select("url", F.col("label").cast("double").alias("label"))
-    featured = stage(lexical_features(sample.orderBy(F.xxhash64("url"), "label").limit(rows)))
-    total = featured.agg(F.count("*").alias("n"), F.sum("label").alias("ones")).first()
-    mean = (total.ones or 0.0) / max(total.n, 1)
-    rates = featured.groupBy("suffix").agg(((F.sum("label") + 10 * mean) / (F.count("*") + 10)).alias("rate"), F.count("*").alias("n"))
-    suffixes = {r.suffix: r.rate for r in rates.orderBy(F.desc("n"), "suffix").limit(most_suffixes).collect()}
+    known = labelled.where(F.col("url").isNotNull() & F.col("label").isin(0, 1)).select("url", F.col("label").cast("double").alias("label"))
+    counts = stage(known.groupBy(F.substring_index(url_parts(F.col("url"))[0], ".", -1).alias("suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("ones")))
+    total = counts.agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"), F.count("*").alias("suffixes")).first()
+    mean = (total.ones or 0.0) / max(total.n or 0, 1)
     if not 0 < mean < 1:
-        return UrlClassifier(None, {}, mean)
+        return UrlClassifier(None, None, mean)
+    suffixes = counts.select("suffix", ((F.col("ones") + 10 * mean) / (F.col("n") + 10)).alias("rate"))
+    if total.suffixes <= _BROADCAST_ROWS:
+        suffixes = F.broadcast(suffixes)
+    featured = stage(lexical_features(known.orderBy(F.xxhash64("url"), "label").limit(rows)))
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(_with_suffix_rate(featured, suffixes, mean))
     model = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=trees, maxDepth=4, seed=7).fit(ready.select("_features", "label"))
     return UrlClassifier(model, suffixes, mean)
