@@ -115,6 +115,24 @@ def test_leaks_are_found_within_the_edit_distance(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(30, 70), 900, 901, 902, 903}
 
 
+@pytest.mark.parametrize("share", [0.2, 0.4])
+def test_items_with_all_kinds_of_edits_are_found_as_by_brute_force(share):
+    n, r = 20, random.Random(20)
+    word = lambda: f"w{r.randrange(5000)}"
+    items, texts = [], []
+    for i in range(150):
+        words = [word() for _ in range(n)]
+        items.append((i, " ".join(words).encode()))
+        before = [word() for _ in range(40)]
+        for _ in range(int(share * n + 1e-9)):
+            at, kind = r.randrange(len(words)), r.randrange(3)
+            words[at : at + (kind != 1)] = [] if kind == 2 else [f"new{r.randrange(10**9)}"]
+        texts.append(" ".join(before + words + [word() for _ in range(40)]).encode())
+    index = decontaminate.ItemIndex(items, share, 8)
+    near = {i for i, text in enumerate(texts) if decontaminate.closest_end(index.words[i], decontaminate._hashes(text))[0] <= index.edits[i]}
+    assert len(near) == 150 and near == {i for i, text in enumerate(texts) if i in {leak[0] for leak in index.leaks(text)}}
+
+
 def test_items_with_repeated_and_null_ids_are_all_searched(spark):
     items = [(i, prose(200 + k, 20)) for k, i in enumerate((1, 1, 1, None, None))]
     docs = odd_docs(spark, [f"{prose(k, 30)} {text}" for k, (_, text) in enumerate(items)] + [prose(70, 90)]).where("doc_id is not null").dropDuplicates(["doc_id"])

@@ -14,6 +14,7 @@ and all documents stream past each block, whole and without a shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ _UNSPACED = re.compile(
     rb"\xe0[\xb8-\xbb].|\xe1(?:[\x80\x81\x9e\x9f].|\x82[\x80-\x9f])|\xe3[\x81-\x83\x90-\xbf].|[\xe4-\xe9]..|\xef[\xa4-\xab].|\xf0[\xa0-\xb3]..", re.DOTALL
 )
 _SEEN = 1 << 22
+#: Share of the items within the edit distance that a search is to find, and steps sampled for each table.
+RECALL, _SAMPLES = 0.999, 2
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -76,13 +79,24 @@ def closest_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best
 
 
+def tables_for(share: float, recall: float = RECALL) -> int:
+    """How many tables find ``recall`` of the items at an edit distance of ``share``.
+
+    A sampled step still agrees with a chance of ``1 - 1.5 * share`` or more, a
+    cautious fit to searches with known edits. There are never under 16 tables.
+    """
+    hit = max(0.1, 1 - 1.5 * share) ** _SAMPLES
+    return max(16, math.ceil(math.log(1 - recall) / math.log(1 - hit)))
+
+
 class ItemIndex:
     """LSH tables of one block of items, keyed by item length and sampled words.
 
     Items are known by their place in the block, as their ids can repeat or be null.
     """
 
-    def __init__(self, items: list[tuple[int | None, bytes]], share: float, min_words: int, tables: int = 16, samples: int = 2, seed: int = 7):
+    def __init__(self, items: list[tuple[int | None, bytes]], share: float, min_words: int, tables: int | None = None, samples: int = _SAMPLES, seed: int = 7):
+        tables = tables or tables_for(share)
         self.ids = [item_id for item_id, _ in items]
         hashed = [_hashes(raw) for _, raw in items]
         self.words = {i: w for i, w in enumerate(hashed) if len(w) >= min_words}
@@ -145,7 +159,7 @@ class ItemIndex:
             if len(own) < least:
                 continue
             hits = _sums(np.bincount(own, minlength=len(triples)))
-            starts = np.arange(max(1, len(words) - n + n // 5 + 1))
+            starts = np.arange(max(1, len(words) - n + self.edits[self.by_length[n][0]] + 1))
             ends = np.minimum(starts + n - 2, len(hits) - 1)
             starts = starts[hits[ends] - hits[np.minimum(starts, len(hits) - 1)] >= least]
             if len(starts):
