@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontaminate, licenses, line_rules, packing, phrase_dedup, pseudonyms, quality_neighbours, simhash_dedup, toxicity, url_filter
+from topicmill.llm import (
+    centroid_clusters, decontaminate, importance_sampling, language_model, licenses, line_rules, packing, phrase_dedup, pseudonyms,
+    quality_neighbours, simhash_dedup, toxicity, url_filter,
+)
 from topicmill.llm.shared import held_out
 from topicmill.session import read_table
 
@@ -89,3 +92,22 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash_dedup.simhash_components(read_table(spark, tables, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely a language model finds every document, learned from six sevenths of them."""
+    docs = read_table(spark, tables, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.learn(docs.where(~apart))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_like_the_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents drawn towards the words of the benchmark, with every document's weight."""
+    return importance_sampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, 40 in all, and how tight it is."""
+    return centroid_clusters.cluster(read_table(spark, tables, "embeddings"))

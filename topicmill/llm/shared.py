@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,3 +119,17 @@ def slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
         out, done = pick(out[:-done], out[done:]), 2 * done
     rest = width - done
     return pick(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def by_size(batches: Iterator[pa.RecordBatch], column: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose ``column`` (strings or bytes) holds about ``most`` bytes at the utmost, or one row."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        low = 0
+        while low < batch.num_rows:
+            before = sizes[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(sizes, before + most, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
