@@ -263,6 +263,22 @@ def test_cached_tokens_equal_plain_ones():
     assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(texts)] == [x.ids for x in plain]
 
 
+@pytest.mark.parametrize("cached", [50, 1 << 19])
+def test_letters_of_all_scripts_leave_the_ids_of_other_words_alone(cached):
+    """A letter that the tokenizer takes for two words, or none, must not shift the words beside it."""
+    tokenizer = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), cached)
+    letters = [chr(c) for c in range(128, 0x1F000) if chr(c).isalpha()]
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices(letters, k=draw.randint(1, 4))) + draw.choice(("", ",", "...")) for _ in range(60)) for _ in range(1500)]
+    texts += ["İ", "İstanbul İ, İİ."] + [prose(i, 80) for i in range(100)] + ["Ünlü İzmir şehri " + prose(1, 50)]
+    for _ in range(2):  # with an empty cache, then with what it kept
+        draw.shuffle(texts)
+        for at in range(0, len(texts), 200):
+            part = texts[at : at + 200]
+            plain = [x.ids for x in tokenizer._tokenizer.encode_batch(part, add_special_tokens=False)]
+            assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(part)] == plain
+
+
 def test_toxicity_folds_letters_and_excuses_phrases(spark):
     texts = [(prose(i, 60) + (" worthless" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     lexicon = toxicity.learn(texts)

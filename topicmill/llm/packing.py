@@ -9,7 +9,9 @@ a group can be left part empty.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,41 +34,61 @@ class CachedTokenizer:
     The tokenizer file must treat white space as a boundary that leaves no
     token, fold case and split letters from marks (as the word-end BPE
     vocabularies do); then a text's ids are those of
-    its chunks, one after the other. The cache is emptied when it is full.
+    its chunks, one after the other. When ``cached`` chunks are held, those that
+    were not asked for since the last such time are forgotten.
     """
 
-    def __init__(self, path: str, cached_chunks: int = 1 << 19):
+    def __init__(self, path: str, cached: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._most, self._ids = Tokenizer.from_file(path), cached_chunks, {"": b""}
+        self._tokenizer, self._most = Tokenizer.from_file(path), cached
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @staticmethod
-    def _parts(chunk: str) -> tuple[str, str]:
+    def _one_word(chunk: str) -> bool:
+        """Whether the tokenizer sees letters alone; some, such as the dotted capital I, become a letter and a mark."""
+        return chunk.isalpha() if chunk.isascii() else unicodedata.normalize("NFC", chunk).lower().isalpha()
+
+    def _parts(self, chunk: str) -> tuple[str, str]:
         """A word and the marks after it, which are tokens of their own; else the whole chunk."""
         word = chunk.rstrip(_MARKS)
-        if not word.isalpha():
+        if not self._one_word(word):
             return chunk, ""
         return word.lower() if word.isascii() else word, chunk[len(word) :]
 
+    def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids. Plain words skip all but the tokenizer's model; others go to it many at a time."""
+        words, rest, merge = [], [], self._tokenizer.model.tokenize
+        for x in parts:
+            if x.isascii() and x.isalpha():  # lower case already
+                yield x, array("I", [token.id for token in merge(x)]).tobytes()
+            else:
+                (words if self._one_word(x) else rest).append(x)
+        lots = [words[i : i + 256] for i in range(0, len(words), 256)]
+        for lot, found in zip(lots, self._tokenizer.encode_batch([" ".join(x) for x in lots], add_special_tokens=False)):
+            raw, first = array("I", found.ids).tobytes(), np.flatnonzero(np.diff(found.word_ids, prepend=-1))
+            if len(first) != len(lot):  # the tokenizer takes other characters for letters
+                rest += lot
+                continue
+            at = [*(4 * first).tolist(), len(raw)]
+            yield from ((x, raw[a:b]) for x, a, b in zip(lot, at, at[1:]))
+        for x, found in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False)):
+            yield x, array("I", found.ids).tobytes()
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > self._most:
-            self._ids = {"": b""}
-        known = self._ids
-        parts = {x: self._parts(x) for x in set().union(*chunks) if x not in known}
-        new = [x for x in {part for pair in parts.values() for part in pair} if x not in known]
-        words = [x for x in new if x.isalpha()]
-        lots = [words[i : i + 256] for i in range(0, len(words), 256)]  # one call for many words costs less
-        for lot, found in zip(lots, self._tokenizer.encode_batch([" ".join(x) for x in lots], add_special_tokens=False)):
-            ids, at = np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, np.arange(len(lot) + 1))
-            known.update((x, ids[a:b].tobytes()) for x, a, b in zip(lot, at, at[1:]))
-        rest = [x for x in new if not x.isalpha()]
-        for x, found in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False)):
-            known[x] = np.array(found.ids, "<u4").tobytes()
-        for x, (word, marks) in parts.items():
-            known[x] = known[word] + known[marks]
+        if len(self._recent) > self._most:
+            self._recent, self._older = {}, self._recent
+        known, older = self._recent, self._older
+        missing = [x for x in set().union(*chunks) if x not in known]
+        known.update((x, older[x]) for x in missing if x in older)
+        parts = {x: self._parts(x) for x in missing if x not in known}
+        ids = {x: known.get(x) or older.get(x) for x in {part for pair in parts.values() for part in pair}}
+        ids.update(self._encoded([x for x, found in ids.items() if found is None]))
+        known.update((x, ids[word] + ids[marks]) for x, (word, marks) in parts.items())
         for own in chunks:
             yield b"".join(map(known.__getitem__, own))
 
