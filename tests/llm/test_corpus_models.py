@@ -127,7 +127,7 @@ def test_probabilities_after_a_history_sum_to_one(docs):
     """Over all classes, and within a class over its words and the one outcome for unseen words."""
     model = language_model.learn(docs)
     features = language_model.tokens([b"ta ri mo", b"", b"x"]).features()
-    assert np.exp(language_model.class_log_odds(model.weights, features)).sum(axis=1) == pytest.approx(1, abs=1e-5)
+    assert language_model.class_chances(model.weights, features).sum(axis=1) == pytest.approx(1, abs=1e-5)
     within = np.zeros(len(model.class_sizes))
     found = language_model.tokens([r.text.encode() for r in docs.where("text is not null").collect()])
     n = dict(map(tuple, model.counts.collect()))

@@ -34,7 +34,7 @@ from topicmill.llm.shared import by_size, mix, span_hashes, stage, word_spans
 
 _BEGINNINGS, _CLASSES = 1024, 32
 _BITS = 14
-_STEP = 8192
+_STEP = 16384
 _END = np.uint64(0x656E64)
 _SALTS = np.array([0x51ED270B, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint64)
 
@@ -91,26 +91,27 @@ def group_beginnings(pairs: np.ndarray, dimensions: int = 8, rounds: int = 30) -
     return np.r_[0, classes[1:] + 1]
 
 
-def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The log-probability of each class after each history."""
-    scores = weights.take(features[0], axis=0)
+def class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The probability of each class after each history."""
+    chances = weights.take(features[0], axis=0)
     for own in features[1:]:
-        scores += weights.take(own, axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores) @ np.ones((_CLASSES, 1), np.float32))
-    return scores
+        chances += weights.take(own, axis=0)
+    chances -= chances.max(axis=1, keepdims=True)
+    np.exp(chances, out=chances)
+    chances /= chances @ np.ones((_CLASSES, 1), np.float32)
+    return chances
 
 
 def update(weights: np.ndarray, seen: np.ndarray, moved: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One gradient step on a batch of tokens, smaller for features whose rows have moved much."""
-    slope = np.exp(class_log_odds(weights, features))
+    slope = class_chances(weights, features)
     slope[np.arange(len(classes)), classes] -= 1
     flat = features.ravel()
-    order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    rows, count = flat[order[first]], np.diff(np.r_[first, len(flat)])
-    total = np.add.reduceat(slope.take(order % len(classes), axis=0), first)
-    seen[rows] += count
+    count = np.bincount(flat, minlength=len(weights))
+    rows = np.flatnonzero(count)
+    # One sum for each class is faster than sorting the rows of slopes by feature.
+    total = np.stack([np.bincount(flat, np.tile(own, len(features)), len(weights))[rows] for own in np.ascontiguousarray(slope.T)], axis=1)
+    seen += count
     moved[rows] += np.square(total).mean(axis=1)
     weights[rows] -= rate * total / np.sqrt(moved[rows] + 1e-6)[:, None]
 
@@ -232,7 +233,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             chance = -sizes[wanted]
             for at in range(0, len(wanted), _STEP):
                 own = wanted[at : at + _STEP]
-                chance[at : at + _STEP] += class_log_odds(weights, features[:, at : at + _STEP])[np.arange(len(own)), own] / math.log(10)
+                chances = class_chances(weights, features[:, at : at + _STEP])[np.arange(len(own)), own]
+                chance[at : at + _STEP] += np.log10(np.maximum(chances, 1e-30))
             place = np.searchsorted(common, found.words)
             place[place == len(common)] = 0
             known = common[place] == found.words if len(common) else np.zeros(len(place), bool)
