@@ -163,12 +163,14 @@ def _trained(texts: DataFrame, classes: np.ndarray, rate: float, rounds: int) ->
         start = texts.sparkSession.sparkContext.broadcast(weights)
 
         def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen, moved = start.value.copy(), np.zeros(rows), np.zeros(rows, np.float32)
+            own, seen, moved, step = start.value.copy(), np.zeros(rows), np.zeros(rows, np.float32), 256
             for batch in by_size(batches, 0):
                 found = tokens(batch.column(0).to_pylist())
                 features, wanted = found.features(), classes[found.beginnings]
-                for at in range(0, len(wanted), _STEP):
-                    update(own, seen, moved, features[:, at : at + _STEP], wanted[at : at + _STEP], rate)
+                at = 0
+                while at < len(wanted):
+                    update(own, seen, moved, features[:, at : at + step], wanted[at : at + step], rate)
+                    at, step = at + step, min(_STEP, step + step // 16)  # small steps first, so that short corpora teach enough
             if seen.any():
                 own *= seen[:, None]
                 parts = [(i, seen[i : i + block].tobytes(), own[i : i + block].astype(np.float32).tobytes()) for i in range(0, rows, block)]
