@@ -9,23 +9,15 @@ and one update replaces r by
 
     r_dwk ~ (N_wk + eta - 1) (N_dk + alpha - 1) / (N_k + V (eta - 1)).
 
-r is never stored: it depends only on the previous N_dk and N_wk, so each
-update is one pass over the counts joined to both tables.
-
-Physical plan per update:
-
-* ``counts`` are bucketed on ``doc_id`` once.
-* The document table (D rows, k columns) is bucketed the same way, so joining
-  it to the counts and summing per document needs no shuffle. A hot document
-  has at most V count rows.
-* The term table (V rows) is broadcast; its size is the vocabulary cap times
-  k. Above ``BROADCAST_TERMS_MAX_CELLS`` cells it is shuffle-joined instead.
-* The per-term sums are a partial aggregation followed by a small shuffle.
-* Lineage is cut every update: the counts and the document table are tables
-  bucketed on ``doc_id`` in the session's checkpoint folder (two slots used
-  in turn); the small term table is checkpointed. With ``checkpoint_dir``
-  set, the state is also saved there as Parquet every ``checkpoint_interval``
-  updates and a rerun with the same arguments resumes from the latest save.
+r is never stored: it depends only on the previous N_dk and N_wk. Each update
+reads the table of documents once. A row holds a document's terms, their counts and
+N_dk, so the same task yields the new row and its share of N_wk; only these
+shares are shuffled. See :mod:`topicmill.operators.bags` for term tables of any size.
+
+Each update's documents are written to the session's checkpoint folder, in two slots
+used in turn. With ``checkpoint_dir`` set, the state is also saved there as
+Parquet every ``checkpoint_interval`` updates, and a rerun with the same arguments
+resumes from the latest save.
 
 The start is deterministic: r_dwk proportional to 1 + the integer value of the
 first 8 hex digits of md5("<seed>:<doc_id>:<term_id>:<topic>").
@@ -33,30 +25,36 @@ first 8 hex digits of md5("<seed>:<doc_id>:<term_id>:<topic>").
 
 from __future__ import annotations
 
+import hashlib
 import math
+import sys
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from topicmill.session import ensure_checkpoint_dir, shuffle_partitions
+from topicmill.operators import bags
+from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, term_table, with_terms
+from topicmill.session import ensure_checkpoint_dir
+
+# Tasks run this module's functions in workers that need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The term table (V rows of k + 1 doubles) is broadcast when it fits this many
-# cells (160 MB); larger tables are shuffle-joined.
-BROADCAST_TERMS_MAX_CELLS = 20_000_000
-# Counts in one bucket, about 100 MB; larger inputs get more buckets.
-BUCKET_COUNTS = 5_000_000
+_ROW = "doc_id bigint, terms array<int>, n array<double>, weights array<double>, ll double, term_id bigint, sums array<double>"
 
 
 @dataclass
 class EMResult:
     """The state after the last update.
 
-    ``doc_state``: ``(doc_id, d0..d{k-1})`` = N_dk.
-    ``term_state``: ``(term_id, w0..w{k-1})`` = N_wk.
-    ``trace[i]``: summed log-likelihood after i updates.
+    ``docs``: ``(doc_id, terms, n, weights)``, the counts and N_dk of each document.
+    ``terms``: N_wk. ``trace[i]``: summed log-likelihood after i updates.
     """
 
     k: int
@@ -64,88 +62,75 @@ class EMResult:
     eta: float
     vocab_size: int
     updates: int
-    doc_state: DataFrame
-    term_state: DataFrame
-    counts: DataFrame
+    docs: DataFrame
+    terms: TermTable
     trace: list[float] = field(default_factory=list)
     finished: bool = True
 
 
-def _d(i: int) -> str:
-    return f"d{i}"
-
-
-def _w(i: int) -> str:
-    return f"w{i}"
-
-
-def _sum_sql(names: list[str]) -> str:
-    return "(" + " + ".join(names) + ")"
-
-
-def _initial_state(counts_p: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """N_dk and N_wk of the hash start. Built as SQL text: one JVM call per
-    projection, whatever k is."""
-    hashes = [f"CAST(conv(substring(md5(concat_ws(':', '{int(seed)}', CAST(doc_id AS STRING), "
-              f"CAST(term_id AS STRING), '{i}')), 1, 8), 16, 10) AS DOUBLE) + 1.0D AS h{i}" for i in range(k)]
-    h = counts_p.selectExpr("doc_id", "term_id", "n", *hashes)
-    total = _sum_sql([f"h{i}" for i in range(k)])
-    c = h.selectExpr("doc_id", "term_id", *[f"n * h{i} / {total} AS c{i}" for i in range(k)])
-    doc = c.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)])
-    term = c.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)])
-    return doc, term
-
-
-def _term_lookup(term_state: DataFrame, vocab_size: int, k: int) -> DataFrame:
-    return F.broadcast(term_state) if vocab_size * (k + 1) <= BROADCAST_TERMS_MAX_CELLS else term_state
-
-
-def _phi_table(term_state: DataFrame, k: int, eta: float, vocab_size: int) -> DataFrame:
-    """``(term_id, p0..p{k-1})`` with p = (N_wk + eta - 1) / (N_k + V (eta - 1)).
-
-    The k sums N_k are aggregated apart and come in as one array: no task sees
-    the whole term table, and no per-update number is inlined into generated
-    code, so every update reuses the compiled plan."""
-    e1 = repr(float(eta - 1.0)) + "D"
-    ve = repr(float(vocab_size * (eta - 1.0))) + "D"
-    totals = term_state.agg(F.array(*[F.sum(_w(i)) for i in range(k)]).alias("totals")).scalar()
-    return term_state.withColumn("totals", totals).selectExpr(
-        "term_id", *[f"({_w(i)} + {e1}) / (totals[{i}] + {ve}) AS p{i}" for i in range(k)])
-
+def _hash_start(chunk: Chunk, k: int, seed: int) -> np.ndarray:
+    """The unnormalised responsibilities of the start, one row for each pair."""
+    topics = [str(i).encode() for i in range(k)]
+    ids = chunk.rows.column("doc_id").to_pylist()
+    starts = [f"{seed}:{ids[d]}:{t}:".encode() for d, t in zip(chunk.doc.tolist(), chunk.terms.tolist())]
+    digests = b"".join([hashlib.md5(start + topic).digest()[:4] for start in starts for topic in topics])
+    return np.frombuffer(digests, ">u4").reshape(-1, k) + 1.0
 
-def _pairs(counts_p: DataFrame, doc_state: DataFrame, term_state: DataFrame, k: int, alpha: float, eta: float,
-           vocab_size: int) -> DataFrame:
-    """Counts joined to both tables, with the update's contributions
-    ``c0..c{k-1}`` (n r_dwk) and ``ll`` (n ln sum_k phi_wk theta_dk of the
-    current state)."""
-    docs = doc_state.select("doc_id", *[_d(i) for i in range(k)]).hint("merge")
-    phi = _phi_table(term_state, k, eta, vocab_size)
-    joined = counts_p.join(docs, "doc_id").join(_term_lookup(phi, vocab_size, k), "term_id")
-    a1 = repr(float(alpha - 1.0)) + "D"
-    ka = repr(float(k * (alpha - 1.0))) + "D"
-    step = joined.selectExpr("doc_id", "term_id", "n", f"{_sum_sql([_d(i) for i in range(k)])} AS len",
-                             *[f"p{i} * ({_d(i)} + {a1}) AS r{i}" for i in range(k)])
-    step = step.selectExpr("*", f"{_sum_sql([f'r{i}' for i in range(k)])} AS s")
-    return step.selectExpr("doc_id", "term_id", *[f"n * r{i} / s AS c{i}" for i in range(k)],
-                           f"n * (ln(s) - ln(len + {ka})) AS ll")
 
+def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta: float, vocab_size: int, seed: int) -> DataFrame:
+    """One pass over ``docs``: their new rows, and each task's share of the term sums in rows of their own.
 
-def _totals(term_state: DataFrame, k: int) -> tuple[list[float], float]:
-    """N_k and, when the table carries it, the summed log-likelihood column."""
-    aggs = [F.sum(_w(i)).alias(_w(i)) for i in range(k)]
-    has_ll = "ll" in term_state.columns
-    if has_ll:
-        aggs.append(F.sum("ll").alias("ll"))
-    row = term_state.agg(*aggs).collect()[0]
-    return [float(row[_w(i)] or 0.0) for i in range(k)], (float(row["ll"] or 0.0) if has_ll else 0.0)
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """Materialise a small table (the V-row term table) and cut its lineage."""
-    kept = df.persist()
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    ``ll`` is the log-likelihood of the state that was read. Without ``terms`` the pass makes the start state.
+    """
+    docs, read = with_terms(docs, terms)
+    divisor = terms.totals() + vocab_size * (eta - 1.0) if terms else None
+    dense = vocab_size * k <= bags.BROADCAST_CELLS
+
+    def term_rows(found: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.nulls(len(found), t) for t in schema.types[:5]), pa.array(found.astype(np.int64)), lists(sums)], schema=schema)
+
+    numbers = pa.list_(pa.float64())
+    schema = pa.schema({"doc_id": pa.int64(), "terms": pa.list_(pa.int32()), "n": numbers, "weights": numbers, "ll": pa.float64(), "term_id": pa.int64(), "sums": numbers})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((vocab_size, k)) if dense else None
+        for chunk in read(batches):
+            if divisor is None:
+                r, scale = _hash_start(chunk, k, seed), 1.0
+            else:
+                own = chunk.rows.column("weights").flatten().to_numpy().reshape(-1, k)
+                r = (chunk.weights + (eta - 1.0)) / divisor
+                r *= (own + (alpha - 1.0))[chunk.doc]
+                scale = (own.sum(axis=1) + k * (alpha - 1.0))[chunk.doc]
+            every = r.sum(axis=1)
+            ll = np.add.reduceat(chunk.n * np.log(every / scale), chunk.first)
+            r *= (chunk.n / every)[:, None]
+            weights = lists(np.add.reduceat(r, chunk.first, axis=0))
+            kept = [chunk.rows.column(f.name).cast(f.type) for f in list(schema)[:3]]
+            yield pa.RecordBatch.from_arrays([*kept, weights, pa.array(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
+            found, sums = add_rows(chunk.terms, r)
+            if dense:
+                total[found] += sums
+            else:
+                yield term_rows(found, sums)
+        if dense:
+            held = np.flatnonzero(total.any(axis=1))
+            yield term_rows(held, total[held])
+
+    return docs.mapInArrow(run, _ROW)
+
+
+class _Slots:
+    """Tables in the session's checkpoint folder, each written over the one before the last of its name."""
+
+    def __init__(self, spark):
+        self.spark, self.turn = spark, 0
+        self.base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/topicmill-em-{uuid.uuid4().hex[:12]}"
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.base}/{name}-{self.turn % 2}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def _check_params(k: int, alpha: float, eta: float, max_iter: int) -> None:
@@ -168,32 +153,6 @@ def resolve_priors(k: int, alpha: float | None, eta: float | None, algorithm: st
     return float(alpha), float(eta)
 
 
-class _StateStore:
-    """Tables bucketed on ``doc_id`` in the session's checkpoint folder.
-
-    Counts and the document table are written with the same bucket count, so
-    Spark joins and aggregates them per bucket without a shuffle. Each update
-    reads one slot and writes the other, so at most two copies of the state
-    exist and a failed task only rewrites the slot being written.
-    """
-
-    def __init__(self, spark, parts: int):
-        self.spark = spark
-        self.parts = parts
-        run = uuid.uuid4().hex[:12]
-        self.base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/topicmill-em-{run}"
-        self.prefix = f"topicmill_em_{run}"
-
-    def bucketed(self, df: DataFrame, slot: str) -> DataFrame:
-        name = f"{self.prefix}_{slot}"
-        (df.write.mode("overwrite").bucketBy(self.parts, "doc_id")
-         .option("path", f"{self.base}/{slot}").saveAsTable(name))
-        table = self.spark.table(name)
-        # What was read knows its buckets, and the files stay for the checkpoint folder's owner to remove.
-        self.spark.sql(f"DROP TABLE {name}")
-        return table
-
-
 class _Saves:
     """Durable EM state saves under a user folder, with a manifest that names
     each complete save and the run it belongs to."""
@@ -239,68 +198,67 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
     """Run ``max_iter`` EM updates from the hash start.
 
     ``counts`` is ``(doc_id, term_id, n)`` with one row per document and known
-    term; ``vocab_size`` is V. ``stop_after`` ends this run after that many
+    term; ``vocab_size`` is V, and term ids lie below it. ``stop_after`` ends this run after that many
     updates (a time-sliced job); a rerun with the same ``checkpoint_dir``
     resumes from the latest save. ``with_trace`` records the log-likelihood of
     every state, including the last (one extra pass).
     """
+    return train_em_from_bags(document_bags(counts), vocab_size, k, max_iter, alpha, eta, seed, checkpoint_dir, checkpoint_interval, stop_after, with_trace)
+
+
+def train_em_from_bags(docs: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10, alpha: float | None = 5.0,
+                       eta: float | None = 5.0, seed: int = 0, checkpoint_dir: str | None = None,
+                       checkpoint_interval: int = 10, stop_after: int | None = None, with_trace: bool = False) -> EMResult:
+    """:func:`train_em` for documents that :func:`~topicmill.operators.bags.document_bags` has grouped, so that several runs share them."""
     alpha, eta = resolve_priors(k, alpha, eta, "em")
     _check_params(k, alpha, eta, max_iter)
     if checkpoint_interval < 1:
         raise ValueError("checkpoint_interval must be >= 1")
-    spark = counts.sparkSession
-    parts = max(shuffle_partitions(spark), math.ceil(counts.count() / BUCKET_COUNTS))
-    store = _StateStore(spark, parts)
-    counts_p = store.bucketed(
-        counts.select(F.col("doc_id").cast("bigint"), F.col("term_id").cast("int"), F.col("n").cast("double"))
-        .repartition(parts, "doc_id"), "counts")
-
-    saves = None
-    start = None
+    spark = docs.sparkSession
+    slots = _Slots(spark)
+    saves = start = None
     if checkpoint_dir:
-        stats = counts_p.agg(
+        docs = slots.store(docs, "counts")
+        pairs = docs.select("doc_id", F.explode(F.arrays_zip("terms", "n")).alias("x")).select("doc_id", "x.terms", "x.n")
+        stats = pairs.agg(
             F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"),
-            F.sum(F.xxhash64("doc_id", "term_id", "n").cast("decimal(38,0)")).cast("string").alias("content")).collect()[0]
+            F.sum(F.xxhash64("doc_id", "terms", "n").cast("decimal(38,0)")).cast("string").alias("content")).collect()[0]
         fingerprint = {"k": k, "alpha": alpha, "eta": eta, "seed": seed, "vocab_size": vocab_size,
                        "max_iter": max_iter, "rows": int(stats["rows"]), "tokens": float(stats["n"] or 0.0),
                        "content": stats["content"] or ""}
         saves = _Saves(spark, checkpoint_dir, fingerprint)
         start = saves.latest()
 
+    def split(both: DataFrame) -> tuple[DataFrame, TermTable]:
+        slots.turn += 1
+        both = slots.store(both, "docs")
+        sums = both.where("term_id IS NOT NULL").select("term_id", F.col("sums").alias("weights"))
+        state = term_table(sums, k, vocab_size, lambda df: slots.store(df, "terms"))
+        return both.where("term_id IS NULL").drop("term_id", "sums"), state
+
     trace: list[float] = []
     if start is not None:
-        doc_raw, term_raw = saves.load(start)
-        update = int(start["update"])
-        # The next update writes the other table of the two.
-        doc_state = store.bucketed(doc_raw.repartition(parts, "doc_id"), "doc_a" if update % 2 == 0 else "doc_b")
-        term_state = _small(term_raw)
-        trace = list(start["trace"] or [])
+        doc_state, term_state = saves.load(start)
+        state = docs.join(doc_state, "doc_id")
+        terms = term_table(term_state, k, vocab_size, lambda df: slots.store(df, "terms"))
+        update, trace = int(start["update"]), list(start["trace"] or [])
     else:
-        doc0, term0 = _initial_state(counts_p, k, seed)
-        doc_state = store.bucketed(doc0, "doc_a")
-        term_state = _small(term0)
+        state, terms = split(_update(docs, None, k, alpha, eta, vocab_size, seed))
         update = 0
     done_this_run = 0
     while update < max_iter:
         if stop_after is not None and done_this_run >= stop_after:
-            return EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace, finished=False)
-        slot = "b" if (update % 2 == 0) else "a"
-        pairs = _pairs(counts_p, doc_state, term_state, k, alpha, eta, vocab_size)
-        new_doc = store.bucketed(pairs.groupBy("doc_id").agg(*[F.sum(f"c{i}").alias(_d(i)) for i in range(k)]),
-                                 f"doc_{slot}")
-        new_term = _small(pairs.groupBy("term_id").agg(*[F.sum(f"c{i}").alias(_w(i)) for i in range(k)],
-                                                       F.sum("ll").alias("ll")))
+            return EMResult(k, alpha, eta, vocab_size, update, state, terms, trace, finished=False)
+        state, terms = split(_update(state.select("doc_id", "terms", "n", "weights"), terms, k, alpha, eta, vocab_size, seed))
         if with_trace or saves is not None:
-            # The log-likelihood summed here belongs to the state before this update.
-            trace.append(_totals(new_term, k)[1])
-        term_state.unpersist()
-        doc_state, term_state = new_doc, new_term.drop("ll")
+            # What was summed belongs to the state before this update.
+            trace.append(float(state.agg(F.sum("ll")).collect()[0][0] or 0.0))
         update += 1
         done_this_run += 1
         if saves is not None and update % checkpoint_interval == 0:
-            saves.save(update, doc_state, term_state, trace)
+            saves.save(update, state.select("doc_id", "weights"), terms.to_frame(spark), trace)
 
-    result = EMResult(k, alpha, eta, vocab_size, update, doc_state, term_state, counts_p, trace)
+    result = EMResult(k, alpha, eta, vocab_size, update, state, terms, trace)
     if with_trace:
         result.trace = trace + [log_likelihood(result)]
     return result
@@ -309,37 +267,31 @@ def train_em(counts: DataFrame, vocab_size: int, k: int = 20, max_iter: int = 10
 def log_likelihood(result: EMResult) -> float:
     """Summed training log-likelihood of the state, priors excluded:
     sum n ln sum_k phi_wk theta_dk with the smoothed phi and theta."""
-    pairs = _pairs(result.counts, result.doc_state, result.term_state, result.k, result.alpha, result.eta,
-                   result.vocab_size)
-    value = pairs.agg(F.sum("ll")).collect()[0][0]
-    return float(value or 0.0)
+    docs = result.docs.select("doc_id", "terms", "n", "weights")
+    both = _update(docs, result.terms, result.k, result.alpha, result.eta, result.vocab_size, 0)
+    return float(both.agg(F.sum("ll")).collect()[0][0] or 0.0)
 
 
 def topic_terms_table(result: EMResult) -> DataFrame:
     """``(term_id bigint, weights array<double>)`` of N_wk."""
-    return result.term_state.select(
-        F.col("term_id").cast("bigint"), F.array(*[F.col(_w(i)) for i in range(result.k)]).alias("weights"))
+    return result.terms.to_frame(result.docs.sparkSession)
 
 
 def topic_terms_long(result: EMResult) -> DataFrame:
     """``(term_id int, topic int, weight double)`` of N_wk."""
-    stacked = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.lit(result.k - 1)).alias("topic"),
-                                     F.array(*[F.col(_w(i)) for i in range(result.k)]).alias("weight")))
-    return result.term_state.select(F.col("term_id").cast("int"), stacked.alias("z")).select(
-        "term_id", F.col("z.topic").cast("int").alias("topic"), F.col("z.weight").alias("weight"))
+    return topic_terms_table(result).select(F.col("term_id").cast("int"), F.posexplode("weights").alias("topic", "weight"))
 
 
 def doc_topics_raw(result: EMResult) -> DataFrame:
     """``(doc_id, weights)`` of N_dk for documents with at least one count."""
-    return result.doc_state.select("doc_id", F.array(*[F.col(_d(i)) for i in range(result.k)]).alias("weights"))
+    return result.docs.select("doc_id", "weights")
 
 
 def training_doc_topics(result: EMResult) -> DataFrame:
     """Each training document's mixture read from the EM state: N_dk / sum_j N_dj.
     No prior is added; documents without a known term do not appear."""
-    total = sum((F.col(_d(i)) for i in range(1, result.k)), F.col(_d(0)))
-    return result.doc_state.select(
-        "doc_id", F.array(*[F.col(_d(i)) / total for i in range(result.k)]).alias("weights"))
+    total = F.aggregate("weights", F.lit(0.0), lambda a, x: a + x)
+    return result.docs.withColumn("total", total).select("doc_id", F.transform("weights", lambda x: x / F.col("total")).alias("weights"))
 
 
 def avg_log_likelihood(total: float, n_docs: int) -> float:
