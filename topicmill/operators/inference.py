@@ -44,11 +44,8 @@ cloudpickle.register_pickle_by_value(special)
 # A topic table is broadcast to every task when V * (k + 1) doubles fit this
 # budget (160 MB); larger tables are shuffle-joined.
 BROADCAST_MODEL_MAX_CELLS = 20_000_000
-
-
-def with_expected_topic_terms(lam: DataFrame, k: int) -> DataFrame:
-    """``lam`` (``term_id``, ``weights``) with the B columns ``b0..b{k-1}`` added."""
-    return expected_topic_terms(lam, k, keep_weights=True)
+# Smaller topic weights are raised to this, so that digamma stays finite.
+LEAST_WEIGHT = 1e-100
 
 
 def expected_topic_terms(topic_terms: DataFrame, k: int, keep_weights: bool = False) -> DataFrame:
@@ -60,7 +57,7 @@ def expected_topic_terms(topic_terms: DataFrame, k: int, keep_weights: bool = Fa
     kept = ["weights"] if keep_weights else []
     lam = topic_terms.selectExpr(
         "CAST(term_id AS BIGINT) AS term_id", *kept,
-        *[f"greatest(weights[{i}], 1.0E-100D) AS l{i}" for i in range(k)])
+        *[f"greatest(weights[{i}], {LEAST_WEIGHT!r}D) AS l{i}" for i in range(k)])
     totals = lam.agg(F.array(*[F.sum(f"l{i}") for i in range(k)]).alias("totals")).scalar()
     lam = lam.withColumn("totals", totals).selectExpr("term_id", *kept, *[f"l{i}" for i in range(k)],
                                                       *[f"totals[{i}] AS s{i}" for i in range(k)])
@@ -68,8 +65,8 @@ def expected_topic_terms(topic_terms: DataFrame, k: int, keep_weights: bool = Fa
         "term_id", *kept, *[f"exp({digamma_sql(f'l{i}')} - {digamma_sql(f's{i}')}) AS b{i}" for i in range(k)])
 
 
-def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: int, alpha: float,
-                 max_iter: int, tol: float) -> np.ndarray:
+def gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: int, alpha: float,
+                max_iter: int = 100, tol: float = 1e-3) -> np.ndarray:
     """Run the fixed point for ``n_docs`` documents at once.
 
     ``doc_index[p]`` is the document of pair p (sorted, every document has at
@@ -105,9 +102,8 @@ def _gamma_batch(doc_index: np.ndarray, n: np.ndarray, b: np.ndarray, n_docs: in
     return gamma
 
 
-def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str, stats: bool = False):
+def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str):
     bcols = [f"b{i}" for i in range(k)]
-    score = _term_stats if stats else _score
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry: pd.DataFrame | None = None
@@ -123,9 +119,9 @@ def _infer_partition(k: int, alpha: float, max_iter: int, tol: float, key: str,
             carry = pdf[tail]
             done = pdf[~tail]
             if len(done):
-                yield score(done, k, alpha, max_iter, tol, key, bcols)
+                yield _score(done, k, alpha, max_iter, tol, key, bcols)
         if carry is not None and len(carry):
-            yield score(carry, k, alpha, max_iter, tol, key, bcols)
+            yield _score(carry, k, alpha, max_iter, tol, key, bcols)
 
     return run
 
@@ -152,53 +148,19 @@ def _score(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, k
         has = np.unique(doc_index)
         remap = np.full(uniq.size, -1, dtype=np.int64)
         remap[has] = np.arange(has.size)
-        gamma = _gamma_batch(remap[doc_index], n, b, has.size, alpha, max_iter, tol)
+        gamma = gamma_batch(remap[doc_index], n, b, has.size, alpha, max_iter, tol)
         weights[has] = gamma / gamma.sum(axis=1, keepdims=True)
     return pd.DataFrame({key: uniq, "weights": list(weights)})
 
 
-def _term_stats(pdf: pd.DataFrame, k: int, alpha: float, max_iter: int, tol: float, key: str,
-                bcols: list[str]) -> pd.DataFrame:
-    """Sufficient statistics of online training for a slice of rows sorted by
-    key: per term, sum over documents of t_dk n_dw B_wk / phinorm_dw with t and
-    phinorm from the converged gamma. Summed per term within the slice."""
-    known = pdf["term_id"].notna().to_numpy() & (pdf["n"].to_numpy() > 0)
-    cols = {"term_id": np.empty(0, dtype=np.int64), **{f"s{i}": np.empty(0) for i in range(k)}}
-    if not known.any():
-        return pd.DataFrame(cols)
-    kp = pdf[known]
-    keys = kp[key].to_numpy()
-    change = np.r_[True, keys[1:] != keys[:-1]]
-    _check_contiguous(keys[change])
-    doc_index = np.cumsum(change) - 1
-    n = kp["n"].to_numpy(dtype=np.float64)
-    b = kp[bcols].to_numpy(dtype=np.float64)
-    gamma = _gamma_batch(doc_index, n, b, int(change.sum()), alpha, max_iter, tol)
-    t = np.exp(digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True)))
-    tp = t[doc_index]
-    phinorm = np.einsum("pk,pk->p", b, tp) + 1e-100
-    contrib = tp * b * (n / phinorm)[:, None]
-    terms = kp["term_id"].to_numpy(dtype=np.int64)
-    uniq, inv = np.unique(terms, return_inverse=True)
-    sums = np.zeros((uniq.size, k))
-    np.add.at(sums, inv, contrib)
-    out = {"term_id": uniq}
-    for i in range(k):
-        out[f"s{i}"] = sums[:, i]
-    return pd.DataFrame(out)
-
-
 def documents_in_order(counts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``counts`` hash-partitioned on ``key`` (one shuffle), typed for the
-    fixed point. An iterative job persists this once; every later pass only
-    filters it and sorts within partitions, with no further shuffle."""
+    """``counts`` hash-partitioned on ``key`` (one shuffle), typed for the fixed point."""
     parts = shuffle_partitions(counts.sparkSession)
     return (counts.select(key, F.col("term_id").cast("bigint").alias("term_id"), F.col("n").cast("double").alias("n"))
             .repartition(parts, key))
 
 
-def _doc_rows(counts: DataFrame, b: DataFrame, key: str, in_order: bool = False,
-              broadcast: bool = True) -> DataFrame:
+def _doc_rows(counts: DataFrame, b: DataFrame, key: str, broadcast: bool = True) -> DataFrame:
     """Count rows with their B columns, each document's rows together.
 
     With ``broadcast`` the B table is a broadcast build side and the rows keep
@@ -206,8 +168,7 @@ def _doc_rows(counts: DataFrame, b: DataFrame, key: str, in_order: bool = False,
     budget) rows and B are shuffle-joined on the term and then re-partitioned
     on the document key."""
     if broadcast:
-        rows = counts if in_order else documents_in_order(counts, key)
-        joined = rows.join(F.broadcast(b), "term_id", "left")
+        joined = documents_in_order(counts, key).join(F.broadcast(b), "term_id", "left")
     else:
         parts = shuffle_partitions(counts.sparkSession)
         typed = counts.select(key, F.col("term_id").cast("bigint").alias("term_id"),
@@ -225,20 +186,6 @@ def fits_broadcast(model_terms: int | None, k: int) -> bool:
     return model_terms is not None and model_terms * (k + 1) <= BROADCAST_MODEL_MAX_CELLS
 
 
-def sufficient_statistics(counts: DataFrame, b: DataFrame, k: int, alpha: float, key: str = "doc_id",
-                          max_iter: int = 100, tol: float = 1e-3, in_order: bool = False,
-                          broadcast: bool = True) -> DataFrame:
-    """``(term_id, s0..s{k-1})``: the online-training statistics of the
-    documents in ``counts`` under the expected topic table ``b``.
-    ``in_order`` says ``counts`` comes from :func:`documents_in_order` (possibly
-    filtered), so no shuffle is needed."""
-    schema = T.StructType([T.StructField("term_id", T.LongType())]
-                          + [T.StructField(f"s{i}", T.DoubleType()) for i in range(k)])
-    rows = _doc_rows(counts, b, key, in_order and broadcast, broadcast)
-    partial = rows.mapInPandas(_infer_partition(k, float(alpha), int(max_iter), float(tol), key, stats=True), schema)
-    return partial.groupBy("term_id").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)])
-
-
 def infer_topics(counts: DataFrame, topic_terms: DataFrame, k: int, alpha: float, key: str = "doc_id",
                  max_iter: int = 100, tol: float = 1e-3, model_terms: int | None = None) -> DataFrame:
     """Mixtures ``(key, weights)`` for the documents in ``counts``.
