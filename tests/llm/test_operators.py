@@ -143,6 +143,13 @@ def test_items_with_repeated_and_null_ids_are_all_searched(spark):
         assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark, block_items=block_items).collect()} == {5, 900, 901, 902, 903}
 
 
+@pytest.mark.parametrize("item", ["Привет Мир как твои дела сегодня утром друг мой", "L'École était près de la forêt où dormait Édouard le Grand", "ΟΔΟΣ και σπίτι στην άκρη της μεγάλης πόλης εδώ"])
+def test_letter_case_does_not_count_in_any_script(spark, item):
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {text} {prose(i + 9, 20)}") for i, text in enumerate((item, item.upper(), item.lower()))], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.edits) for r in found) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     chinese = "春天的花园里有许多红色和白色的花朵"
     docs = spark.createDataFrame([(0, f"{prose(1, 9)} Blue, whale song! {prose(2, 9)} blue whale song"), (1, f"昨天{chinese}很好看"), (2, "blue whale"), (3, None), (4, "")], "doc_id long, text string")

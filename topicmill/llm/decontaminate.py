@@ -39,11 +39,11 @@ _ODD = 0x9E3779B97F4A7C15
 
 
 def _hashes(raw: bytes) -> np.ndarray:
-    """Hashes of a text's words in lower case, without ASCII punctuation.
+    """Hashes of a text's words without letter case, in any script, and without ASCII punctuation.
 
     Where a script has no spaces between words, each character is one.
     """
-    plain = raw.lower().translate(_PUNCTUATION)
+    plain = (raw.lower() if raw.isascii() else raw.decode("utf-8", "replace").casefold().encode()).translate(_PUNCTUATION)
     if not plain.isascii():
         plain = _UNSPACED.sub(rb" \g<0> ", plain)
     return span_hashes(plain, *word_spans(plain))
