@@ -74,16 +74,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 def write_parsed_and_quarantine(lines: DataFrame, parsed_path: str, quarantine_path: str,
                                 mode: str = "errorifexists") -> None:
-    """Validate lines once and write the two outputs side by side as Parquet."""
-    classified = classify_lines(lines).persist()
-    try:
-        others = [c for c in lines.columns if c != "value"]
-        (classified.where(F.col("reason").isNull()).select(*others, "doc_id", "text")
-         .write.mode(mode).parquet(parsed_path))
-        (classified.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-         .write.mode(mode).parquet(quarantine_path))
-    finally:
-        classified.unpersist()
+    """Validate lines and write the two outputs side by side as Parquet.
+
+    Each output is one pass without a shuffle, which costs less than keeping the whole corpus for both."""
+    parse_documents(lines).write.mode(mode).parquet(parsed_path)
+    quarantine_lines(lines).write.mode(mode).parquet(quarantine_path)
 
 
 def line_quality_by_source(lines: DataFrame) -> DataFrame:
