@@ -1,9 +1,10 @@
 """Structured Streaming jobs over files arriving in folders.
 
-Sources are Spark's file stream source: files are picked up oldest first (by
-modification time), at most ``max_files_per_trigger`` per micro-batch, and the
-set of processed files is recorded in the query's checkpoint folder, so a
-restarted query neither loses nor repeats a file.
+Corpus lines come from Spark's file stream source: files are picked up oldest
+first (by modification time), at most ``max_files_per_trigger`` per micro-batch,
+and the set of processed files is recorded in the query's checkpoint folder, so a
+restarted query neither loses nor repeats a file. Whole files, and raw files that
+may be empty or very large, come from ``sources.arriving_files``.
 
 Sinks that need batch-only operators (the scoring shuffle, writing two
 outputs) use ``foreachBatch``. Each micro-batch writes into its own
@@ -29,10 +30,10 @@ from topicmill.functions.text import day_of_path
 from topicmill.operators import parsing, reports
 from topicmill.operators.model import TopicModel
 from topicmill.operators.tokens import remove_stopwords, tokenize
+from topicmill.sources.arriving_files import number_lines
 from topicmill.sources.text_files import file_path_column
 
 BATCH_COL = "batch_id"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass
@@ -66,16 +67,6 @@ def line_file_stream(spark: SparkSession, folder: str, root: str | None = None,
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def whole_file_stream(spark: SparkSession, folder: str, root: str | None = None,
-                      max_files_per_trigger: int = 8) -> DataFrame:
-    """New text files below ``folder`` as ``(path, text)``, one row per file,
-    empty files included (read as binary files and decoded as UTF-8)."""
-    source = (spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
-              .option("maxFileAge", "36500d"))
-    return source.load(folder).select(file_path_column(root).alias("path"), F.decode("content", "UTF-8").alias("text"))
-
-
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
 
@@ -127,6 +118,38 @@ def validate_lines(lines: DataFrame, parsed_out: str, quarantine_out: str, run:
     return _run(writer.start(), once)
 
 
+def take_in_files(lines: DataFrame, parsed_out: str, quarantine_out: str, files_out: str, run: StreamRun, once: bool = True):
+    """Take in the files of ``arriving_lines`` and account for each of their lines.
+
+    Parsed documents and bad lines go to two outputs with path and line number.
+    ``files_out`` gets one row per file: ``n_lines``, of which ``n_short`` have no
+    id and text, ``n_bad_id`` no valid id, and ``n_parsed`` became documents, with
+    the first and last line that did not. A file without lines has zeros."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        arrived = df.persist()
+        classified = parsing.classify_lines(number_lines(arrived)).persist()
+        in_file = F.col("line_no") > 0
+        _write_batch(classified.where(in_file & F.col("reason").isNull()).select("path", "line_no", "doc_id", "text"),
+                     parsed_out, batch_id)
+        _write_batch(classified.where(in_file & F.col("reason").isNotNull()).select("path", "line_no", "value", "reason"),
+                     quarantine_out, batch_id)
+        bad_line = F.when(in_file & F.col("reason").isNotNull(), F.col("line_no"))
+        _write_batch(classified.groupBy("path").agg(
+            F.count_if(in_file).alias("n_lines"),
+            F.count_if(in_file & (F.col("reason") == parsing.TOO_FEW_FIELDS)).alias("n_short"),
+            F.count_if(in_file & (F.col("reason") == parsing.BAD_ID)).alias("n_bad_id"),
+            F.count_if(in_file & F.col("reason").isNull()).alias("n_parsed"),
+            F.min(bad_line).alias("first_bad_line"), F.max(bad_line).alias("last_bad_line"),
+        ), files_out, batch_id)
+        classified.unpersist()
+        arrived.unpersist()
+
+    writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    return _run(writer.start(), once)
+
+
 def _by_day(mixtures: DataFrame) -> DataFrame:
     known = mixtures.where(F.aggregate("weights", F.lit(0.0), lambda a, x: a + x) > 0)
     tagged = known.select(day_of_path("path").alias("day"), reports.dominant_topic("weights").alias("topic"))
