@@ -3,7 +3,8 @@
 Numbers, dates, addresses and secrets are found by pattern, checked, and
 replaced by a keyed Feistel permutation of the values of the same format: a
 card number becomes another valid card number, a date another date. Equal values
-get equal pseudonyms in every document, and different ones stay different.
+get equal pseudonyms in every document, also where a number is grouped or a date
+written in another way, and different ones stay different.
 What fails the check of its format stays as it is: card numbers need a valid
 checksum, dates must exist, the parts of an address end at 255, and other
 numbers need the layout of a phone or social security number.
@@ -34,8 +35,8 @@ _CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{
 #: Dates in the 400 years from here are permuted among themselves, which are 339 x 431 days; so are all others up to the year 9999.
 _FIRST_DAY, _DAYS = "1800-01-01", (339, 431)
 _DAYS_BEFORE, _ALL_DAYS, _OTHER_DAYS = 657_071, 3_652_059, (1911, 1912)
-#: Each with whether it only holds days after the 12th: others are read with the day first.
-_DATE_FORMATS = (("yyyy-MM-dd", False), ("dd.MM.yyyy", False), ("dd/MM/yyyy", False), ("MM/dd/yyyy", True))
+#: With slashes the day comes first, unless only the other order gives a date.
+_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
 def _pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
     """Four Feistel rounds on a pair of numbers below ``sizes``."""
@@ -45,16 +46,17 @@ def _pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> tuple[Colum
     return a, b
 
 
-def _moved_day(day: Column, late: bool, key: str) -> Column:
-    """Permute days, counted from ``_FIRST_DAY``, within their years or, if ``late``, those of them after the 12th of a month.
+def _moved_day(day: Column, key: str) -> Column:
+    """Permute days, counted from ``_FIRST_DAY``, within their years; days after the 12th of a month stay after it.
 
+    So a pseudonym is read in the same order of day and month as the date it stands for.
     A day that lands outside is moved on until it is inside again, which keeps different days different.
     """
     near = lambda n: n.between(0, _DAYS[0] * _DAYS[1] - 1)
+    late = lambda n: F.dayofmonth(F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))) > 12
 
     def inside(n: Column) -> Column:
-        fits = (near(n) == near(day)) & n.between(-_DAYS_BEFORE, _ALL_DAYS - _DAYS_BEFORE - 1)
-        return fits & (F.dayofmonth(F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))) > 12) if late else fits
+        return (near(n) == near(day)) & n.between(-_DAYS_BEFORE, _ALL_DAYS - _DAYS_BEFORE - 1) & (late(n) == late(day))
 
     def moved(n: Column, sizes: tuple[int, int]) -> Column:
         a, b = _pair(F.floor(n / sizes[1]), n % sizes[1], sizes, key)
@@ -83,6 +85,29 @@ def _characters(value: Column, key: str, letters: int = 26) -> Column:
     return F.array_join(F.aggregate(F.array(*map(F.lit, range(4))), F.split(value, ""), turn), "")
 
 
+def _number(value: Column, key: str) -> Column:
+    """Permute the digits of a number, however they are grouped, and keep its signs and blanks in place.
+
+    The last digit keeps the checksum, so card numbers stay valid. After a plus
+    sign the first two digits, most of a country's code, stay.
+    """
+    bare = F.regexp_replace(value, "[^0-9]", "")
+    still = F.when(value.startswith("+"), F.substring(bare, 1, 2)).otherwise("")
+    body = _characters(F.substring(bare, F.length(still) + 1, F.length(bare) - F.length(still) - 1), key)
+    body = F.concat(still, body)
+    moved = F.transform(F.array(body), lambda x: F.concat(x, ((10 - _luhn(F.concat(x, F.lit("0"))) + _luhn(value)) % 10).cast("string")))
+
+    def place(done: Column, c: Column, digits: Column) -> Column:
+        digit = c.between("0", "9")
+        return F.struct(
+            F.concat(done["text"], F.when(digit, F.substring(digits, done["next"], F.lit(1))).otherwise(c)).alias("text"),
+            (done["next"] + digit.cast("int")).alias("next"),
+        )
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    return F.transform(moved, lambda digits: F.aggregate(F.split(value, ""), start, lambda done, c: place(done, c, digits))["text"])[0]
+
+
 def _luhn(value: Column) -> Column:
     """Checksum of the digits in ``value``; 0 for valid card numbers."""
     digits = F.filter(F.split(F.reverse(F.regexp_replace(value, "[^0-9]", "")), ""), lambda c: c != "")
@@ -100,22 +125,16 @@ def pseudonym(value: Column, key: str) -> Column:
     # Addresses written with leading zeros stay so.
     address = F.when(value.rlike(r"\b0\d"), F.concat_ws(".", *(F.lpad(x, 3, "0") for x in parts))).otherwise(F.concat_ws(".", *parts))
     dates = []
-    for form, late in _DATE_FORMATS:
+    for form in _DATE_FORMATS:
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date")).cast("long")
-        new = F.transform(F.array(day), lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), _moved_day(n, late, key).cast("int")))
+        new = F.transform(F.array(day), lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), _moved_day(n, key).cast("int")))
         dates.append(F.when(day >= -_DAYS_BEFORE, F.date_format(new[0], form)))
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-    phone = F.concat(country, _characters(F.substring(value, F.length(country) + 1, F.length(value)), key))
-    body = _characters(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    # The last digit keeps the checksum, so card numbers stay valid.
-    number = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0"))) + _luhn(value)) % 10).cast("string"))
     return (
         F.when(at > 0, email)
         .when(value.rlike(f"^(?:{_SECRET})$"), _characters(value, key, letters=6))
         .when(value.rlike(f"^(?:{_IP})$"), address)
         .when(value.rlike(f"^(?:{_DATE})$"), F.coalesce(*dates))
-        .when(value.rlike(r"^[+(]"), phone)
-        .otherwise(number)
+        .otherwise(_number(value, key))
     )
 
 
