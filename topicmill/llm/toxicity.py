@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon matched by Aho-Corasick.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and
-digits that stand for letters become the plain letter. The lexicon holds word
+Texts are folded first: capitals, full-width letters, look-alikes of other
+alphabets and digits that stand for letters become the plain small letter, and
+characters that show nothing go. The lexicon holds word
 beginnings with weights learned from labelled texts. One automaton finds all
 entries in a text, and entries inside an exception phrase do not count. The sum
 of weights is divided by the text's length and turned into a probability.
@@ -22,9 +23,22 @@ from pyspark.sql import functions as F
 from topicmill.llm.shared import labelled_sample
 
 #: Letters that look like a plain one, and digits and signs written for letters.
-_ALIKE = str.maketrans("аеорсухікԁɡոԛѕαοερντυ013457@", "aeopcyxikdgnqsaoepvtuoieasta")
-#: Characters that separate words.
-_SPLIT = str.maketrans(dict.fromkeys("!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\v\f\r\u2028\u2029", " "))
+_SMALL = "аеорсухікԁɡոԛѕαοερντυмтвн013457@", "aeopcyxikdgnqsaoepvtumtbhoieasta"
+_CAPITAL = "АВЕЅІЈКМНОРСТУХΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abesijkmhopctyxabezhikmnoptyx"
+#: Full-width forms of the characters from ! to ~.
+_WIDE = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
+#: Characters that separate words, and those that show nothing.
+_SPLIT = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\v\f\r\u2028\u2029"
+_UNSEEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+
+
+def _folding() -> dict[int, str]:
+    plain = dict(zip(*_SMALL))
+    plain |= {c.upper(): to for c, to in plain.items() if len(c.upper()) == 1} | dict(zip(*_CAPITAL)) | dict.fromkeys(_SPLIT, " ")
+    return str.maketrans({wide: plain.get(c, c) for wide, c in _WIDE.items()} | plain | dict.fromkeys(_UNSEEN, ""))
+
+
+_FOLDED = _folding()
 
 #: Harmless phrases that hold a word which is insulting elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "class clown award", "stupid mistake on my part")
@@ -32,7 +46,7 @@ EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "class
 
 def fold(text: str) -> str:
     """Lower-case words between single or more blanks, with look-alikes replaced."""
-    return f" {text.lower().translate(_SPLIT).translate(_ALIKE)} "
+    return f" {text.translate(_FOLDED).lower()} "
 
 
 @dataclass(frozen=True)
@@ -61,16 +75,16 @@ def density(automaton: ahocorasick.Automaton, text: str) -> float:
     """
     folded = fold(text)
     weights: dict[int, float] = {}
-    excused: list[tuple[int, int]] = []
+    excused: set[int] = set()
     for end, (length, weight) in automaton.iter(folded):
         at = end - length + 1
         if weight is None:
-            excused.append((at, end))
+            excused.update(range(at, end))
         elif weight > weights.get(at, 0.0):
             weights[at] = weight
     if not weights:
         return 0.0
-    total = sum(w for at, w in weights.items() if not any(a <= at < b for a, b in excused))
+    total = sum(w for at, w in weights.items() if at not in excused)
     return total / (1.0 + len(folded) / 4000.0)
 
 
