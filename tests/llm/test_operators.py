@@ -188,6 +188,22 @@ def test_only_values_that_pass_the_check_of_their_format_get_pseudonyms(spark):
     assert re.fullmatch(r"since 1990 (?!4111 1111 1111 1111)(\d{4} ){4}12 times", found[len(texts) - 1].text)
 
 
+def test_equal_values_stay_linked_however_they_are_written(spark):
+    # Made-up numbers and dates for the test.
+    same = [
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["+49 30 1234567", "+49301234567", "+49 (30) 123-4567"],
+        ["555-010-9999", "555 010 9999"], ["1999-12-31", "31.12.1999", "31/12/1999", "12/31/1999"], ["2001-02-03", "03.02.2001", "03/02/2001"],
+    ]
+    docs = spark.createDataFrame([(i, value) for i, values in enumerate(same) for value in values], "kind int, text string")
+    found = {}
+    for r in pseudonyms.pseudonymise(docs.withColumn("old", docs.text), "k").collect():
+        assert r.text != r.old and re.sub(r"\d", "9", r.text) == re.sub(r"\d", "9", r.old)
+        parts = re.findall(r"\d+", r.text)
+        day = parts if len(parts[0]) == 4 else [parts[2], parts[0], parts[1]] if r.old == "12/31/1999" else parts[::-1]
+        found.setdefault(r.kind, set()).add("".join(day if r.kind > 2 else parts))
+    assert [len(x) for x in found.values()] == [1] * len(same)
+
+
 def test_dates_with_the_month_first_stay_different_dates(spark):
     days = [f"{m:02d}/{d}/{y}" for y in (1999, 2000) for m in range(1, 13) for d in range(13, 29)] + [f"{d:02d}/{m:02d}/1999" for d in range(1, 29) for m in range(1, 13)]
     new = pseudonyms.pseudonymise(spark.createDataFrame([(" ".join(days),)], "text string"), "k").first().text.split()
@@ -292,10 +308,20 @@ def test_toxicity_folds_letters_and_excuses_phrases(spark):
     odd = odd_docs(spark, ["you w0rthlеss thing", "a nice thing", "W-O-R-T-H"])
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(odd, lexicon).collect()}
     assert found[0] > 0.5 > max(found[1], found[2], found[900], found[903])
+    plain = toxicity.fold("you worthless thing")
+    for disguised in ("YOU ＷＯＲＴＨＬＥＳＳ THING", "you WОRТHLЕSS thing", "you wor\u200bthless thing", "you ｗ０rthless thing"):
+        assert toxicity.fold(disguised) == plain
     excused = toxicity.Lexicon(lexicon.weights, lexicon.slope, lexicon.intercept, ("worthless coupon",))
     assert toxicity.density(excused.automaton(), "a worthless coupon") == 0 < toxicity.density(excused.automaton(), "a worthless man")
 
 
+def test_lines_are_judged_alike_without_broadcasts(docs, monkeypatch):
+    judged = lambda: sorted(map(repr, line_rules.judge_lines(docs, host="source", least=2).collect()))
+    broadcast = judged()
+    monkeypatch.setattr(line_rules, "_BROADCAST_BYTES", 0)
+    assert judged() == broadcast
+
+
 def test_quality_votes_on_held_out_texts(spark):
     def text(i):
         return prose(i, 80) if i % 2 else prose(i, 80).upper().replace(" ", "!! ")

@@ -16,7 +16,7 @@ from topicmill.llm.shared import stage
 _BLANKS = "\t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW = 5
-_BROADCAST_ROWS = 100_000
+_BROADCAST_BYTES = 32 << 20
 
 
 def _words(text: Column) -> Column:
@@ -76,10 +76,11 @@ def _host(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` written out, and sent to every executor in joins if it is small."""
+def _small(df: DataFrame, hashes: Column) -> DataFrame:
+    """``df(host, ...)`` written out, and sent to every executor in joins if its hosts and ``hashes`` of 8 bytes are small."""
     df = stage(df)
-    return F.broadcast(df) if df.count() <= _BROADCAST_ROWS else df
+    size = df.select(F.sum(F.octet_length("host") + 8 * hashes + 64)).first()[0]
+    return F.broadcast(df) if (size or 0) <= _BROADCAST_BYTES else df
 
 
 def frequent_lines(docs: DataFrame, host: str, least: int = 10) -> DataFrame:
@@ -92,7 +93,7 @@ def frequent_lines(docs: DataFrame, host: str, least: int = 10) -> DataFrame:
     own = docs.where(F.col("text").isNotNull()).select(_host(host).alias("host"), F.xxhash64("text").alias("doc"), F.array_distinct(F.transform(_lines(F.col("text")), line_hash)).alias("lines"))
     lines = stage(own.select("host", "doc", F.explode("lines").alias("line")))
     frequent = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n")).where(F.col("n") >= least).select("host", "line")
-    return lines.join(_small(frequent), ["host", "line"]).groupBy("host", "doc").agg(F.collect_set("line").alias("lines"))
+    return lines.join(_small(frequent, F.lit(1)), ["host", "line"]).groupBy("host", "doc").agg(F.collect_set("line").alias("lines"))
 
 
 def judge_lines(docs: DataFrame, host: str, least: int = 10, min_words: int = 10) -> DataFrame:
@@ -104,7 +105,7 @@ def judge_lines(docs: DataFrame, host: str, least: int = 10, min_words: int = 10
     ``clean_text``. ``text`` stays as it is. Documents without a
     host form one group. Every row is returned.
     """
-    common = _small(frequent_lines(docs, host, least)).withColumnsRenamed({"host": "_host", "doc": "_doc", "lines": "_common"})
+    common = _small(frequent_lines(docs, host, least), 1 + F.size("lines")).withColumnsRenamed({"host": "_host", "doc": "_doc", "lines": "_common"})
     judged = docs.join(common, (_host(host) == F.col("_host")) & (F.xxhash64("text") == F.col("_doc")), "left")
     clean = F.filter(F.split("text", "\n"), lambda x: ~(_has_word(x) & F.array_contains("_common", line_hash(x))))
     judged = judged.withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(clean, "\n")))
