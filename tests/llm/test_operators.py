@@ -253,6 +253,32 @@ def test_licence_templates_need_their_mandatory_wording(spark):
     assert (found[2].n_base, found[2].first_word, found[2].last_word) == (2, 3, 5) and found[901].first_word is None
 
 
+def test_complete_licences_are_told_apart_and_altered_ones_left_out(spark):
+    def written(markup):  # optional words kept, and a made-up name for the replaceable ones
+        return re.sub(r"<<var \d+>>", "Example “Works” Ltd", re.sub(r"<</?optional>>", " ", markup))
+
+    whole = {label: written(markup) for label, markup in licenses.LICENCES.items()}
+    altered = [text.replace("software", "program", 1) if i % 2 else re.sub(r"\w+\W*$", "", text) for i, text in enumerate(whole.values())]
+    shorter = re.sub(r"<<optional>>.*?<</optional>>", "", licenses.LICENCES["bsd-3-clause"], flags=re.S)
+    docs = spark.createDataFrame(list(enumerate([*whole.values(), *altered, "x " + written(shorter) + " y"])), "doc_id long, text string")
+    found = [set(r.labels.split(",")) & set(whole) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [{label} for label in whole] + [set()] * len(altered) + [{"bsd-3-clause"}]
+
+
+def test_licence_scan_matches_brute_force(docs, spark):
+    phrases = {tuple(phrase.split()): label for phrase, label in licenses.PHRASES.items()}
+    texts = ["MIT license " * 50_000, "mit mit license, Apache\tLicense", "émit license", "general public\n\nLICENSE"]
+    every = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(10_000 + i, x) for i, x in enumerate(texts)], "doc_id long, text string"))
+    assert licenses.scan_licenses(every.where("false")).count() == 0
+    expected = []
+    for r in every.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
+        places = [(i, label) for i in range(len(words)) for phrase, label in phrases.items() if tuple(words[i : i + len(phrase)]) == phrase]
+        expected.append((r.doc_id, len(words), len(places), min(places)[0] if places else None, max(places)[0] if places else None, ",".join(sorted({x for _, x in places}))))
+    got = [tuple(r)[:6] for r in licenses.scan_licenses(every).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_packing_places_every_piece_once(docs):
     pieces = packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
     packed = packing.pack(pieces).toPandas()

@@ -16,28 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.llm.license_texts import LICENCES, NOTICES
+
 #: Phrases whose presence names a licence family.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wording of licence texts and notices, by label.
-TEMPLATES = {
-    "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software
-        <<optional>>and associated documentation files<</optional>> <<var 4>> to deal in the software without restriction
-        including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies
-        of the software""",
-    "isc-text": """permission to use copy modify and <<optional>>or<</optional>> distribute this software for any purpose
-        with or without fee is hereby granted""",
-    "bsd-text": """redistribution and use in source and binary forms with or without modification are permitted provided
-        that the following conditions are met""",
-    "apache-2.0": """licensed under the apache license version 2 0 <<optional>>the license<</optional>>""",
-    "gpl-2.0": """licensed under <<optional>>the terms of<</optional>> the gnu general public license version 2""",
-    "gpl-3.0": """licensed under <<optional>>the terms of<</optional>> the gnu general public license version 3
-        <<optional>>or <<var 3>> later<</optional>>""",
-    "cc-by-nc-4.0": "licensed under <<optional>>a<</optional>> cc by nc 4 0 <<optional>>license<</optional>>",
-    "mit-notice": "released under the mit license",
-}
+TEMPLATES = LICENCES | NOTICES
 
 _WORD = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c > 127 else 32 for c in range(256))
+#: Typographic quotation marks in UTF-8, which count as punctuation in templates.
+_QUOTES = re.compile(rb"\xe2\x80[\x98\x99\x9c\x9d]")
 
 
 class TemplateAutomaton:
@@ -51,7 +39,7 @@ class TemplateAutomaton:
         self.words: list[bytes | None] = []
         self.jumps: dict[int, set[int]] = {}
         opened: list[int] = []
-        for part in re.findall(r"<<[^>]*>>|[^\s<]+", markup):
+        for part in re.split(r"(<<[^>]*>>)", markup):
             at = len(self.words)
             if part == "<<optional>>":
                 opened.append(at)
@@ -62,7 +50,7 @@ class TemplateAutomaton:
                     self.jumps.setdefault(at + k, set()).add(at + n)
                     self.words.append(None)
             else:
-                self.words.append(part.encode())
+                self.words += part.encode().lower().translate(_WORD).split()
         fixed = next((i for i, w in enumerate(self.words) if w is None or i in self.jumps), len(self.words))
         if not fixed:
             raise ValueError("a template must begin with mandatory wording")
@@ -89,9 +77,10 @@ class TemplateAutomaton:
 
 def _places(text: bytes, phrase: bytes) -> list[int]:
     """Word positions at which ``phrase`` stands in ``text``, both with single blanks around words."""
-    found, at = [], text.find(phrase)
+    found, at, word, counted = [], text.find(phrase), 0, 0
     while at >= 0:
-        found.append(text.count(b" ", 0, at))
+        word, counted = word + text.count(b" ", counted, at), at
+        found.append(word)
         at = text.find(phrase, at + 1)
     return found
 
@@ -115,13 +104,16 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
             rows = []
             for raw in batch.column(1).to_pylist():
                 words = (raw or b"").lower().translate(_WORD).split()
-                text = b" " + b" ".join(words) + b" "
+                n_words, text = len(words), b" " + b" ".join(words) + b" "
                 found = [(at, label) for phrase, label in base for at in _places(text, phrase)]
                 own = {label for _, label in found}
+                if _QUOTES.search(text):
+                    words = _QUOTES.sub(b" ", text).split()
+                    text = b" " + b" ".join(words) + b" "
                 more = {label for automaton, label in automata if any(automaton.accepts_at(words, at) for at in _places(text, automaton.head))}
                 places = [at for at, _ in found]
                 score = 1.0 if more else 0.5 if own else 0.0
-                rows.append((len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted(own)), ",".join(sorted(own | more)), score))
+                rows.append((n_words, len(found), min(places, default=None), max(places, default=None), ",".join(sorted(own)), ",".join(sorted(own | more)), score))
             columns = list(zip(*rows)) or [[]] * 7
             types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, types)], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
