@@ -75,3 +75,20 @@ def test_any_existing_folder_is_refused(spark, small_tables, tmp_path):
     _put(tmp_path, "taken/notes.txt", "something else")
     with pytest.raises(FileExistsError):
         save_model(scoring.saved_model(spark, small_tables), str(tmp_path / "taken"))
+
+
+def test_many_small_files_are_one_micro_batch(spark, tmp_path):
+    for i in range(20):
+        _put(tmp_path, f"in/{i}.txt", f"{i} word\nbad\n")
+
+    def once():
+        lines = jobs.line_file_stream(spark, str(tmp_path / "in"))
+        jobs.validate_lines(lines, str(tmp_path / "good"), str(tmp_path / "bad"), jobs.StreamRun(str(tmp_path / "state")))
+
+    once()
+    assert len(list((tmp_path / "good").glob("batch_id=*"))) == 1
+    _put(tmp_path, "in/late.txt", "20 word\n")
+    once()
+    good = jobs.read_batches(spark, str(tmp_path / "good"), "doc_id bigint").select("doc_id").collect()
+    assert sorted(r.doc_id for r in good) == list(range(21))
+    assert jobs.read_batches(spark, str(tmp_path / "bad"), "path string").count() == 20

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over files arriving in folders.
 
 Corpus lines come from Spark's file stream source: files are picked up oldest
-first (by modification time), at most ``max_files_per_trigger`` per micro-batch,
+first (by modification time), at most ``max_bytes_per_trigger`` of them per micro-batch,
 and the set of processed files is recorded in the query's checkpoint folder, so a
-restarted query neither loses nor repeats a file. Whole files, and raw files that
+restarted query neither loses nor repeats a file. The number of micro-batches, each of
+which has a fixed cost, thus follows from the data and not from the number of files. Whole files, and raw files that
 may be empty or very large, come from ``sources.arriving_files``.
 
 Sinks that need batch-only operators (the scoring shuffle, writing two
@@ -34,6 +35,8 @@ from topicmill.sources.arriving_files import number_lines
 from topicmill.sources.text_files import file_path_column
 
 BATCH_COL = "batch_id"
+#: A micro-batch ends before the file that takes it over this size; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 
 @dataclass
@@ -41,25 +44,24 @@ class StreamRun:
     """Where a streaming job keeps its outputs and progress."""
 
     checkpoint: str
-    max_files_per_trigger: int = 8
 
 
-def _file_source(spark: SparkSession, max_files_per_trigger: int):
+def _file_source(spark: SparkSession, max_bytes_per_trigger: int):
     # Files are taken oldest first; no file is skipped for its age, so a file
     # delivered late is still read.
     return (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
+            .option("maxBytesPerTrigger", max_bytes_per_trigger).option("latestFirst", "false")
             .option("maxFileAge", "36500d"))
 
 
 def line_file_stream(spark: SparkSession, folder: str, root: str | None = None,
-                     max_files_per_trigger: int = 8) -> DataFrame:
+                     max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """New text files below ``folder`` as lines ``(path, line_no, value)``.
 
     Each file is read whole and split at line feeds, so line numbers are exact;
     a final line feed does not make an extra empty line.
     """
-    files = (_file_source(spark, max_files_per_trigger).load(folder)
+    files = (_file_source(spark, max_bytes_per_trigger).load(folder)
              .select(file_path_column(root).alias("path"), F.col("value")))
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select("path", F.posexplode(F.when(F.col("value") == "", F.array().cast("array<string>"))
