@@ -1,12 +1,15 @@
 """Training behaviour: partition independence, resume after a stop, planted
 topics, and the job's option checks."""
 
+import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from topicmill.operators import em, online
+from topicmill.functions.hashing import md5_starts
+from topicmill.operators import bags, em, online
 from topicmill.operators.inference import infer_topics
 from topicmill.plans import jobs
 from topicmill.plans.pipeline import documents_from_table, prepare
@@ -99,3 +102,18 @@ def test_em_rejects_priors_at_or_below_one(spark):
     counts = spark.createDataFrame([(1, 0, 1)], "doc_id bigint, term_id int, n bigint")
     with pytest.raises(ValueError):
         em.train_em(counts, 1, k=2, alpha=1.0, eta=1.1)
+
+
+def test_start_hash_equals_md5():
+    heads = [f"{seed}:{doc}:{term}:" for seed in (0, 42) for doc in (0, 7, -(2**63), 2**63 - 1, 12345) for term in (0, 99, 9999)]
+    tails = [str(i) for i in (0, 9, 10, 99, 100, 9999)]
+    expected = [[int(hashlib.md5((head + tail).encode()).hexdigest()[:8], 16) for head in heads] for tail in tails]
+    assert md5_starts(pa.array(heads), tails).tolist() == expected
+
+
+def test_start_state_is_made_in_bounded_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame([(d, list(range(50)), [1.0] * 50) for d in range(40)], "doc_id bigint, terms array<int>, n array<double>").coalesce(1)
+    monkeypatch.setattr(bags, "CHUNK_CELLS", 10_000)
+    _, read = bags.with_terms(docs.select("doc_id", "terms", "n"), None, 100)
+    sizes = [len(chunk.terms) for chunk in read(docs.toArrow().to_batches())]
+    assert sum(sizes) == 2000 and max(sizes) * 100 <= 10_000

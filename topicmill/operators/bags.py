@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Term tables of up to this many weights (160 MB) are broadcast.
 BROADCAST_CELLS = 20_000_000
-#: Weights that a task works on at a time (32 MB), unless one document has more.
-CHUNK_CELLS = 4_000_000
+#: Weights that a task works on at a time (16 MB), unless one document has more.
+CHUNK_CELLS = 2_000_000
 
 
 def document_bags(counts: DataFrame) -> DataFrame:
@@ -116,11 +116,11 @@ class Chunk:
     weights: np.ndarray
 
 
-def with_terms(docs: DataFrame, terms: TermTable | None) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[Chunk]]]:
+def with_terms(docs: DataFrame, terms: TermTable | None, k: int | None = None) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[Chunk]]]:
     """``docs(doc_id, terms, n, ...)`` ready for a task, and what the task reads its chunks with.
 
-    Without ``terms`` the chunks carry no weights."""
-    k = terms.k if terms else 1
+    Without ``terms`` the chunks carry no weights; ``k`` is then how many the caller makes for each pair."""
+    k = terms.k if terms else k or 1
     shared = docs.sparkSession.sparkContext.broadcast(terms.array) if terms and terms.array is not None else None
     if terms and terms.table is not None:
         pairs = docs.select("doc_id", F.posexplode("terms").alias("at", "term_id")).join(terms.table, "term_id")

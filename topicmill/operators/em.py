@@ -25,7 +25,6 @@ first 8 hex digits of md5("<seed>:<doc_id>:<term_id>:<topic>").
 
 from __future__ import annotations
 
-import hashlib
 import math
 import sys
 import uuid
@@ -34,17 +33,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from topicmill.functions import hashing
 from topicmill.operators import bags
 from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, term_table, with_terms
 from topicmill.session import ensure_checkpoint_dir
 
 # Tasks run this module's functions in workers that need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(hashing)
 
 _ROW = "doc_id bigint, terms array<int>, n array<double>, weights array<double>, ll double, term_id bigint, sums array<double>"
 
@@ -69,12 +71,10 @@ class EMResult:
 
 
 def _hash_start(chunk: Chunk, k: int, seed: int) -> np.ndarray:
-    """The unnormalised responsibilities of the start, one row for each pair."""
-    topics = [str(i).encode() for i in range(k)]
-    ids = chunk.rows.column("doc_id").to_pylist()
-    starts = [f"{seed}:{ids[d]}:{t}:".encode() for d, t in zip(chunk.doc.tolist(), chunk.terms.tolist())]
-    digests = b"".join([hashlib.md5(start + topic).digest()[:4] for start in starts for topic in topics])
-    return np.frombuffer(digests, ">u4").reshape(-1, k) + 1.0
+    """The unnormalised responsibilities of the start, one row for each topic."""
+    ids = chunk.rows.column("doc_id").cast(pa.string()).take(pa.array(chunk.doc))
+    heads = pc.binary_join_element_wise(str(seed), ids, pa.array(chunk.terms).cast(pa.string()), "", ":")
+    return hashing.md5_starts(heads, [str(i) for i in range(k)]) + 1.0
 
 
 def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta: float, vocab_size: int, seed: int) -> DataFrame:
@@ -82,8 +82,11 @@ def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta:
 
     ``ll`` is the log-likelihood of the state that was read. Without ``terms`` the pass makes the start state.
     """
-    docs, read = with_terms(docs, terms)
+    spark = docs.sparkSession
     divisor = terms.totals() + vocab_size * (eta - 1.0) if terms else None
+    # Topics are worked on one after the other: each has its row, of terms here and of pairs in the tasks.
+    shares = spark.sparkContext.broadcast(np.ascontiguousarray(((terms.array + (eta - 1.0)) / divisor).T)) if terms and terms.array is not None else None
+    docs, read = with_terms(docs, None if shares else terms, k)
     dense = vocab_size * k <= bags.BROADCAST_CELLS
 
     def term_rows(found: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -93,29 +96,31 @@ def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta:
     schema = pa.schema({"doc_id": pa.int64(), "terms": pa.list_(pa.int32()), "n": numbers, "weights": numbers, "ll": pa.float64(), "term_id": pa.int64(), "sums": numbers})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((vocab_size, k)) if dense else None
+        total = np.zeros((k, vocab_size)) if dense else None
         for chunk in read(batches):
             if divisor is None:
                 r, scale = _hash_start(chunk, k, seed), 1.0
             else:
                 own = chunk.rows.column("weights").flatten().to_numpy().reshape(-1, k)
-                r = (chunk.weights + (eta - 1.0)) / divisor
-                r *= (own + (alpha - 1.0))[chunk.doc]
+                r = np.empty((k, len(chunk.terms)))
+                for i, row in enumerate(r):
+                    share = shares.value[i].take(chunk.terms) if shares else (chunk.weights[:, i] + (eta - 1.0)) / divisor[i]
+                    np.multiply(share, (own[:, i] + (alpha - 1.0)).take(chunk.doc), out=row)
                 scale = (own.sum(axis=1) + k * (alpha - 1.0))[chunk.doc]
-            every = r.sum(axis=1)
+            every = r.sum(axis=0)
             ll = np.add.reduceat(chunk.n * np.log(every / scale), chunk.first)
-            r *= (chunk.n / every)[:, None]
-            weights = lists(np.add.reduceat(r, chunk.first, axis=0))
+            r *= chunk.n / every
+            weights = lists(np.stack([np.add.reduceat(row, chunk.first) for row in r], axis=1))
             kept = [chunk.rows.column(f.name).cast(f.type) for f in list(schema)[:3]]
             yield pa.RecordBatch.from_arrays([*kept, weights, pa.array(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
-            found, sums = add_rows(chunk.terms, r)
             if dense:
-                total[found] += sums
+                for sums, row in zip(total, r):
+                    sums += np.bincount(chunk.terms, row, vocab_size)
             else:
-                yield term_rows(found, sums)
+                yield term_rows(*add_rows(chunk.terms, r.T))
         if dense:
-            held = np.flatnonzero(total.any(axis=1))
-            yield term_rows(held, total[held])
+            held = np.flatnonzero(total.any(axis=0))
+            yield term_rows(held, np.ascontiguousarray(total[:, held].T))
 
     return docs.mapInArrow(run, _ROW)
 
