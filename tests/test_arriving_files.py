@@ -79,3 +79,15 @@ def test_whole_files_arrive_unchanged(spark, scratch, deliver):
     query = files.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     assert {r["path"]: r["text"] for r in spark.read.parquet(f"{scratch}/out").collect()} == texts
+
+
+def test_small_files_share_tasks(spark, scratch, deliver):
+    for i in range(600):
+        deliver(f"{i}.txt", b"%d word\n" % i, 1_000)
+    lines = arriving_lines(spark, f"{scratch}/in", log=f"{scratch}/arrived", root=f"{scratch}/in")
+    tasks = []
+    query = lines.writeStream.foreachBatch(lambda df, _: tasks.append((df.rdd.getNumPartitions(), df.count(), df.select("path").distinct().count())))
+    query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    (parts, rows, files), = tasks
+    assert spark.sparkContext.defaultParallelism <= parts <= 20
+    assert rows == files == 600

@@ -3,6 +3,7 @@
 Spark's own file stream skips empty files and numbers no lines. This source
 delivers every file once, empty ones included. Large files are read in pieces by
 several tasks, and each line tells its piece, so that exact line numbers follow.
+Small files share a task, as each task costs time and reports to the driver.
 
 Which files each micro-batch takes is written to a log folder before the batch
 starts. The offset of the stream is the number of the last list. After a stop, a
@@ -29,6 +30,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.window import Window
 
 PIECE_BYTES = 32 << 20
+#: Opening a file takes about as long as reading this much.
+OPEN_BYTES = 256 << 10
 _ROWS = 1 << 14
 _LINE_END = re.compile(rb"\r\n?|\n")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -61,18 +64,40 @@ def piece_lines(file, low: int, high: int) -> list[bytes]:
 
 
 @dataclass
-class _Piece(InputPartition):
+class _Piece:
     path: str
     modified: float
     low: int
     high: int
 
 
+@dataclass
+class _Pieces(InputPartition):
+    """What one task reads."""
+
+    pieces: list[_Piece]
+
+
+def shared_out(pieces: list[_Piece], most: int, tasks: int) -> list[_Pieces]:
+    """``pieces`` in order, for at least ``tasks`` tasks where there is enough to read, of about ``most`` bytes at most."""
+    costs = [piece.high - piece.low + OPEN_BYTES for piece in pieces]
+    room = min(most, sum(costs) // tasks)
+    parts, held = [], 0
+    for piece, cost in zip(pieces, costs):
+        if not parts or held + cost > room:
+            parts.append(_Pieces([]))
+            held = 0
+        parts[-1].pieces.append(piece)
+        held += cost
+    return parts
+
+
 class _ArrivingLines(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.folder, self.log, self.root = options["path"], options["log"], options.get("root")
         self.whole = options.get("whole") == "true"
         self.piece = int(options.get("pieceBytes", PIECE_BYTES))
+        self.tasks = int(options.get("tasks", 1))
 
     def _lists(self) -> list[int]:
         storage, log = fs.FileSystem.from_uri(self.log)
@@ -110,36 +135,41 @@ class _ArrivingLines(DataSourceStreamReader):
         storage.move(f"{log}/{last + 1}.part", f"{log}/{last + 1}.json")
         return {"list": last + 1}
 
-    def partitions(self, start: dict, end: dict) -> list[_Piece]:
-        return [
+    def partitions(self, start: dict, end: dict) -> list[_Pieces]:
+        pieces = [
             _Piece(path, modified, low, size if self.whole else min(low + self.piece, size))
             for number in range(start["list"] + 1, end["list"] + 1)
             for path, modified, size in self._list(number)
             for low in ([0] if self.whole else range(0, max(size, 1), self.piece))
         ]
+        return shared_out(pieces, self.piece, self.tasks)
 
-    def read(self, partition: _Piece) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Pieces) -> Iterator[pa.RecordBatch]:
         storage, _ = fs.FileSystem.from_uri(self.folder)
-        with storage.open_input_file(partition.path) as file:
-            lines = [file.read()] if self.whole else piece_lines(file, partition.low, partition.high)
-        name = partition.path
+        for piece in partition.pieces:
+            yield from self._read_piece(storage, piece)
+
+    def _read_piece(self, storage: fs.FileSystem, piece: _Piece) -> Iterator[pa.RecordBatch]:
+        with storage.open_input_file(piece.path) as file:
+            lines = [file.read()] if self.whole else piece_lines(file, piece.low, piece.high)
+        name = piece.path
         if self.root:
             name = name.removeprefix(fs.FileSystem.from_uri(self.root)[1].rstrip("/") + "/")
-        modified = datetime.fromtimestamp(partition.modified, timezone.utc)
+        modified = datetime.fromtimestamp(piece.modified, timezone.utc)
         # A file without lines is told by one row with number 0.
-        first, lines = (1, lines) if lines or partition.low else (0, [None])
+        first, lines = (1, lines) if lines or piece.low else (0, [None])
         for at in range(0, len(lines), _ROWS):
             own = [None if line is None else line.decode("utf-8", "replace") for line in lines[at : at + _ROWS]]
             n = len(own)
             columns = [
-                pa.array([name] * n), pa.array([modified] * n, pa.timestamp("us", "UTC")), pa.array([partition.low] * n, pa.int64()),
+                pa.array([name] * n), pa.array([modified] * n, pa.timestamp("us", "UTC")), pa.array([piece.low] * n, pa.int64()),
                 pa.array(range(at + first, at + first + n), pa.int64()), pa.array(own, pa.string()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["path", "modified_at", "piece", "line_in_piece", "value"])
 
 
 class ArrivingFiles(DataSource):
-    """Options: ``path``, the folder; ``log``, where the lists of files are kept; ``root``, to which paths are relative; ``pieceBytes``; ``whole``, true for one row per file."""
+    """Options: ``path``, the folder; ``log``, where the lists of files are kept; ``root``, to which paths are relative; ``pieceBytes``; ``tasks``, how many should have work at least; ``whole``, true for one row per file."""
 
     @classmethod
     def name(cls) -> str:
@@ -154,7 +184,7 @@ class ArrivingFiles(DataSource):
 
 def _arriving(spark: SparkSession, folder: str, log: str, root: str | None, **options: str) -> DataFrame:
     spark.dataSource.register(ArrivingFiles)
-    options |= {"log": log} | ({"root": root} if root else {})
+    options |= {"log": log, "tasks": str(spark.sparkContext.defaultParallelism)} | ({"root": root} if root else {})
     return spark.readStream.format(ArrivingFiles.name()).options(**options).load(folder)
 
 
