@@ -3,6 +3,7 @@ topics, and the job's option checks."""
 
 import hashlib
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -117,3 +118,22 @@ def test_start_state_is_made_in_bounded_pieces(spark, monkeypatch):
     _, read = bags.with_terms(docs.select("doc_id", "terms", "n"), None, 100)
     sizes = [len(chunk.terms) for chunk in read(docs.toArrow().to_batches())]
     assert sum(sizes) == 2000 and max(sizes) * 100 <= 10_000
+
+
+def test_documents_are_counted_without_a_row_for_each_of_their_words(spark):
+    """Rows that share an id are one document, also when they reach a task in several batches, and one without known terms stays."""
+    rows = [(i % 3, [f"w{j % (i + 2)}" for j in range(6)] + ["new"]) for i in range(20)] + [(7, ["new"]), (8, [])]
+    tokens = spark.createDataFrame(rows, "doc_id bigint, tokens array<string>")
+    vocab = spark.createDataFrame([(i, f"w{i}") for i in range(6)], "term_id int, term string")
+    expected = {d: Counter(int(t[1:]) for i, ts in rows if i == d for t in ts if t != "new") for d in (0, 1, 2, 7, 8)}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = bags.token_bags(tokens, vocab, 6).collect()
+        totals = {r["term"]: (r["term_count"], r["n_rows"]) for r in bags.term_totals(tokens).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(found) == 5
+    assert {r["doc_id"]: dict(zip(r["terms"], r["n"])) for r in found} == expected
+    words = {t for _, ts in rows for t in ts}
+    assert totals == {w: (sum(ts.count(w) for _, ts in rows), sum(w in ts for _, ts in rows)) for w in words}
