@@ -29,8 +29,9 @@ from pyspark.sql.window import Window
 
 from topicmill.functions.text import day_of_path
 from topicmill.operators import parsing, reports
+from topicmill.operators.bags import term_totals
 from topicmill.operators.model import TopicModel
-from topicmill.operators.tokens import remove_stopwords, tokenize
+from topicmill.operators.tokens import tokenize, without_stopwords
 from topicmill.sources.arriving_files import number_lines
 from topicmill.sources.text_files import file_path_column
 
@@ -204,13 +205,8 @@ def vocabulary_counts(lines: DataFrame, stop_words: list[str], counts_out: str,
     tokens. Each line contributes its tokens to ``term_count`` and its
     distinct tokens to ``n_lines``; the sums are streaming state."""
     docs = parsing.parse_documents(lines.select("path", "line_no", "value"))
-    toks = remove_stopwords(tokenize(docs.select("path", "line_no", "doc_id", "text"), "whitespace"), stop_words)
-    marks = F.concat(F.transform("tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("l"))),
-                     F.transform(F.array_distinct("tokens"),
-                                 lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("l"))))
-    rows = toks.select(F.explode(marks).alias("m")).select("m.term", "m.n", "m.l")
-    counts = rows.groupBy("term").agg(F.sum("n").cast("bigint").alias("term_count"),
-                                      F.sum("l").cast("bigint").alias("n_lines"))
+    totals = without_stopwords(term_totals(tokenize(docs.select("text"), "whitespace")), stop_words)
+    counts = totals.withColumnRenamed("n_rows", "n_lines")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_batch(df, counts_out, batch_id)
