@@ -26,6 +26,17 @@ def test_final_blank_lines_are_lines(spark, tmp_path):
     assert jobs.read_batches(spark, str(tmp_path / "bad"), "path string").count() == 2
 
 
+def test_many_small_files_are_not_listed_by_a_task_each(spark, tmp_path):
+    for i in range(40):
+        _put(tmp_path, f"in/{i}.txt", f"{i} word\n")
+    lines, run = jobs.line_file_stream(spark, str(tmp_path / "in")), jobs.StreamRun(checkpoint=str(tmp_path / "state"))
+    query = jobs.validate_lines(lines, str(tmp_path / "good"), str(tmp_path / "bad"), run)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 40
+    assert jobs.read_batches(spark, str(tmp_path / "good"), "path string").count() == 40
+
+
 def test_daily_counts_take_any_day_and_survive_a_replay(spark, tmp_path):
     mixtures = [("in/dt=2026-04-01/a.txt", [0.9, 0.1]), ("in/dt=2026-01-01/b.txt", [0.2, 0.8]), ("in/dt=2027-12-31/c.txt", [0.9, 0.1])]
     for batch in (0, 1, 2, 1):  # batch 1 is written again, as after a failure

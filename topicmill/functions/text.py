@@ -17,10 +17,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A line holds an id and some text when a separator is followed, anywhere later,
-# by a character that is not a separator.
-_HAS_TWO_FIELDS = r"(?s)[ \t].*[^ \t]"
-
 # The six ASCII white-space characters the training tokenizer splits at.
 ASCII_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
@@ -49,25 +45,32 @@ def _value(col: str | Column) -> Column:
 
 
 def has_id_and_text(value: str | Column = "value") -> Column:
-    """True when the line has at least two separator-delimited fields."""
-    return _value(value).rlike(_HAS_TWO_FIELDS)
+    """True when the line has at least two separator-delimited fields.
+
+    That is, a separator is followed, anywhere later, by a character that is not one.
+    """
+    trimmed = F.rtrim(_value(value), F.lit(" \t"))
+    return trimmed.contains(" ") | trimmed.contains("\t")
 
 
 def line_head(value: str | Column = "value") -> Column:
     """The part of the line before its first space or tab."""
-    return F.split(_value(value), "[ \\t]", 2).getItem(0)
+    return F.substring_index(F.substring_index(_value(value), " ", 1), "\t", 1)
 
 
 def line_text(value: str | Column = "value") -> Column:
     """Everything after the first space or tab, unchanged (null if none)."""
-    return F.try_element_at(F.split(_value(value), "[ \\t]", 2), F.lit(2))
+    head, line = F.length(line_head(value)), _value(value)
+    return F.when(head < F.length(line), F.substr(line, head + 2))
 
 
 def doc_id_of(value: str | Column = "value") -> Column:
     """Parse the id of a line that has two fields; null for a bad id."""
-    trimmed = F.regexp_replace(line_head(value), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    head, number = line_head(value), "^[+-]?[0-9]+$"
+    trimmed = F.regexp_replace(head, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
     ascii_digits = F.translate(trimmed, _DIGITS_FROM, _DIGITS_TO)
-    return F.when(ascii_digits.rlike("^[+-]?[0-9]+$"), ascii_digits.try_cast("bigint"))
+    # Few ids need their margins cut or their digits translated.
+    return F.when(head.rlike(number), head.try_cast("bigint")).when(ascii_digits.rlike(number), ascii_digits.try_cast("bigint"))
 
 
 def source_of_path(path: str | Column = "path") -> Column:
@@ -90,12 +93,12 @@ def whitespace_tokens(text: str | Column = "text") -> Column:
     not split. Empty pieces are dropped, order and repeats are kept.
     """
     lowered = F.lower(_value(text))
-    return F.filter(F.split(lowered, ASCII_WHITESPACE_RUN), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(lowered, ASCII_WHITESPACE_RUN), "")
 
 
 def single_space_tokens(text: str | Column = "text") -> Column:
     """Split at each single space, keeping case; tabs stay inside tokens."""
-    return F.filter(F.split(_value(text), " "), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(_value(text), " "), "")
 
 
 def word_tokens(text: str | Column = "text") -> Column:

@@ -20,6 +20,8 @@ changed rows per batch (``update`` mode) into a change log, and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +64,9 @@ def line_file_stream(spark: SparkSession, folder: str, root: str | None = None,
     Each file is read whole and split at line feeds, so line numbers are exact;
     a final line feed does not make an extra empty line.
     """
-    files = (_file_source(spark, max_bytes_per_trigger).load(folder)
-             .select(file_path_column(root).alias("path"), F.col("value")))
+    with _few_listing_tasks(spark):
+        files = (_file_source(spark, max_bytes_per_trigger).load(folder)
+                 .select(file_path_column(root).alias("path"), F.col("value")))
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select("path", F.posexplode(F.when(F.col("value") == "", F.array().cast("array<string>"))
                                               .otherwise(F.split(body, "\n", -1))).alias("pos", "value"))
@@ -99,9 +102,23 @@ def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: str)
     return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", BATCH_COL)
 
 
-def _run(query, once: bool):
-    if once:
-        query.awaitTermination()
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List many files in as many tasks as run at once; Spark would start one for each file of every micro-batch."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _run(spark: SparkSession, writer, once: bool):
+    with _few_listing_tasks(spark):
+        query = writer.start()
+        if once:
+            query.awaitTermination()
     return query
 
 
@@ -118,7 +135,7 @@ def validate_lines(lines: DataFrame, parsed_out: str, quarantine_out: str, run:
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+    return _run(lines.sparkSession, writer, once)
 
 
 def take_in_files(lines: DataFrame, parsed_out: str, quarantine_out: str, files_out: str, run: StreamRun, once: bool = True):
@@ -150,7 +167,7 @@ def take_in_files(lines: DataFrame, parsed_out: str, quarantine_out: str, files_
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+    return _run(lines.sparkSession, writer, once)
 
 
 def _by_day(mixtures: DataFrame) -> DataFrame:
@@ -184,7 +201,7 @@ def score_lines(model: TopicModel, lines: DataFrame, mixtures_out: str, quaranti
     writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+    return _run(lines.sparkSession, writer, once)
 
 
 def score_files(model: TopicModel, files: DataFrame, mixtures_out: str, run: StreamRun, once: bool = True):
@@ -197,7 +214,7 @@ def score_files(model: TopicModel, files: DataFrame, mixtures_out: str, run: Str
     writer = files.writeStream.foreachBatch(batch).option("checkpointLocation", run.checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+    return _run(files.sparkSession, writer, once)
 
 
 def vocabulary_counts(lines: DataFrame, stop_words: list[str], counts_out: str, run: StreamRun, once: bool = True):
@@ -215,7 +232,7 @@ def vocabulary_counts(lines: DataFrame, stop_words: list[str], counts_out: str,
               .option("checkpointLocation", run.checkpoint))
     if once:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+    return _run(lines.sparkSession, writer, once)
 
 
 def daily_topic_counts(spark: SparkSession, days_folder: str) -> DataFrame:
