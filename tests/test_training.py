@@ -5,6 +5,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,12 @@ def test_documents_are_counted_without_a_row_for_each_of_their_words(spark):
     assert {r["doc_id"]: dict(zip(r["terms"], r["n"])) for r in found} == expected
     words = {t for _, ts in rows for t in ts}
     assert totals == {w: (sum(ts.count(w) for _, ts in rows), sum(w in ts for _, ts in rows)) for w in words}
+
+
+def test_documents_between_updates_hold_their_pairs_as_bytes(spark):
+    counts = spark.createDataFrame([(d, t, (d * t) % 3 + 1) for d in range(6) for t in range(5)], "doc_id long, term_id int, n int")
+    docs = em.train_em(counts, vocab_size=5, k=2, max_iter=1).docs
+    assert [docs.schema[c].dataType.simpleString() for c in ("terms", "n")] == ["binary", "binary"]
+    for row in docs.collect():
+        pairs = dict(zip(np.frombuffer(row.terms, np.int32).tolist(), np.frombuffer(row.n).tolist()))
+        assert pairs == {t: (row.doc_id * t) % 3 + 1 for t in range(5)}

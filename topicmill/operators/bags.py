@@ -176,6 +176,22 @@ def lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
 
 
+def packed(column: pa.ListArray) -> pa.BinaryArray:
+    """The numbers of each list as plain bytes."""
+    values = column.flatten().to_numpy()
+    ends = np.cumsum(np.r_[0, pc.list_value_length(column).to_numpy()]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array, dtype: type) -> pa.Array:
+    """The lists that :func:`packed` made bytes of; lists stay as they are."""
+    if not pa.types.is_binary(column.type):
+        return column
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: ends[-1]].view(dtype)
+    return pa.ListArray.from_arrays(pa.array(ends // values.itemsize), pa.array(values))
+
+
 def add_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` and, for each, the sum of its ``rows``."""
     found, place = np.unique(keys, return_inverse=True)
@@ -218,6 +234,9 @@ def with_terms(docs: DataFrame, terms: TermTable | None, k: int | None = None) -
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         for batch in batches:
+            for name, dtype in (("terms", np.int32), ("n", np.float64)):
+                at = batch.schema.get_field_index(name)
+                batch = batch.set_column(at, name, _unpacked(batch.column(at), dtype))
             for rows, own in _slices(batch, "terms", CHUNK_CELLS // k):
                 ids = _flat(rows.column("terms"))
                 if shared is not None:

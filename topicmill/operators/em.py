@@ -41,21 +41,22 @@ from pyspark.sql.utils import AnalysisException
 
 from topicmill.functions import hashing
 from topicmill.operators import bags
-from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, term_table, with_terms
+from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, packed, term_table, with_terms
 from topicmill.session import ensure_checkpoint_dir
 
 # Tasks run this module's functions in workers that need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(hashing)
 
-_ROW = "doc_id bigint, terms array<int>, n array<double>, weights array<double>, ll double, term_id bigint, sums array<double>"
+_ROW = "doc_id bigint, {pairs}, weights array<double>, ll double, term_id bigint, sums array<double>"
 
 
 @dataclass
 class EMResult:
     """The state after the last update.
 
-    ``docs``: ``(doc_id, terms, n, weights)``, the counts and N_dk of each document.
+    ``docs``: ``(doc_id, terms, n, weights)``, the counts and N_dk of each document; ``terms`` and ``n``
+    are :func:`~topicmill.operators.bags.packed` unless N_wk is too large for an array.
     ``terms``: N_wk. ``trace[i]``: summed log-likelihood after i updates.
     """
 
@@ -93,26 +94,36 @@ def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta:
         return pa.RecordBatch.from_arrays([*(pa.nulls(len(found), t) for t in schema.types[:5]), pa.array(found.astype(np.int64)), lists(sums)], schema=schema)
 
     numbers = pa.list_(pa.float64())
-    schema = pa.schema({"doc_id": pa.int64(), "terms": pa.list_(pa.int32()), "n": numbers, "weights": numbers, "ll": pa.float64(), "term_id": pa.int64(), "sums": numbers})
+    # Each update reads and writes every pair, and Spark moves bytes as a whole but lists number by number.
+    types = (pa.binary(), pa.binary()) if dense else (pa.list_(pa.int32()), numbers)
+    schema = pa.schema({"doc_id": pa.int64(), "terms": types[0], "n": types[1], "weights": numbers, "ll": pa.float64(), "term_id": pa.int64(), "sums": numbers})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((k, vocab_size)) if dense else None
+        space = np.empty(0)  # used again for every chunk, as fresh memory costs more than the sums
         for chunk in read(batches):
             if divisor is None:
                 r, scale = _hash_start(chunk, k, seed), 1.0
             else:
                 own = chunk.rows.column("weights").flatten().to_numpy().reshape(-1, k)
-                r = np.empty((k, len(chunk.terms)))
+                pairs = len(chunk.terms)
+                if space.size < (k + 1) * pairs:
+                    space = np.empty((k + 1) * pairs)
+                r, mixed = space[: k * pairs].reshape(k, pairs), space[k * pairs : (k + 1) * pairs]
                 for i, row in enumerate(r):
-                    share = shares.value[i].take(chunk.terms) if shares else (chunk.weights[:, i] + (eta - 1.0)) / divisor[i]
-                    np.multiply(share, (own[:, i] + (alpha - 1.0)).take(chunk.doc), out=row)
+                    if shares:
+                        np.take(shares.value[i], chunk.terms, out=row, mode="clip")  # no id is out of range; other modes copy
+                    else:
+                        np.divide(chunk.weights[:, i] + (eta - 1.0), divisor[i], out=row)
+                    row *= np.take(own[:, i] + (alpha - 1.0), chunk.doc, out=mixed, mode="clip")
                 scale = (own.sum(axis=1) + k * (alpha - 1.0))[chunk.doc]
             every = r.sum(axis=0)
             ll = np.add.reduceat(chunk.n * np.log(every / scale), chunk.first)
             r *= chunk.n / every
             weights = lists(np.stack([np.add.reduceat(row, chunk.first) for row in r], axis=1))
-            kept = [chunk.rows.column(f.name).cast(f.type) for f in list(schema)[:3]]
-            yield pa.RecordBatch.from_arrays([*kept, weights, pa.array(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
+            ids, *kept = (chunk.rows.column(f.name) for f in list(schema)[:3])
+            kept = [packed(x) if dense else x.cast(t) for x, t in zip(kept, types)]
+            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), *kept, weights, pa.array(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
             if dense:
                 for sums, row in zip(total, r):
                     sums += np.bincount(chunk.terms, row, vocab_size)
@@ -122,7 +133,7 @@ def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta:
             held = np.flatnonzero(total.any(axis=0))
             yield term_rows(held, np.ascontiguousarray(total[:, held].T))
 
-    return docs.mapInArrow(run, _ROW)
+    return docs.mapInArrow(run, _ROW.format(pairs="terms binary, n binary" if dense else "terms array<int>, n array<double>"))
 
 
 class _Slots:
