@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicmill.functions.hashing import md5_starts
+from topicmill.functions.text import lowered
 from topicmill.operators import bags, em, online
+from topicmill.operators.tokens import tokenize
 from topicmill.operators.inference import infer_topics
 from topicmill.plans import jobs
 from topicmill.plans.pipeline import documents_from_table, prepare
@@ -147,3 +149,13 @@ def test_documents_between_updates_hold_their_pairs_as_bytes(spark):
     for row in docs.collect():
         pairs = dict(zip(np.frombuffer(row.terms, np.int32).tolist(), np.frombuffer(row.n).tolist()))
         assert pairs == {t: (row.doc_id * t) % 3 + 1 for t in range(5)}
+
+
+def test_texts_are_counted_like_their_words(spark):
+    texts = spark.createDataFrame([(1, " A b\t\nB c "), (2, ""), (1, "c\x0b d\x1ce \r\n"), (3, None)], "doc_id bigint, text string")
+    vocab = spark.createDataFrame([(0, "b"), (1, "c"), (2, " d\x1ce")], "term_id int, term string")
+    found = []
+    for words in (texts.select("doc_id", lowered("text").alias("tokens")), tokenize(texts, "whitespace")):
+        held = {r["doc_id"]: dict(zip(r["terms"], r["n"])) for r in bags.token_bags(words, vocab, 3).collect()}
+        found.append((held, sorted(map(tuple, bags.term_totals(words).collect()))))
+    assert found[0] == found[1] and found[0][0] == {1: {0: 2, 1: 2, 2: 1}, 2: {}, 3: {}}

@@ -86,14 +86,23 @@ def day_of_path(path: str | Column = "path") -> Column:
     return F.try_to_date(F.regexp_extract(c, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1), "yyyy-MM-dd")
 
 
+def lowered(text: str | Column = "text") -> Column:
+    """The text in lower case, empty if null."""
+    return F.lower(_value(text))
+
+
+def split_at_whitespace(text: str | Column) -> Column:
+    """The pieces of a text between runs of ASCII white space, without empty ones."""
+    return F.array_remove(F.split(text, ASCII_WHITESPACE_RUN), "")
+
+
 def whitespace_tokens(text: str | Column = "text") -> Column:
     """Lower-case the text and split it at runs of ASCII white space.
 
     Punctuation stays attached to words; no-break and ideographic spaces do
     not split. Empty pieces are dropped, order and repeats are kept.
     """
-    lowered = F.lower(_value(text))
-    return F.array_remove(F.split(lowered, ASCII_WHITESPACE_RUN), "")
+    return split_at_whitespace(lowered(text))
 
 
 def single_space_tokens(text: str | Column = "text") -> Column:

@@ -22,7 +22,9 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from topicmill.functions.text import split_at_whitespace
 from topicmill.operators.vocabulary import BROADCAST_VOCAB_MAX, token_vocab_counts
 from topicmill.session import shuffle_partitions
 
@@ -33,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROADCAST_CELLS = 20_000_000
 #: Weights that a task works on at a time (16 MB), unless one document has more.
 CHUNK_CELLS = 2_000_000
+#: Pairs of a document and a term that it works on at a time, so that each topic's row of them stays in the processor's cache.
+CHUNK_PAIRS = 1 << 16
 
 
 def document_bags(counts: DataFrame) -> DataFrame:
@@ -46,19 +50,22 @@ def document_bags(counts: DataFrame) -> DataFrame:
 def term_totals(tokens: DataFrame) -> DataFrame:
     """``(term, term_count, n_rows)``: how often each term occurs in the lists of ``tokens``, and how many of them hold it.
 
+    ``tokens`` may also have texts in place of lists; see :func:`token_bags`.
     Tasks add up their rows in batches, so only distinct terms are aggregated and shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_split, batches):
             for rows, sizes in _slices(batch, "tokens", CHUNK_CELLS):
                 terms = rows.column("tokens").flatten().dictionary_encode()
                 place, found = terms.indices.to_numpy(), len(terms.dictionary)
                 in_rows = np.sort(np.repeat(np.arange(len(sizes)), sizes) * found + place)
                 once = in_rows[np.flatnonzero(np.diff(in_rows, prepend=-1))]
                 counts = (np.bincount(x, minlength=found).astype(np.int64) for x in (place, once % max(found, 1)))
-                yield pa.RecordBatch.from_arrays([terms.dictionary, *map(pa.array, counts)], ["term", "n", "rows"])
+                found = pa.RecordBatch.from_arrays([terms.dictionary, *map(pa.array, counts)], ["term", "n", "rows"])
+                yield found.filter(pc.not_equal(terms.dictionary, "")) if texts else found
 
+    texts = _are_texts(tokens)
     parts = tokens.select("tokens").mapInArrow(count, "term string, n bigint, rows bigint")
     return parts.groupBy("term").agg(F.sum("n").alias("term_count"), F.sum("rows").alias("n_rows"))
 
@@ -69,9 +76,14 @@ def token_bags(tokens: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFram
     Only terms of ``vocab(term_id, term)`` are kept, and a document without any has empty lists. Rows that share an
     id are one document. Each task counts the terms of its own rows, so what is shuffled is at most
     one row for each document and batch, however often the id or a term occurs.
+
+    ``tokens`` may also have texts in place of lists, which are then split at ASCII white space in the tasks:
+    Spark moves a text as a whole but a list word by word.
     """
     tokens = tokens.select(F.col("doc_id").cast("bigint").alias("doc_id"), "tokens")
     if vocab_size > BROADCAST_VOCAB_MAX:
+        if _are_texts(tokens):
+            tokens = tokens.select("doc_id", split_at_whitespace("tokens").alias("tokens"))
         pair = F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id").cast("int").alias("term_id"), F.col("n").cast("double").alias("n")))
         found = token_vocab_counts(tokens, vocab, vocab_size).groupBy("doc_id").agg(F.collect_list(pair).alias("pairs"))
         return found.select("doc_id", F.col("pairs.term_id").alias("terms"), F.col("pairs.n").alias("n"))
@@ -80,7 +92,7 @@ def token_bags(tokens: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, ids = words.value
-        for batch in batches:
+        for batch in map(_split, batches):
             for rows, sizes in _slices(batch, "tokens", CHUNK_CELLS):
                 at = pc.index_in(rows.column("tokens").flatten(), value_set=terms)
                 held = at.is_valid().to_numpy(zero_copy_only=False)
@@ -106,6 +118,16 @@ def token_bags(tokens: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFram
     return parts.sortWithinPartitions("doc_id").mapInArrow(merge, row)
 
 
+def _are_texts(tokens: DataFrame) -> bool:
+    return tokens.schema["tokens"].dataType == StringType()
+
+
+def _split(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with its texts as lists of words; white space at the ends of a text leaves empty words."""
+    at = batch.schema.get_field_index("tokens")
+    return batch if pa.types.is_list(batch.column(at).type) else batch.set_column(at, "tokens", pc.ascii_split_whitespace(batch.column(at)))
+
+
 def _merged(ids: pa.Array, row: np.ndarray, terms: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """One row for each distinct id, in order of appearance; ``row`` is the place in ``ids`` that a term and its count belong to."""
     names = ids.dictionary_encode(null_encoding="encode")
@@ -155,9 +177,16 @@ class TermTable:
         row = self.table.agg(*[F.sum(F.col("weights")[i]) for i in range(self.k)]).collect()[0]
         return np.array([x or 0.0 for x in row])
 
+    def part(self, columns: slice) -> TermTable:
+        """Some neighbouring columns as a table of their own."""
+        k = columns.stop - columns.start
+        if self.array is not None:
+            return TermTable(k, np.ascontiguousarray(self.array[:, columns]))
+        return TermTable(k, table=self.table.select("term_id", F.slice("weights", columns.start + 1, k).alias("weights")))
+
 
 def term_table(sums: DataFrame, k: int, size: int, store: Callable[[DataFrame], DataFrame]) -> TermTable:
-    """The element-wise sums of ``sums(term_id, weights)``; ``store`` writes a table that is too large for an array."""
+    """The element-wise sums of ``sums(term_id, weights)``, lists or :func:`packed`; ``store`` writes a table that is too large for an array."""
     added = sums.repartition("term_id").mapInArrow(_add_up(k), "term_id bigint, weights array<double>")
     if size * k > BROADCAST_CELLS:
         return TermTable(k, table=store(added))
@@ -183,7 +212,7 @@ def packed(column: pa.ListArray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
 
-def _unpacked(column: pa.Array, dtype: type) -> pa.Array:
+def unpacked(column: pa.Array, dtype: type) -> pa.Array:
     """The lists that :func:`packed` made bytes of; lists stay as they are."""
     if not pa.types.is_binary(column.type):
         return column
@@ -192,6 +221,16 @@ def _unpacked(column: pa.Array, dtype: type) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends // values.itemsize), pa.array(values))
 
 
+def with_lists(docs: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and the lists of ``column``, which are :func:`packed` doubles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, column, unpacked(batch.column(1), np.float64))
+
+    return docs.select("doc_id", column).mapInArrow(run, f"doc_id bigint, {column} array<double>")
+
+
 def add_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` and, for each, the sum of its ``rows``."""
     found, place = np.unique(keys, return_inverse=True)
@@ -203,7 +242,7 @@ def _add_up(k: int):
         keys, rows = np.empty(0, np.int64), np.empty((0, k))
         for batch in batches:
             if batch.num_rows:
-                keys, rows = add_rows(np.r_[keys, batch.column(0).to_numpy()], np.r_[rows, _flat(batch.column(1)).reshape(-1, k)])
+                keys, rows = add_rows(np.r_[keys, batch.column(0).to_numpy()], np.r_[rows, _flat(unpacked(batch.column(1), np.float64)).reshape(-1, k)])
         yield pa.RecordBatch.from_arrays([pa.array(keys), lists(rows)], ["term_id", "weights"])
 
     return run
@@ -236,8 +275,8 @@ def with_terms(docs: DataFrame, terms: TermTable | None, k: int | None = None) -
         for batch in batches:
             for name, dtype in (("terms", np.int32), ("n", np.float64)):
                 at = batch.schema.get_field_index(name)
-                batch = batch.set_column(at, name, _unpacked(batch.column(at), dtype))
-            for rows, own in _slices(batch, "terms", CHUNK_CELLS // k):
+                batch = batch.set_column(at, name, unpacked(batch.column(at), dtype))
+            for rows, own in _slices(batch, "terms", min(CHUNK_CELLS // k, CHUNK_PAIRS)):
                 ids = _flat(rows.column("terms"))
                 if shared is not None:
                     weights = shared.value[ids]

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import lowered
 from topicmill.operators.bags import term_totals, token_bags
 from topicmill.operators.parsing import parse_documents
 from topicmill.operators.tokens import remove_stopwords, stop_list, tokenize, without_stopwords
@@ -80,13 +81,15 @@ def prepare(docs: DataFrame, size: int | None = 10000, extra_stop_words: DataFra
     """
     words = stop_list(extra_stop_words) if use_stop_words else None
     every = tokenize(docs.select("doc_id", "text"), tokenizer)
-    stats = term_totals(every)
+    # The tasks that count split white-space tokens themselves.
+    texts = docs.select("doc_id", lowered("text").alias("tokens")) if tokenizer == "whitespace" else every
+    stats = term_totals(texts)
     if words is not None:
         stats = without_stopwords(stats, words)
     terms = dense_ids(stats, [F.col("term").asc()]) if alphabetical else most_frequent(stats, size)
     terms = terms.select("term_id", "term", "term_count").persist(StorageLevel.MEMORY_AND_DISK)
     v = terms.count()
-    bags = checkpoint_table(token_bags(every, terms, v))
+    bags = checkpoint_table(token_bags(texts, terms, v))
     in_docs = bags.select(F.explode("terms").alias("term_id")).groupBy("term_id").agg(F.count(F.lit(1)).alias("doc_count"))
     vocab = terms.join(in_docs, "term_id").select("term_id", "term", "term_count", "doc_count").persist(StorageLevel.MEMORY_AND_DISK)
     counts = bags.select("doc_id", F.explode(F.arrays_zip("terms", "n")).alias("x"))
