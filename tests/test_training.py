@@ -151,6 +151,20 @@ def test_documents_between_updates_hold_their_pairs_as_bytes(spark):
         assert pairs == {t: (row.doc_id * t) % 3 + 1 for t in range(5)}
 
 
+def test_many_topics_are_trained_like_few(spark, monkeypatch):
+    """Documents are worked on one at a time or all together, also when a term comes twice in one of them."""
+    rows = [(d, t, (d * t) % 3 + 1) for d in range(30) for t in range(9) if (d + t) % 3]
+    counts, found = spark.createDataFrame(rows + rows[:5], "doc_id long, term_id int, n int"), []
+    for least in (1, 1000):
+        monkeypatch.setattr(em, "MANY_TOPICS", least)
+        result = em.train_em(counts, 9, k=4, max_iter=3, alpha=5.0, eta=1.1)
+        assert result.docs.schema["weights"].dataType.simpleString() == "binary"
+        mixtures = {r["doc_id"]: r["weights"] for r in em.training_doc_topics(result).collect()}
+        found.append((result.terms.array, np.array([mixtures[d] for d in range(30)]), em.log_likelihood(result)))
+    for a, b in zip(*found):
+        assert a == pytest.approx(b)
+
+
 def test_texts_are_counted_like_their_words(spark):
     texts = spark.createDataFrame([(1, " A b\t\nB c "), (2, ""), (1, "c\x0b d\x1ce \r\n"), (3, None)], "doc_id bigint, text string")
     vocab = spark.createDataFrame([(0, "b"), (1, "c"), (2, " d\x1ce")], "term_id int, term string")

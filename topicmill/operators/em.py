@@ -28,7 +28,7 @@ from __future__ import annotations
 import math
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -41,22 +41,24 @@ from pyspark.sql.utils import AnalysisException
 
 from topicmill.functions import hashing
 from topicmill.operators import bags
-from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, packed, term_table, with_terms
+from topicmill.operators.bags import Chunk, TermTable, add_rows, document_bags, lists, packed, term_table, unpacked, with_lists, with_terms
 from topicmill.session import ensure_checkpoint_dir
 
 # Tasks run this module's functions in workers that need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(hashing)
 
-_ROW = "doc_id bigint, {pairs}, weights array<double>, ll double, term_id bigint, sums array<double>"
+_ROW = "doc_id bigint, {pairs}, weights binary, ll array<double>, term_id bigint, sums binary"
+#: From this many topics on, documents are worked on one at a time.
+MANY_TOPICS = 32
 
 
 @dataclass
 class EMResult:
     """The state after the last update.
 
-    ``docs``: ``(doc_id, terms, n, weights)``, the counts and N_dk of each document; ``terms`` and ``n``
-    are :func:`~topicmill.operators.bags.packed` unless N_wk is too large for an array.
+    ``docs``: ``(doc_id, terms, n, weights)``, the counts and N_dk of each document, each
+    :func:`~topicmill.operators.bags.packed`; ``terms`` and ``n`` are lists if N_wk is too large for an array.
     ``terms``: N_wk. ``trace[i]``: summed log-likelihood after i updates.
     """
 
@@ -71,71 +73,133 @@ class EMResult:
     finished: bool = True
 
 
-def _hash_start(chunk: Chunk, k: int, seed: int) -> np.ndarray:
-    """The unnormalised responsibilities of the start, one row for each topic."""
+def _hash_start(chunk: Chunk, sizes: Sequence[int], seed: int) -> np.ndarray:
+    """The unnormalised responsibilities of the start, one row for each topic of each model."""
     ids = chunk.rows.column("doc_id").cast(pa.string()).take(pa.array(chunk.doc))
     heads = pc.binary_join_element_wise(str(seed), ids, pa.array(chunk.terms).cast(pa.string()), "", ":")
-    return hashing.md5_starts(heads, [str(i) for i in range(k)]) + 1.0
+    found = hashing.md5_starts(heads, [str(i) for i in range(max(sizes))])
+    # A topic starts alike in models of any size.
+    return np.concatenate([found[:k] for k in sizes]) + 1.0
 
 
-def _update(docs: DataFrame, terms: TermTable | None, k: int, alpha: float, eta: float, vocab_size: int, seed: int) -> DataFrame:
+@dataclass
+class _Models:
+    """The topics of one or more models side by side, and where each model's begin and end."""
+
+    sizes: Sequence[int]
+
+    def __post_init__(self):
+        self.k = sum(self.sizes)
+        ends = np.cumsum(self.sizes).tolist()
+        self.parts = [slice(end - k, end) for k, end in zip(self.sizes, ends)]
+        self.of_topic = np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def totals(self, rows: np.ndarray) -> np.ndarray:
+        """For each row the sum of each model's topics."""
+        return np.stack([rows[:, part].sum(axis=1) for part in self.parts], axis=1)
+
+
+def _share_out(chunk: Chunk, r: np.ndarray, scale: np.ndarray, models: _Models, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's N_dk and log-likelihoods from unnormalised ``r``, one row for each topic; N_wk is added to ``total``, or left in ``r`` without it."""
+    ll = []
+    for i, part in enumerate(models.parts):
+        every = r[part].sum(axis=0)
+        ll.append(np.add.reduceat(chunk.n * np.log(every / scale[chunk.doc, i]), chunk.first))
+        r[part] *= chunk.n / every
+    for sums, row in zip(total.T, r):
+        sums += np.bincount(chunk.terms, row, len(total))
+    return np.stack([np.add.reduceat(row, chunk.first) for row in r], axis=1), np.stack(ll, axis=1)
+
+
+def _by_document(chunk: Chunk, shares: np.ndarray, theta: np.ndarray, scale: np.ndarray, models: _Models, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_share_out` returns, one document at a time: with many topics, matrix products over a document's terms cost less than passes over all pairs."""
+    weights, every = np.empty_like(theta), np.empty((len(chunk.terms), len(models.sizes)))
+    own, topics = np.zeros((models.k, len(models.sizes))), np.arange(models.k)
+    pairs = chunk.doc.astype(np.int64) << 32 | chunk.terms
+    repeats = bool((np.diff(pairs) <= 0).any()) and len(np.unique(pairs)) < len(pairs)
+    for i, (low, high) in enumerate(zip(chunk.first, np.r_[chunk.first[1:], len(chunk.terms)])):
+        ids = chunk.terms[low:high]
+        rows = shares.take(ids, axis=0)
+        own[topics, models.of_topic] = theta[i]
+        np.matmul(rows, own, out=every[low:high])
+        pull = chunk.n[low:high, None] / every[low:high]
+        weights[i] = theta[i] * (pull.T @ rows)[models.of_topic, topics]
+        # The terms' own shares are multiplied in at the end.
+        if repeats:
+            np.add.at(total, ids, pull @ own.T)
+        else:
+            total[ids] += pull @ own.T
+    return weights, np.add.reduceat(chunk.n[:, None] * np.log(every / scale[chunk.doc]), chunk.first, axis=0)
+
+
+def _update(docs: DataFrame, terms: TermTable | None, sizes: Sequence[int], alpha: float, eta: float, vocab_size: int, seed: int) -> DataFrame:
     """One pass over ``docs``: their new rows, and each task's share of the term sums in rows of their own.
 
-    ``ll`` is the log-likelihood of the state that was read. Without ``terms`` the pass makes the start state.
+    The weights are those of models with ``sizes`` topics, side by side. ``ll`` has each model's log-likelihood of the
+    state that was read. Without ``terms`` the pass makes the start state.
     """
-    spark = docs.sparkSession
+    spark, models = docs.sparkSession, _Models(sizes)
+    k = models.k
     divisor = terms.totals() + vocab_size * (eta - 1.0) if terms else None
-    # Topics are worked on one after the other: each has its row, of terms here and of pairs in the tasks.
-    shares = spark.sparkContext.broadcast(np.ascontiguousarray(((terms.array + (eta - 1.0)) / divisor).T)) if terms and terms.array is not None else None
+    by_document = k >= MANY_TOPICS
+    # With few topics they are worked on one after the other: each has its row, of terms here and of pairs in the tasks.
+    shares = None
+    if terms and terms.array is not None:
+        found = (terms.array + (eta - 1.0)) / divisor
+        shares = spark.sparkContext.broadcast(found if by_document else np.ascontiguousarray(found.T))
     docs, read = with_terms(docs, None if shares else terms, k)
     dense = vocab_size * k <= bags.BROADCAST_CELLS
 
     def term_rows(found: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.nulls(len(found), t) for t in schema.types[:5]), pa.array(found.astype(np.int64)), lists(sums)], schema=schema)
+        return pa.RecordBatch.from_arrays([*(pa.nulls(len(found), t) for t in schema.types[:5]), pa.array(found.astype(np.int64)), packed(lists(sums))], schema=schema)
 
     numbers = pa.list_(pa.float64())
     # Each update reads and writes every pair, and Spark moves bytes as a whole but lists number by number.
     types = (pa.binary(), pa.binary()) if dense else (pa.list_(pa.int32()), numbers)
-    schema = pa.schema({"doc_id": pa.int64(), "terms": types[0], "n": types[1], "weights": numbers, "ll": pa.float64(), "term_id": pa.int64(), "sums": numbers})
+    schema = pa.schema({"doc_id": pa.int64(), "terms": types[0], "n": types[1], "weights": pa.binary(), "ll": numbers, "term_id": pa.int64(), "sums": pa.binary()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((k, vocab_size)) if dense else None
+        # By document the sums have a row for each term, else one for each topic.
+        total = (np.zeros((vocab_size, k)) if by_document else np.zeros((k, vocab_size)).T) if dense else np.empty((0, 0))
         space = np.empty(0)  # used again for every chunk, as fresh memory costs more than the sums
         for chunk in read(batches):
             if divisor is None:
-                r, scale = _hash_start(chunk, k, seed), 1.0
+                r = _hash_start(chunk, sizes, seed)
+                weights, ll = _share_out(chunk, r, np.ones((len(chunk.first), len(sizes))), models, total)
             else:
-                own = chunk.rows.column("weights").flatten().to_numpy().reshape(-1, k)
-                pairs = len(chunk.terms)
-                if space.size < (k + 1) * pairs:
-                    space = np.empty((k + 1) * pairs)
-                r, mixed = space[: k * pairs].reshape(k, pairs), space[k * pairs : (k + 1) * pairs]
-                for i, row in enumerate(r):
-                    if shares:
-                        np.take(shares.value[i], chunk.terms, out=row, mode="clip")  # no id is out of range; other modes copy
-                    else:
-                        np.divide(chunk.weights[:, i] + (eta - 1.0), divisor[i], out=row)
-                    row *= np.take(own[:, i] + (alpha - 1.0), chunk.doc, out=mixed, mode="clip")
-                scale = (own.sum(axis=1) + k * (alpha - 1.0))[chunk.doc]
-            every = r.sum(axis=0)
-            ll = np.add.reduceat(chunk.n * np.log(every / scale), chunk.first)
-            r *= chunk.n / every
-            weights = lists(np.stack([np.add.reduceat(row, chunk.first) for row in r], axis=1))
+                own = unpacked(chunk.rows.column("weights"), np.float64).flatten().to_numpy().reshape(-1, k)
+                theta, scale = own + (alpha - 1.0), models.totals(own) + np.multiply(sizes, alpha - 1.0)
+                if shares and by_document:
+                    weights, ll = _by_document(chunk, shares.value, theta, scale, models, total)
+                else:
+                    pairs = len(chunk.terms)
+                    if space.size < (k + 1) * pairs:
+                        space = np.empty((k + 1) * pairs)
+                    r, mixed = space[: k * pairs].reshape(k, pairs), space[k * pairs : (k + 1) * pairs]
+                    for i, row in enumerate(r):
+                        if shares:
+                            np.take(shares.value[i], chunk.terms, out=row, mode="clip")  # no id is out of range; other modes copy
+                        else:
+                            np.divide(chunk.weights[:, i] + (eta - 1.0), divisor[i], out=row)
+                        row *= np.take(theta[:, i], chunk.doc, out=mixed, mode="clip")
+                    weights, ll = _share_out(chunk, r, scale, models, total)
             ids, *kept = (chunk.rows.column(f.name) for f in list(schema)[:3])
             kept = [packed(x) if dense else x.cast(t) for x, t in zip(kept, types)]
-            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), *kept, weights, pa.array(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
-            if dense:
-                for sums, row in zip(total, r):
-                    sums += np.bincount(chunk.terms, row, vocab_size)
-            else:
+            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), *kept, packed(lists(weights)), lists(ll), *(pa.nulls(len(ll), t) for t in schema.types[5:])], schema=schema)
+            if not dense:
                 yield term_rows(*add_rows(chunk.terms, r.T))
         if dense:
-            held = np.flatnonzero(total.any(axis=0))
-            yield term_rows(held, np.ascontiguousarray(total[:, held].T))
+            held = np.flatnonzero(total.any(axis=1))
+            yield term_rows(held, total[held] * shares.value[held] if shares and by_document else np.ascontiguousarray(total[held]))
 
     return docs.mapInArrow(run, _ROW.format(pairs="terms binary, n binary" if dense else "terms array<int>, n array<double>"))
 
 
+def _likelihoods(state: DataFrame, sizes: Sequence[int]) -> list[float]:
+    """Each model's summed log-likelihood of the state before ``state``."""
+    return [float(x or 0.0) for x in state.agg(*[F.sum(F.col("ll")[i]) for i in range(len(sizes))]).collect()[0]]
+
+
 class _Slots:
     """Tables in the session's checkpoint folder, each written over the one before the last of its name."""
 
@@ -148,6 +212,14 @@ class _Slots:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def split(self, both: DataFrame, k: int, vocab_size: int) -> tuple[DataFrame, TermTable]:
+        """What :func:`_update` returns, written and taken apart: the documents, and the terms with their sums."""
+        self.turn += 1
+        both = self.store(both, "docs")
+        sums = both.where("term_id IS NOT NULL").select("term_id", F.col("sums").alias("weights"))
+        state = term_table(sums, k, vocab_size, lambda df: self.store(df, "terms"))
+        return both.where("term_id IS NULL").drop("term_id", "sums"), state
+
 
 def _check_params(k: int, alpha: float, eta: float, max_iter: int) -> None:
     if k < 2:
@@ -245,13 +317,6 @@ def train_em_from_bags(docs: DataFrame, vocab_size: int, k: int = 20, max_iter:
         saves = _Saves(spark, checkpoint_dir, fingerprint)
         start = saves.latest()
 
-    def split(both: DataFrame) -> tuple[DataFrame, TermTable]:
-        slots.turn += 1
-        both = slots.store(both, "docs")
-        sums = both.where("term_id IS NOT NULL").select("term_id", F.col("sums").alias("weights"))
-        state = term_table(sums, k, vocab_size, lambda df: slots.store(df, "terms"))
-        return both.where("term_id IS NULL").drop("term_id", "sums"), state
-
     trace: list[float] = []
     if start is not None:
         doc_state, term_state = saves.load(start)
@@ -259,16 +324,16 @@ def train_em_from_bags(docs: DataFrame, vocab_size: int, k: int = 20, max_iter:
         terms = term_table(term_state, k, vocab_size, lambda df: slots.store(df, "terms"))
         update, trace = int(start["update"]), list(start["trace"] or [])
     else:
-        state, terms = split(_update(docs, None, k, alpha, eta, vocab_size, seed))
+        state, terms = slots.split(_update(docs, None, [k], alpha, eta, vocab_size, seed), k, vocab_size)
         update = 0
     done_this_run = 0
     while update < max_iter:
         if stop_after is not None and done_this_run >= stop_after:
             return EMResult(k, alpha, eta, vocab_size, update, state, terms, trace, finished=False)
-        state, terms = split(_update(state.select("doc_id", "terms", "n", "weights"), terms, k, alpha, eta, vocab_size, seed))
+        state, terms = slots.split(_update(state.select("doc_id", "terms", "n", "weights"), terms, [k], alpha, eta, vocab_size, seed), k, vocab_size)
         if with_trace or saves is not None:
             # What was summed belongs to the state before this update.
-            trace.append(float(state.agg(F.sum("ll")).collect()[0][0] or 0.0))
+            trace += _likelihoods(state, [k])
         update += 1
         done_this_run += 1
         if saves is not None and update % checkpoint_interval == 0:
@@ -284,8 +349,7 @@ def log_likelihood(result: EMResult) -> float:
     """Summed training log-likelihood of the state, priors excluded:
     sum n ln sum_k phi_wk theta_dk with the smoothed phi and theta."""
     docs = result.docs.select("doc_id", "terms", "n", "weights")
-    both = _update(docs, result.terms, result.k, result.alpha, result.eta, result.vocab_size, 0)
-    return float(both.agg(F.sum("ll")).collect()[0][0] or 0.0)
+    return _likelihoods(_update(docs, result.terms, [result.k], result.alpha, result.eta, result.vocab_size, 0), [result.k])[0]
 
 
 def topic_terms_table(result: EMResult) -> DataFrame:
@@ -300,14 +364,14 @@ def topic_terms_long(result: EMResult) -> DataFrame:
 
 def doc_topics_raw(result: EMResult) -> DataFrame:
     """``(doc_id, weights)`` of N_dk for documents with at least one count."""
-    return result.docs.select("doc_id", "weights")
+    return with_lists(result.docs, "weights")
 
 
 def training_doc_topics(result: EMResult) -> DataFrame:
     """Each training document's mixture read from the EM state: N_dk / sum_j N_dj.
     No prior is added; documents without a known term do not appear."""
     total = F.aggregate("weights", F.lit(0.0), lambda a, x: a + x)
-    return result.docs.withColumn("total", total).select("doc_id", F.transform("weights", lambda x: x / F.col("total")).alias("weights"))
+    return doc_topics_raw(result).withColumn("total", total).select("doc_id", F.transform("weights", lambda x: x / F.col("total")).alias("weights"))
 
 
 def avg_log_likelihood(total: float, n_docs: int) -> float:
