@@ -151,6 +151,18 @@ def test_documents_between_updates_hold_their_pairs_as_bytes(spark):
         assert pairs == {t: (row.doc_id * t) % 3 + 1 for t in range(5)}
 
 
+def test_models_of_several_sizes_share_each_pass_over_the_documents(spark, monkeypatch):
+    counts = spark.createDataFrame([(d, t, (d * t) % 3 + 1) for d in range(30) for t in range(9) if (d + t) % 3], "doc_id long, term_id int, n int").persist()
+    passes = []
+    update = em._update
+    monkeypatch.setattr(em, "_update", lambda *a: passes.append(1) or update(*a))
+    found = em.train_em_sizes(bags.document_bags(counts), 9, [2, 5, 3], 2, 5.0, 1.1)
+    assert len(passes) == 4  # the start, two updates and the likelihoods
+    for k, fit, terms in found:
+        alone = em.train_em(counts, 9, k=k, max_iter=2, alpha=5.0, eta=1.1)
+        assert terms.array == pytest.approx(alone.terms.array) and fit == pytest.approx(em.log_likelihood(alone))
+
+
 def test_many_topics_are_trained_like_few(spark, monkeypatch):
     """Documents are worked on one at a time or all together, also when a term comes twice in one of them."""
     rows = [(d, t, (d * t) % 3 + 1) for d in range(30) for t in range(9) if (d + t) % 3]
